@@ -29,15 +29,19 @@ class SnapshotTable:
     def _commits(self) -> str:
         return f"{self.root.rstrip('/')}/_commits"
 
-    def latest_version(self, spark: SparkSession) -> int | None:
+    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest below ``before``."""
         try:
             log = spark.read.schema("version long").parquet(self._commits())
-            return log.agg(F.max("version").alias("v")).first()["v"]
         except AnalysisException:
             return None
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        return log.agg(F.max("version").alias("v")).first()["v"]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        version = self.latest_version(spark)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest committed copy (below ``before`` if given); typed empty when none."""
+        version = self.latest_version(spark, before)
         if version is None:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(self._data(version))
