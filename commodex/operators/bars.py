@@ -40,8 +40,12 @@ def ohlcv_project(bars: DataFrame) -> DataFrame:
 
 
 def dimension_tickers(dim: DataFrame) -> DataFrame:
-    """``ticker, commodity_id`` of the dimension, marked for broadcast when proven small."""
-    return lookup_side(dim.select("ticker", "commodity_id").dropDuplicates(["ticker"]))
+    """``ticker, commodity_id`` of the dimension, marked for broadcast when proven small.
+
+    Should a ticker appear twice, its smallest id is used, so the lookup stays
+    deterministic.
+    """
+    return lookup_side(dim.groupBy("ticker").agg(F.min("commodity_id").alias("commodity_id")))
 
 
 def known_ticker_semi_join(bars: DataFrame, dim: DataFrame) -> DataFrame:

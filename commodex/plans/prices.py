@@ -124,3 +124,126 @@ def run_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """The merged daily table of every landed run, computed in one pass."""
     land = Landing(spark, root)
     return B.daily_bars(land.bars(), land.dim(), land.runs())
+
+
+# Reference SQL (DuckDB, landed tables as views under their names) stating what
+# the price queries return; the tests compare the Spark jobs with it.
+
+KNOWN_TICKER_ROWS_SQL = """
+SELECT b.* FROM futures_bars b WHERE b.ticker IN (SELECT ticker FROM commodity_dim)
+"""
+
+OHLCV_PROJECT_SQL = """
+SELECT ticker, CAST("Date" AS DATE) AS date, "Open" AS open, "High" AS high, "Low" AS low,
+       "Close" AS close, "Volume" AS volume
+FROM futures_bars
+"""
+
+COMMODITY_ID_LOOKUP_SQL = """
+SELECT b.ticker, d.commodity_id, CAST(b."Date" AS DATE) AS date, b."Open" AS open, b."High" AS high,
+       b."Low" AS low, b."Close" AS close, b."Volume" AS volume
+FROM futures_bars b JOIN commodity_dim d ON b.ticker = d.ticker
+"""
+
+BAR_OUTPUT_COLUMNS_SQL = """
+SELECT d.commodity_id, CAST(b."Date" AS DATE) AS date, b."Open" AS open, b."Close" AS close,
+       b."High" AS high, b."Low" AS low, b."Volume" AS volume
+FROM futures_bars b JOIN commodity_dim d ON b.ticker = d.ticker
+"""
+
+TRAILING_YEAR_HISTORY_SQL = """
+WITH listed AS (SELECT * FROM futures_bars WHERE ticker IN (SELECT ticker FROM commodity_dim)),
+     bound AS (SELECT max(CAST("Date" AS DATE)) AS d FROM listed)
+SELECT listed.* FROM listed, bound
+WHERE CAST(listed."Date" AS DATE) > bound.d - INTERVAL 12 MONTH AND CAST(listed."Date" AS DATE) <= bound.d
+"""
+
+# The order in which landed versions of one bar replace each other.
+VERSION_ORDER_SQL = """started_at DESC NULLS LAST, fetched_at DESC NULLS LAST, "Close" DESC NULLS LAST,
+    "Volume" DESC NULLS LAST, "Open" DESC NULLS LAST, "High" DESC NULLS LAST, "Low" DESC NULLS LAST,
+    fetch_id DESC NULLS LAST"""
+
+TRAILING_YEAR_PRICES_SQL = f"""
+WITH known AS (
+    SELECT b.*, d.commodity_id, CAST(b."Date" AS DATE) AS day
+    FROM futures_bars b JOIN commodity_dim d ON b.ticker = d.ticker),
+bound AS (SELECT max(day) AS d FROM known),
+win AS (
+    SELECT k.*, r.started_at FROM known k LEFT JOIN fetch_runs r ON k.fetch_id = r.run_id, bound
+    WHERE k.day > bound.d - INTERVAL 12 MONTH AND k.day <= bound.d),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY commodity_id, day ORDER BY {VERSION_ORDER_SQL}) AS rn FROM win)
+SELECT commodity_id, day AS date, "Open" AS open, "Close" AS close, "High" AS high, "Low" AS low, "Volume" AS volume
+FROM ranked WHERE rn = 1
+"""
+
+MERGED_DAILY_SQL = f"""
+WITH known AS (
+    SELECT b.*, d.commodity_id, CAST(b."Date" AS DATE) AS day, r.started_at
+    FROM futures_bars b JOIN commodity_dim d ON b.ticker = d.ticker
+    JOIN fetch_runs r ON b.fetch_id = r.run_id),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY commodity_id, day ORDER BY {VERSION_ORDER_SQL}) AS rn FROM known)
+SELECT commodity_id, day AS date, "Open" AS open, "Close" AS close, "High" AS high, "Low" AS low,
+       "Volume" AS volume, fetch_id, fetched_at
+FROM ranked WHERE rn = 1
+"""
+
+LATEST_LANDED_BARS_SQL = f"""
+WITH b AS (
+    SELECT b.*, CAST(b."Date" AS DATE) AS day, r.started_at
+    FROM futures_bars b LEFT JOIN fetch_runs r ON b.fetch_id = r.run_id),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, day ORDER BY {VERSION_ORDER_SQL}) AS rn,
+           count(*) OVER (PARTITION BY ticker, day) AS landings
+    FROM b)
+SELECT ticker, day AS date, "Open" AS open, "High" AS high, "Low" AS low, "Close" AS close, "Volume" AS volume,
+       fetch_id, landings
+FROM ranked WHERE rn = 1
+"""
+
+REVISED_BARS_SQL = """
+WITH versions AS (
+    SELECT ticker, CAST("Date" AS DATE) AS date, "Open", "High", "Low", "Close", "Volume", count(*) AS n
+    FROM futures_bars GROUP BY ALL)
+SELECT ticker, date, sum(n)::BIGINT AS landings, count(*) AS versions,
+       min(CASE WHEN NOT isnan("Close") THEN "Close" END) AS min_close,
+       max(CASE WHEN NOT isnan("Close") THEN "Close" END) AS max_close
+FROM versions GROUP BY ticker, date HAVING count(*) >= 2
+"""
+
+LATE_BARS_SQL = """
+SELECT b.ticker, CAST(b."Date" AS DATE) AS day, b.fetch_id, b.fetched_at,
+       (epoch_us(b.fetched_at) - epoch_us(r.started_at)) / 3600000000.0 AS delay_hours
+FROM futures_bars b JOIN fetch_runs r ON b.fetch_id = r.run_id
+WHERE b.fetched_at > r.started_at + INTERVAL 24 HOUR
+"""
+
+FETCH_RUN_AUDIT_SQL = """
+WITH landed AS (SELECT fetch_id, ticker, count(*) AS n FROM futures_bars GROUP BY ALL),
+req AS (SELECT run_id, unnest(list_distinct(tickers)) AS ticker FROM fetch_runs)
+SELECT r.run_id, r.state,
+       len(list_distinct(r.tickers))::BIGINT AS requested,
+       (SELECT count(*) FROM landed l WHERE l.fetch_id = r.run_id) AS returned,
+       (SELECT count(*) FROM req q WHERE q.run_id = r.run_id AND NOT EXISTS (
+            SELECT 1 FROM landed l WHERE l.fetch_id = r.run_id AND l.ticker = q.ticker)) AS missing,
+       (SELECT count(*) FROM landed l WHERE l.fetch_id = r.run_id
+            AND NOT list_contains(r.tickers, l.ticker)) AS unrequested,
+       coalesce((SELECT sum(n) FROM landed l WHERE l.fetch_id = r.run_id), 0)::BIGINT AS rows
+FROM fetch_runs r
+"""
+
+QUARANTINED_BARS_SQL = """
+WITH checked AS (
+    SELECT b.*, CASE
+        WHEN b.ticker NOT IN (SELECT ticker FROM commodity_dim) THEN 'unknown_ticker'
+        WHEN "Open" IS NULL OR "High" IS NULL OR "Low" IS NULL OR "Close" IS NULL
+          OR isnan("Open") OR isnan("High") OR isnan("Low") OR isnan("Close") THEN 'missing_price'
+        WHEN "Open" <= 0 OR "High" <= 0 OR "Low" <= 0 OR "Close" <= 0 THEN 'non_positive_price'
+        WHEN "High" < "Low" THEN 'high_below_low'
+        WHEN "Open" > "High" OR "Open" < "Low" OR "Close" > "High" OR "Close" < "Low" THEN 'outside_range'
+        WHEN "Volume" IS NULL OR "Volume" < 0 THEN 'missing_volume'
+    END AS reason
+    FROM futures_bars b)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
