@@ -13,6 +13,7 @@ from commodex.operators import risk as R
 from commodex.operators import timeseries as TS
 from commodex.operators.html_tables import inflation_series
 from commodex.plans.indicators import policy_rate_series
+from commodex.plans.prices import MERGED_DAILY_SQL
 from commodex.sources.landed import Landing
 
 # The rupiah-dollar pair of the macro panel.
@@ -129,3 +130,164 @@ def run_sector_index(spark: SparkSession, root: str) -> DataFrame:
 
 def run_price_spike_flags(spark: SparkSession, root: str) -> DataFrame:
     return TS.price_spike_flags(TS.price_fluctuation(daily(spark, root)))
+
+
+# Reference SQL (DuckDB, landed tables as views under their names) stating what
+# the analytics return; the tests compare the Spark jobs with it. Each builds
+# on the merged daily table, NaN prices read as missing.
+
+CLEAN_DAILY_CTE = f"""
+merged AS ({MERGED_DAILY_SQL}),
+clean AS (
+    SELECT commodity_id, date,
+           CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(close) THEN close END AS close,
+           CASE WHEN NOT isnan(high) THEN high END AS high, CASE WHEN NOT isnan(low) THEN low END AS low, volume
+    FROM merged)"""
+
+RETURNS_CTE = f"""{CLEAN_DAILY_CTE},
+prev AS (SELECT *, lag(close) OVER (PARTITION BY commodity_id ORDER BY date) AS p FROM clean),
+rets AS (SELECT *, CASE WHEN p <> 0 THEN close / p - 1 END AS ret FROM prev)"""
+
+MONTHLY_BARS_SQL = f"""
+WITH {CLEAN_DAILY_CTE}
+SELECT commodity_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open,
+       arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS close,
+       max(high) AS high, min(low) AS low, sum(volume)::BIGINT AS volume, count(*) AS days
+FROM clean GROUP BY ALL
+"""
+
+YEAR_TO_DATE_DEMAND_SQL = f"""
+WITH {CLEAN_DAILY_CTE},
+months AS (SELECT DISTINCT commodity_id, CAST(date_trunc('month', date) AS DATE) AS month FROM clean)
+SELECT m.commodity_id, m.month, coalesce(sum(c.volume), 0)::BIGINT AS ytd_volume, avg(c.close) AS ytd_avg_close
+FROM months m JOIN clean c ON c.commodity_id = m.commodity_id AND year(c.date) = year(m.month)
+     AND c.date < m.month + INTERVAL 1 MONTH
+GROUP BY ALL
+"""
+
+PRICE_FLUCTUATION_SQL = f"""
+WITH {RETURNS_CTE}
+SELECT commodity_id, date, ret, CASE WHEN close <> 0 THEN (high - low) / close END AS range_pct,
+       avg(close) OVER w AS moving_avg, stddev_samp(ret) OVER w AS volatility
+FROM rets
+WINDOW w AS (PARTITION BY commodity_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+RISK_FEATURES_SQL = f"""
+WITH {RETURNS_CTE}
+SELECT commodity_id, count(ret) AS returns, stddev_samp(ret) AS volatility, avg(abs(ret)) AS mean_abs_return
+FROM rets WHERE ret IS NOT NULL GROUP BY commodity_id
+"""
+
+TRADING_DAY_GAPS_SQL = f"""
+WITH merged AS ({MERGED_DAILY_SQL}),
+bounds AS (SELECT commodity_id, min(date) AS lo, max(date) AS hi FROM merged GROUP BY 1),
+days AS (SELECT commodity_id, CAST(unnest(generate_series(lo + 1, hi - 1, INTERVAL 1 DAY)) AS DATE) AS date
+         FROM bounds WHERE hi - lo >= 2)
+SELECT d.commodity_id, d.date FROM days d
+WHERE dayofweek(d.date) NOT IN (0, 6)
+  AND NOT EXISTS (SELECT 1 FROM merged x WHERE x.commodity_id = d.commodity_id AND x.date = d.date)
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+WITH {CLEAN_DAILY_CTE},
+p AS (SELECT commodity_id, date, close,
+             max(close) OVER (PARTITION BY commodity_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
+      FROM clean WHERE close > 0),
+d AS (SELECT *, 1 - close / peak AS dd FROM p),
+m AS (SELECT commodity_id, max(dd) AS mdd FROM d GROUP BY 1),
+t AS (SELECT d.commodity_id, min(d.date) AS trough_date FROM d JOIN m USING (commodity_id)
+      WHERE d.dd = m.mdd GROUP BY 1),
+tp AS (SELECT t.commodity_id, t.trough_date, d.peak FROM t JOIN d
+       ON d.commodity_id = t.commodity_id AND d.date = t.trough_date)
+SELECT m.commodity_id, m.mdd AS max_drawdown,
+       (SELECT min(x.date) FROM d x WHERE x.commodity_id = tp.commodity_id AND x.date <= tp.trough_date
+          AND x.close = tp.peak) AS peak_date,
+       tp.trough_date
+FROM m JOIN tp USING (commodity_id)
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH {RETURNS_CTE},
+ranked AS (SELECT date, commodity_id, ret,
+                  row_number() OVER (PARTITION BY date ORDER BY abs(ret) DESC, commodity_id) AS rank
+           FROM rets WHERE ret IS NOT NULL)
+SELECT date, CAST(rank AS INTEGER) AS rank, commodity_id, ret FROM ranked WHERE rank <= 5
+"""
+
+MONTHLY_RETURNS_CTE = f"""{CLEAN_DAILY_CTE},
+mb AS (SELECT commodity_id, CAST(date_trunc('month', date) AS DATE) AS month,
+              arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS close
+       FROM clean GROUP BY ALL),
+mr AS (SELECT cur.commodity_id, cur.month, cur.close / pre.close - 1 AS ret
+       FROM mb cur JOIN mb pre ON pre.commodity_id = cur.commodity_id
+            AND pre.month = CAST(cur.month - INTERVAL 1 MONTH AS DATE)
+       WHERE cur.close IS NOT NULL AND pre.close IS NOT NULL AND pre.close <> 0)"""
+
+SEASONAL_PROFILE_SQL = f"""
+WITH {MONTHLY_RETURNS_CTE}
+SELECT commodity_id, CAST(month(month) AS INTEGER) AS calendar_month, count(*) AS years, avg(ret) AS mean_return
+FROM mr GROUP BY ALL
+"""
+
+BENCHMARK_CORRELATION_SQL = f"""
+WITH {MONTHLY_RETURNS_CTE},
+pairs AS (SELECT x.commodity_id, x.ret AS r, b.ret AS b FROM mr x JOIN mr b
+          ON b.month = x.month AND b.commodity_id = 1 WHERE x.commodity_id <> 1)
+SELECT commodity_id, count(*) AS months,
+       CASE WHEN var_samp(r) > 0 AND var_samp(b) > 0 THEN corr(r, b) END AS correlation,
+       CASE WHEN var_samp(b) > 0 THEN covar_samp(r, b) / var_samp(b) END AS beta
+FROM pairs GROUP BY commodity_id HAVING count(*) >= 12
+"""
+
+SECTOR_INDEX_SQL = f"""
+WITH {RETURNS_CTE},
+daily AS (SELECT d.sector, r.date, count(*) AS members, avg(r.ret) AS mean_return
+          FROM rets r JOIN commodity_dim d USING (commodity_id) WHERE r.ret IS NOT NULL GROUP BY ALL)
+SELECT sector, date, members, mean_return,
+       100 * product(1 + mean_return) OVER (PARTITION BY sector ORDER BY date ROWS UNBOUNDED PRECEDING)
+       AS index_level
+FROM daily
+"""
+
+PRICE_SPIKES_SQL = f"""
+WITH {RETURNS_CTE},
+scored AS (SELECT commodity_id, date, ret,
+                  stddev_samp(ret) OVER w AS s, count(ret) OVER w AS n
+           FROM rets WINDOW w AS (PARTITION BY commodity_id ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT commodity_id, date, ret, ret / s AS zscore FROM scored
+WHERE ret IS NOT NULL AND n >= 10 AND s > 0 AND abs(ret) > 4 * s
+"""
+
+DISTINCT_QUOTES_CTE = """
+q AS (SELECT DISTINCT pair, venue, quoted_at, bid, ask FROM fx_quotes
+      WHERE bid IS NOT NULL AND ask IS NOT NULL AND bid > 0 AND bid <= ask)"""
+
+FX_DAILY_MID_SQL = f"""
+WITH {DISTINCT_QUOTES_CTE}
+SELECT pair, CAST(quoted_at AS DATE) AS date, avg((bid + ask) / 2) AS mid, count(*) AS quotes,
+       count(DISTINCT venue) AS venues
+FROM q GROUP BY ALL
+"""
+
+FX_MONTHLY_SQL = f"""
+WITH {DISTINCT_QUOTES_CTE},
+qm AS (SELECT pair, CAST(date_trunc('month', quoted_at) AS DATE) AS month, quoted_at, (bid + ask) / 2 AS mid FROM q),
+m AS (SELECT pair, month, avg(mid) AS mean_mid, max(quoted_at) AS last_at FROM qm GROUP BY ALL),
+e AS (SELECT qm.pair, qm.month, avg(qm.mid) AS month_end FROM qm JOIN m
+      ON qm.pair = m.pair AND qm.month = m.month AND qm.quoted_at = m.last_at GROUP BY ALL)
+SELECT m.pair, m.month, m.mean_mid, e.month_end, m.mean_mid / p.mean_mid - 1 AS change
+FROM m JOIN e USING (pair, month)
+LEFT JOIN m p ON p.pair = m.pair AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+PRICES_IN_IDR_SQL = f"""
+WITH {CLEAN_DAILY_CTE}, {DISTINCT_QUOTES_CTE},
+fx AS (SELECT CAST(quoted_at AS DATE) AS day, avg((bid + ask) / 2) AS mid FROM q WHERE pair = 'USD/IDR' GROUP BY 1),
+bars AS (SELECT c.commodity_id, c.date, c.close FROM clean c JOIN commodity_dim d USING (commodity_id)
+         WHERE d.currency = 'USD' AND c.close IS NOT NULL)
+SELECT b.commodity_id, b.date, b.close AS close_usd, f.day AS fx_date, f.mid AS idr_per_usd,
+       b.close * f.mid AS close_idr
+FROM bars b LEFT JOIN fx f ON f.day = (SELECT max(day) FROM fx WHERE day <= b.date)
+"""
