@@ -68,10 +68,9 @@ def with_run_start(bars: DataFrame, runs: DataFrame, how: str = "left") -> DataF
     """Add ``started_at`` of each landed row's fetch run.
 
     ``how='left'`` keeps rows whose run is unknown (``started_at`` null);
-    ``how='inner'`` drops them.
+    ``how='inner'`` drops them. Run ids are unique in the run table.
     """
-    starts = lookup_side(runs.select(F.col("run_id").alias("fetch_id"), "started_at")
-                         .dropDuplicates(["fetch_id"]))
+    starts = lookup_side(runs.select(F.col("run_id").alias("fetch_id"), "started_at"))
     return bars.join(starts, "fetch_id", how)
 
 
