@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from commodex.functions import months as M
 from commodex.functions import periods as P
 from commodex.functions.numbers import numeric_cast
+from commodex.session import spread
 from commodex.sources.payloads import indicator_json_scan, indicator_reject_reason
 
 
@@ -24,13 +25,6 @@ def observations_explode(scanned: DataFrame) -> DataFrame:
     return scanned.select("doc_id", F.explode("datacontent").alias("time_period", "value"))
 
 
-def last_repeats(codes: Column) -> Column:
-    """The elements of a code list that no later element repeats (last label wins)."""
-    return F.filter(codes, lambda e, i: ~F.exists(
-        F.slice(codes, i + 2, F.greatest(F.size(codes), F.lit(1))),
-        lambda later: later["val"].eqNullSafe(e["val"])))
-
-
 def code_list_table(scanned: DataFrame) -> DataFrame:
     """``doc_id, member, code, label`` per distinct code of each list; the last repeat wins.
 
@@ -39,7 +33,7 @@ def code_list_table(scanned: DataFrame) -> DataFrame:
     members = []
     for member in ("tahun", "turtahun"):
         entries = scanned.select("doc_id", F.lit(member).alias("member"),
-                                 F.explode(last_repeats(F.col(member))).alias("e"))
+                                 F.explode(P.last_repeats(F.col(member))).alias("e"))
         members.append(entries.select("doc_id", "member", F.col("e.val").alias("code"),
                                       F.col("e.label").alias("label")))
     return members[0].unionByName(members[1])
@@ -57,7 +51,11 @@ def annual_row_filter(observations: DataFrame, legacy_suffix: bool = False) -> D
 
 
 def labelled_observations(scanned: DataFrame) -> DataFrame:
-    """Observations with year and month labels from their own document's code lists."""
+    """Observations with year and month labels from their own document's code lists.
+
+    Each observation looks its codes up in its own row's lists, so labelling
+    never joins or shuffles.
+    """
     key = F.col("time_period")
     exploded = scanned.select("doc_id", "tahun", "turtahun",
                               F.explode("datacontent").alias("time_period", "value"))
@@ -80,7 +78,7 @@ def period_label(scanned: DataFrame) -> DataFrame:
 
 def gated_indicator_docs(docs: DataFrame) -> DataFrame:
     """Landed documents with their rejection ``reason`` (null when accepted)."""
-    return docs.withColumn("reason", indicator_reject_reason(F.col("status"), F.col("body")))
+    return spread(docs, "doc_id").withColumn("reason", indicator_reject_reason(F.col("status"), F.col("body")))
 
 
 def newest_accepted(docs: DataFrame, series: list[str]) -> DataFrame:
@@ -119,7 +117,7 @@ def decode_observations(docs: DataFrame) -> DataFrame:
     scanned = indicator_json_scan(docs, keep=["var_id", "domain"])
     key = F.col("time_period")
     exploded = scanned.select("doc_id", "var_id", "domain", "tahun", "turtahun",
-                                  F.explode("datacontent").alias("time_period", "value"))
+                              F.explode("datacontent").alias("time_period", "value"))
     labelled = exploded.where(~P.is_annual(key)).select(
         "var_id", "domain", "doc_id", "value",
         P.code_label(F.col("tahun"), P.year_code(key)).alias("year_label"),

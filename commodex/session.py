@@ -53,6 +53,19 @@ def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` over the cluster when it has fewer partitions than cores.
+
+    Landed documents are few and large next to price rows, and a small landing
+    can arrive as a single Parquet row group; parsing them in one task would
+    leave the cluster idle. A landing already split finer is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     """A typed empty frame."""
     return spark.createDataFrame([], schema)

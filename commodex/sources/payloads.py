@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commodex import schemas
+from commodex.session import spread
 
 
 
@@ -40,7 +41,7 @@ def indicator_json_scan(docs: DataFrame, keep: list[str] | None = None) -> DataF
     columns to carry along.
     """
     keep = list(keep or [])
-    ok = docs.where((F.col("status") == 200) & is_json_object(F.col("body")))
+    ok = spread(docs, "doc_id").where((F.col("status") == 200) & is_json_object(F.col("body")))
     parsed = ok.select("doc_id", *keep, parsed_indicator_body(F.col("body")).alias("p"))
     return parsed.select(
         "doc_id", *keep,
