@@ -113,6 +113,23 @@ def merge_bars(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return B.latest_versions(both, ["commodity_id", "date"]).select(*MERGED_STORED.names)
 
 
+def merged_table(root: str) -> SnapshotTable:
+    """The long-lived merged daily table, bucketed by calendar month."""
+    return SnapshotTable(root, MERGED_STORED, F.date_format("date", "yyyy-MM"))
+
+
+def upsert_bars(table: SnapshotTable, incoming: DataFrame, version: int) -> None:
+    """Merge ``incoming`` into ``table`` as ``version``, rewriting only the months it touches."""
+    spark = incoming.sparkSession
+    incoming = incoming.persist()
+    try:
+        touched = table.bucket_of(incoming).select("_bucket").distinct()
+        current = table.read(spark, before=version, buckets=touched)
+        table.commit(merge_bars(current, incoming), version)
+    finally:
+        incoming.unpersist()
+
+
 def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str) -> DataFrame:
     """Merge every landed run not merged yet into the long-lived daily table.
 
@@ -121,7 +138,7 @@ def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str) -> Da
     Rows whose run is unknown are ignored. Returns the table as it now is.
     """
     land = Landing(spark, landing)
-    table = SnapshotTable(f"{target_root}/table", MERGED_STORED)
+    table = merged_table(f"{target_root}/table")
     merged_runs = SnapshotTable(f"{target_root}/runs", MERGED_RUNS)
     done = merged_runs.read(spark)
     pending = land.runs().select("run_id").join(done, "run_id", "left_anti")
@@ -130,7 +147,7 @@ def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str) -> Da
         incoming = B.latest_versions(B.known_bars_with_runs(bars, land.dim(), land.runs(), "inner"),
                                      ["commodity_id", "date"])
         version = (table.latest_version(spark) or 0) + 1
-        table.commit(merge_bars(table.read(spark), incoming), version)
+        upsert_bars(table, incoming, version)
         merged_runs.commit(done.unionByName(pending).distinct(), version)
     return table.read(spark).select(*schemas.MERGED_BARS.names)
 

@@ -21,7 +21,7 @@ from commodex.operators import bars as B
 from commodex.operators import indicators as I
 from commodex.operators.timeseries import demand_price_ytd
 from commodex.plans.indicators import policy_rate_docs
-from commodex.plans.publishing import MERGED_STORED, merge_bars
+from commodex.plans.publishing import MERGED_STORED, merged_table, upsert_bars
 from commodex.session import work_dir
 from commodex.sinks.snapshots import SnapshotTable
 from commodex.sources.landed import Landing
@@ -68,11 +68,10 @@ def streaming_bar_upsert(spark: SparkSession, landing: str, target: str, checkpo
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the merged daily price table at ``target`` current from streamed landed bars."""
     land = Landing(spark, landing)
-    table = SnapshotTable(target, MERGED_STORED)
+    table = merged_table(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        table.commit(merge_bars(table.read(spark, before=version), _batch_winners(batch, land)), version)
+        upsert_bars(table, _batch_winners(batch, land), batch_id + 1)
 
     return _run(land.stream("futures_bars", max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -86,23 +85,27 @@ def streaming_ytd_volume(spark: SparkSession, landing: str, target: str, checkpo
     replaces its earlier volume instead of adding to it.
     """
     land = Landing(spark, landing)
-    daily = SnapshotTable(f"{target}/daily", MERGED_STORED)
-    ytd = SnapshotTable(f"{target}/ytd", YTD_VOLUME)
+    daily = merged_table(f"{target}/daily")
+    ytd = SnapshotTable(f"{target}/ytd", YTD_VOLUME, F.year("month"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        incoming = _batch_winners(batch, land)
-        merged = merge_bars(daily.read(spark, before=version), incoming)
-        daily.commit(merged, version)
+        incoming = _batch_winners(batch, land).persist()
+        upsert_bars(daily, incoming, version)
         touched = incoming.select("commodity_id", F.year("date").alias("_year")).distinct()
-        fresh = daily.read(spark)
+        months = touched.select(F.explode(F.sequence(F.make_date("_year", F.lit(1), F.lit(1)),
+                                                     F.make_date("_year", F.lit(12), F.lit(1)),
+                                                     F.expr("interval 1 month"))).alias("date")).distinct()
+        fresh = daily.read(spark, buckets=daily.bucket_of(months))
         affected = fresh.join(touched, (fresh["commodity_id"] == touched["commodity_id"])
                               & (F.year(fresh["date"]) == touched["_year"]), "left_semi")
         recomputed = demand_price_ytd(affected).select(*YTD_VOLUME.names)
-        previous = ytd.read(spark, before=version)
+        years = touched.select(F.col("_year").cast("string").alias("_bucket")).distinct()
+        previous = ytd.read(spark, before=version, buckets=years)
         kept = previous.join(touched, (previous["commodity_id"] == touched["commodity_id"])
                              & (F.year(previous["month"]) == touched["_year"]), "left_anti")
-        ytd.commit(kept.unionByName(recomputed), version)
+        ytd.commit(kept.unionByName(recomputed), version, buckets=years)
+        incoming.unpersist()
 
     return _run(land.stream("futures_bars", max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -121,29 +124,30 @@ def streaming_indicator_ingest(spark: SparkSession, landing: str, target: str, c
     A series is replaced only by a document newer than the one it came from.
     """
     land = Landing(spark, landing)
-    obs = SnapshotTable(f"{target}/observations", schemas.INDICATOR_OBSERVATIONS)
-    heads = SnapshotTable(f"{target}/heads", SERIES_HEADS)
+    series = F.concat_ws("_", F.col("var_id").cast("string"), F.col("domain"))
+    obs = SnapshotTable(f"{target}/observations", schemas.INDICATOR_OBSERVATIONS, series)
+    heads = SnapshotTable(f"{target}/heads", SERIES_HEADS, series)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        gated = I.gated_indicator_docs(batch)
+        gated = I.gated_indicator_docs(batch).persist()
         (gated.where(F.col("reason").isNotNull()).select(*QUARANTINE.names)
          .write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}"))
         accepted = gated.where(F.col("reason").isNull()).drop("reason")
         candidates = _newest_per_series(accepted)
-        previous_heads = heads.read(spark, before=version)
+        touched = heads.bucket_of(candidates).select("_bucket").distinct()
+        previous_heads = heads.read(spark, before=version, buckets=touched)
         both = previous_heads.withColumn("_old", F.lit(True)).unionByName(
             candidates.withColumn("_old", F.lit(False)))
         newest = both.groupBy("var_id", "domain").agg(
             F.max(F.struct("requested_at", "doc_id", "_old")).alias("h"))
-        new_heads = newest.select("var_id", "domain", F.col("h.requested_at").alias("requested_at"),
-                                  F.col("h.doc_id").alias("doc_id"), F.col("h._old").alias("_old"))
-        changed = new_heads.where(~F.col("_old")).select("var_id", "domain", "doc_id")
+        changed = newest.where(~F.col("h._old")).select(
+            "var_id", "domain", F.col("h.requested_at").alias("requested_at"), F.col("h.doc_id").alias("doc_id"))
+        changed_buckets = heads.bucket_of(changed).select("_bucket")
         decoded = I.decode_observations(accepted.join(changed.select("doc_id"), "doc_id", "left_semi"))
-        kept = obs.read(spark, before=version).join(changed.select("var_id", "domain"),
-                                                    ["var_id", "domain"], "left_anti")
-        obs.commit(kept.unionByName(decoded), version)
-        heads.commit(new_heads.drop("_old"), version)
+        obs.commit(decoded, version, buckets=changed_buckets)
+        heads.commit(changed, version)
+        gated.unpersist()
 
     return _run(land.stream("indicator_payloads", max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -179,7 +183,7 @@ def latest_snapshot_refresh(spark: SparkSession, landing: str, target: str, chec
 def run_streaming_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "streaming_bar_upsert")
     streaming_bar_upsert(spark, root, f"{work}/table", f"{work}/checkpoint")
-    return SnapshotTable(f"{work}/table", MERGED_STORED).read(spark).select(*schemas.MERGED_BARS.names)
+    return merged_table(f"{work}/table").read(spark).select(*schemas.MERGED_BARS.names)
 
 
 def run_streaming_ytd_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -107,15 +107,29 @@ def test_bars_merge_upsert_rerun_changes_nothing(spark, sf01):
     first = spark_rows(PUB.bars_merge_upsert(spark, sf01, root))
     second = spark_rows(PUB.bars_merge_upsert(spark, sf01, root))
     assert same(first, second)
-    assert SnapshotTable(f"{root}/table", PUB.MERGED_STORED).latest_version(spark) == 1
+    assert PUB.merged_table(f"{root}/table").latest_version(spark) == 1
 
 
 def test_snapshot_reads_ignore_uncommitted_versions(spark):
     table = SnapshotTable(scratch(), schemas.PRICE_TABLE)
     assert table.read(spark).count() == 0
     table.commit(prices(spark, 2), 1)
-    prices(spark, 5).write.parquet(table._data(2))
+    prices(spark, 5).write.parquet(f"{table._data(2)}/bucket=all")
     assert table.read(spark).count() == 2
     table.commit(prices(spark, 5), 2)
     assert table.read(spark).count() == 5
     assert table.read(spark, before=2).count() == 2
+
+
+def test_bucketed_snapshot_rewrites_only_touched_buckets(spark):
+    table = SnapshotTable(scratch(), schemas.PRICE_TABLE, F.date_format("date", "yyyy-MM"))
+    jan = prices(spark, 5)
+    feb = jan.withColumn("date", F.add_months("date", 1))
+    table.commit(jan.unionByName(feb), 1)
+    table.commit(feb.limit(2), 2)
+    assert sorted(table.current_buckets(spark)) == [("2024-01", 1), ("2024-02", 2)]
+    assert table.read(spark).count() == 7
+    emptied = spark.createDataFrame([("2024-01",)], "_bucket string")
+    table.commit(spark.createDataFrame([], schemas.PRICE_TABLE), 3, buckets=emptied)
+    assert table.read(spark).count() == 2
+    assert table.read(spark, before=3).count() == 7

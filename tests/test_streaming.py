@@ -18,7 +18,7 @@ from commodex.operators import bars as B
 from commodex.operators import indicators as I
 from commodex.operators.timeseries import demand_price_ytd
 from commodex.plans.indicators import policy_rate_series
-from commodex.plans.publishing import MERGED_STORED
+from commodex.plans.publishing import merged_table
 from commodex.sinks.snapshots import SnapshotTable
 from commodex.sources.landed import Landing
 from commodex.streaming import jobs as S
@@ -93,9 +93,9 @@ def rows_equal(a, b):
 def test_bar_upsert_equals_batch_merge(spark, sf01, streamed):
     land = Landing(spark, sf01)
     batch = B.daily_bars(land.bars(), land.dim(), land.runs())
-    stream = SnapshotTable(f"{streamed}/bars/target", MERGED_STORED).read(spark).select(*schemas.MERGED_BARS.names)
+    stream = merged_table(f"{streamed}/bars/target").read(spark).select(*schemas.MERGED_BARS.names)
     assert rows_equal(spark_rows(stream), spark_rows(batch))
-    assert SnapshotTable(f"{streamed}/bars/target", MERGED_STORED).latest_version(spark) >= 3
+    assert merged_table(f"{streamed}/bars/target").latest_version(spark) >= 3
 
 
 def test_ytd_volume_equals_batch(spark, sf01, streamed):
