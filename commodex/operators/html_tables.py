@@ -171,8 +171,11 @@ def newest_accepted_tables(docs: DataFrame, table_id: int | None = None) -> Data
     if table_id is not None:
         docs = docs.where(F.col("table_id") == table_id)
     gated = gated_table_docs(docs).where(F.col("reason").isNull())
-    heads = gated.groupBy("table_id").agg(F.max(F.struct("requested_at", "doc_id"))["doc_id"].alias("doc_id"))
-    return gated.join(heads.select("doc_id"), "doc_id", "left_semi")
+    # The parsed document rides along in max_by: each partition keeps only its
+    # newest document per table before the shuffle, and nothing is parsed twice.
+    newest = gated.groupBy("table_id").agg(
+        F.max_by(F.struct(*gated.columns), F.struct("requested_at", "doc_id")).alias("d"))
+    return newest.select("d.*")
 
 
 def inflation_cells(grid: DataFrame, blank: str = "zero", keep: list[str] | None = None) -> DataFrame:

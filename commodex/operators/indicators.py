@@ -84,16 +84,16 @@ def gated_indicator_docs(docs: DataFrame) -> DataFrame:
 def newest_accepted(docs: DataFrame, series: list[str]) -> DataFrame:
     """Per series, the accepted document with the latest ``requested_at`` (ties: greatest doc_id).
 
-    The choice is an aggregate over ``(series, requested_at, doc_id)`` only, so
-    bodies never move through the shuffle; the winners (one per series) are
-    then semi-joined back to the documents.
+    One aggregate with partial aggregation: only one document per series and
+    input partition crosses the shuffle.
     """
-    accepted = gated_indicator_docs(docs).where(F.col("reason").isNull())
-    heads = (accepted.groupBy(*series)
-             .agg(F.max(F.struct("requested_at", "doc_id"))["doc_id"].alias("doc_id")))
-    # The winners are measured at run time: adaptive execution broadcasts them
-    # when small and keeps the shuffle join otherwise.
-    return docs.join(heads.select("doc_id"), "doc_id", "left_semi")
+    accepted = gated_indicator_docs(docs).where(F.col("reason").isNull()).select(*docs.columns)
+    # The document rides along in max_by: each partition keeps only its newest
+    # document per series before the shuffle, so a series with many fetches
+    # never gathers its bodies in one task, and no join back is needed.
+    newest = accepted.groupBy(*series).agg(
+        F.max_by(F.struct(*docs.columns), F.struct("requested_at", "doc_id")).alias("d"))
+    return newest.select("d.*")
 
 
 def policy_rate_rows(scanned: DataFrame, legacy_suffix: bool = False) -> DataFrame:
