@@ -249,3 +249,17 @@ def fetch_run_audit(runs: DataFrame, bars: DataFrame) -> DataFrame:
         F.size(F.array_except(landed, requested)).cast("bigint").alias("unrequested"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+def lifecycle_violations(bars: DataFrame, dim: DataFrame) -> DataFrame:
+    """Landed bars of known tickers dated outside their instrument's listing span.
+
+    A bar before ``listed_on`` or after ``delisted_on`` (when set) is counted
+    per commodity and fetch run, with the first and last such trading day.
+    """
+    spans = lookup_side(dim.select("ticker", "commodity_id", "listed_on", "delisted_on"))
+    joined = bars.select("ticker", "fetch_id", trading_day(F.col("Date")).alias("date")).join(spans, "ticker")
+    outside = (F.col("date") < F.col("listed_on")) | (F.col("delisted_on").isNotNull()
+                                                       & (F.col("date") > F.col("delisted_on")))
+    return joined.where(outside).groupBy("commodity_id", "fetch_id").agg(
+        F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))

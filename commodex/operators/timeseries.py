@@ -222,3 +222,24 @@ def price_spike_flags(fluctuation: DataFrame, lookback: int = 20, min_returns: i
     flagged = scored.where(F.col("ret").isNotNull() & (F.col("n") >= min_returns) & (F.col("s") > 0)
                            & (F.abs("ret") > threshold * F.col("s")))
     return flagged.select(CID, "date", "ret", (F.col("ret") / F.col("s")).alias("zscore"))
+
+
+def history_coverage(daily: DataFrame) -> DataFrame:
+    """How complete each commodity's daily history is.
+
+    ``weekdays`` counts Monday-to-Friday dates from the first to the last bar,
+    both included; ``coverage`` is ``bars / weekdays``. A thin series (low
+    coverage, few bars) is a poor input to the forecast and risk jobs.
+    """
+    per = daily.groupBy(CID).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                                 F.count(F.lit(1)).alias("bars"))
+    span = F.datediff("last_date", "first_date") + 1
+    full_weeks = F.floor(span / 7)
+    rest = span - full_weeks * 7
+    # Weekdays among the ``rest`` days that start right after the full weeks.
+    start_dow = F.pmod(F.dayofweek("first_date") - 2, 7)
+    extra = F.aggregate(F.sequence(F.lit(0), F.greatest(rest - 1, F.lit(0))), F.lit(0),
+                        lambda acc, k: acc + F.when((rest > 0) & (F.pmod(start_dow + k, 7) < 5), 1).otherwise(0))
+    weekdays = (full_weeks * 5 + extra).cast("bigint")
+    return per.select(CID, "first_date", "last_date", "bars", weekdays.alias("weekdays"),
+                      (F.col("bars") / weekdays).alias("coverage"))

@@ -132,6 +132,15 @@ def run_price_spike_flags(spark: SparkSession, root: str) -> DataFrame:
     return TS.price_spike_flags(TS.price_fluctuation(daily(spark, root)))
 
 
+def run_price_history_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return TS.history_coverage(daily(spark, root))
+
+
+def run_commodity_lifecycle_check(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return B.lifecycle_violations(land.bars(), land.dim())
+
+
 # Reference SQL (DuckDB, landed tables as views under their names) stating what
 # the analytics return; the tests compare the Spark jobs with it. Each builds
 # on the merged daily table, NaN prices read as missing.
@@ -291,3 +300,23 @@ SELECT b.commodity_id, b.date, b.close AS close_usd, f.day AS fx_date, f.mid AS
        b.close * f.mid AS close_idr
 FROM bars b LEFT JOIN fx f ON f.day = (SELECT max(day) FROM fx WHERE day <= b.date)
 """
+
+HISTORY_COVERAGE_SQL = f"""
+WITH merged AS ({MERGED_DAILY_SQL}),
+per AS (SELECT commodity_id, min(date) AS first_date, max(date) AS last_date, count(*) AS bars
+        FROM merged GROUP BY 1),
+days AS (SELECT commodity_id, CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM per)
+SELECT p.commodity_id, p.first_date, p.last_date, p.bars, count(*) AS weekdays, p.bars / count(*) AS coverage
+FROM per p JOIN days USING (commodity_id) WHERE dayofweek(days.d) NOT IN (0, 6)
+GROUP BY p.commodity_id, p.first_date, p.last_date, p.bars
+"""
+
+LIFECYCLE_VIOLATIONS_SQL = """
+SELECT d.commodity_id, b.fetch_id, count(*) AS bars, min(CAST(b."Date" AS DATE)) AS first_date,
+       max(CAST(b."Date" AS DATE)) AS last_date
+FROM futures_bars b JOIN commodity_dim d ON b.ticker = d.ticker
+WHERE CAST(b."Date" AS DATE) < d.listed_on
+   OR (d.delisted_on IS NOT NULL AND CAST(b."Date" AS DATE) > d.delisted_on)
+GROUP BY ALL
+"""

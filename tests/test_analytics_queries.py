@@ -22,6 +22,8 @@ CASES = [
     ("fx_daily_mid", A.run_fx_daily_mid, A.FX_DAILY_MID_SQL),
     ("fx_monthly", A.run_fx_monthly, A.FX_MONTHLY_SQL),
     ("prices_in_idr", A.run_prices_in_idr, A.PRICES_IN_IDR_SQL),
+    ("price_history_coverage", A.run_price_history_coverage, A.HISTORY_COVERAGE_SQL),
+    ("commodity_lifecycle_check", A.run_commodity_lifecycle_check, A.LIFECYCLE_VIOLATIONS_SQL),
 ]
 
 
