@@ -231,24 +231,26 @@ def with_quality_reason(bars: DataFrame, dim: DataFrame) -> DataFrame:
 def fetch_run_audit(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Per fetch run: tickers requested, returned, missing, unrequested, and landed rows.
 
-    Landed rows are reduced to one row per ``(run, ticker)`` with partial
-    aggregation before any shuffle; the per-run ticker sets are bounded by the
-    instrument universe.
+    Requested and landed tickers become ``(run, ticker)`` rows on both sides
+    (landed rows reduced with partial aggregation first) and meet in one full
+    outer join, so no run's ticker list is ever gathered into a single value.
     """
-    per_ticker = bars.groupBy("fetch_id", "ticker").agg(F.count(F.lit(1)).alias("n"))
-    per_run = per_ticker.groupBy("fetch_id").agg(
-        F.collect_set("ticker").alias("landed"), F.sum("n").alias("rows"))
-    requested = F.array_distinct(F.coalesce(F.col("tickers"), F.array().cast("array<string>")))
-    landed = F.coalesce(F.col("landed"), F.array().cast("array<string>"))
-    joined = runs.join(per_run, runs["run_id"] == per_run["fetch_id"], "left")
-    return joined.select(
-        "run_id", "state",
-        F.size(requested).cast("bigint").alias("requested"),
-        F.size(landed).cast("bigint").alias("returned"),
-        F.size(F.array_except(requested, landed)).cast("bigint").alias("missing"),
-        F.size(F.array_except(landed, requested)).cast("bigint").alias("unrequested"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+    requested = (runs.select(F.col("run_id"), F.explode(F.array_distinct("tickers")).alias("ticker"))
+                 .select("run_id", "ticker", F.lit(True).alias("_req")))
+    landed = (bars.groupBy(F.col("fetch_id").alias("run_id"), "ticker").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_got", F.lit(True)))
+    pairs = requested.join(landed, ["run_id", "ticker"], "full")
+    req, got = F.coalesce(F.col("_req"), F.lit(False)), F.coalesce(F.col("_got"), F.lit(False))
+    per_run = pairs.groupBy("run_id").agg(
+        F.count(F.when(req, 1)).alias("requested"),
+        F.count(F.when(got, 1)).alias("returned"),
+        F.count(F.when(req & ~got, 1)).alias("missing"),
+        F.count(F.when(got & ~req, 1)).alias("unrequested"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
     )
+    joined = runs.select("run_id", "state").join(per_run, "run_id", "left")
+    return joined.select("run_id", "state", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
+                                             ("requested", "returned", "missing", "unrequested", "rows")])
 
 
 def lifecycle_violations(bars: DataFrame, dim: DataFrame) -> DataFrame:
