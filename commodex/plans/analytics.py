@@ -37,106 +37,131 @@ def panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bars rolled up from the merged daily table."""
     return TS.monthly_bars(daily(spark, root))
 
 
 def run_demand_price_ytd(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date traded volume and average close per commodity and month."""
     return TS.demand_price_ytd(daily(spark, root))
 
 
 def run_price_fluctuation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily return, range, and trailing 20-bar average and volatility."""
     return TS.price_fluctuation(daily(spark, root))
 
 
 def run_risk_features(spark: SparkSession, root: str) -> DataFrame:
+    """Return volatility and mean absolute return of every commodity."""
     return TS.risk_features(TS.price_fluctuation(daily(spark, root)))
 
 
 def run_risk_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """High and low risk classes from two-means on the risk features."""
     return R.risk_clusters(run_risk_features(spark, root))
 
 
 def run_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve-month seasonal forecast of every commodity's month-end close."""
     return FC.price_forecast(FC.filled_monthly_series(run_monthly_bars(spark, root)))
 
 
 def run_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the seasonal and seasonal-naive forecasts on the last year held out."""
     return FC.forecast_backtest(FC.filled_monthly_series(run_monthly_bars(spark, root)))
 
 
 def run_fx_daily_mid(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mid rate per currency pair from distinct valid quotes."""
     return FX.fx_daily_mid(Landing(spark, root).quotes())
 
 
 def run_fx_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean mid, month-end mid and change per currency pair."""
     return FX.fx_monthly(Landing(spark, root).quotes())
 
 
 def run_macro_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly panel of policy rate, national inflation and the rupiah-dollar rate."""
     return panel(spark, root)
 
 
 def run_price_macro_align(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bars with the latest macro values at least a month old."""
     return MA.price_macro_align(run_monthly_bars(spark, root), panel(spark, root))
 
 
 def run_real_policy_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Policy rate minus trailing twelve-month compounded inflation."""
     return MA.real_policy_rate(panel(spark, root))
 
 
 def run_trading_day_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays missing inside every commodity's daily history."""
     return TS.trading_day_gaps(daily(spark, root))
 
 
 def run_prices_in_idr(spark: SparkSession, root: str) -> DataFrame:
+    """Dollar closes converted to rupiah at the latest daily USD/IDR mid."""
     land = Landing(spark, root)
     fx = FX.fx_daily_mid(land.quotes()).where(F.col("pair") == USD_IDR)
     return MA.prices_in_idr(B.daily_bars(land.bars(), land.dim(), land.runs()), land.dim(), fx)
 
 
 def run_benchmark_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation and beta of monthly returns against the benchmark instrument."""
     return TS.benchmark_correlation(TS.monthly_returns(run_monthly_bars(spark, root)))
 
 
 def run_price_inflation_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of monthly returns with monthly inflation."""
     return TS.inflation_correlation(TS.monthly_returns(run_monthly_bars(spark, root)), panel(spark, root))
 
 
 def run_max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Largest peak-to-trough fall of every commodity's close."""
     return TS.max_drawdown(daily(spark, root))
 
 
 def run_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """One-day 95% historical value at risk of every commodity."""
     return TS.value_at_risk(TS.price_fluctuation(daily(spark, root)))
 
 
 def run_volume_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile daily volume per commodity."""
     return TS.volume_quantiles(daily(spark, root))
 
 
 def run_top_movers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest absolute daily returns of every trading day."""
     return TS.top_movers(TS.price_fluctuation(daily(spark, root)))
 
 
 def run_seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean monthly return per commodity and calendar month."""
     return TS.seasonal_profile(TS.monthly_returns(run_monthly_bars(spark, root)))
 
 
 def run_sector_index(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weight daily sector return and cumulative index level."""
     land = Landing(spark, root)
     fluct = TS.price_fluctuation(B.daily_bars(land.bars(), land.dim(), land.runs()))
     return TS.sector_index(fluct, land.dim())
 
 
 def run_price_spike_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Daily moves beyond four times the trailing volatility."""
     return TS.price_spike_flags(TS.price_fluctuation(daily(spark, root)))
 
 
 def run_price_history_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How completely each commodity's weekdays are covered by daily bars."""
     return TS.history_coverage(daily(spark, root))
 
 
 def run_commodity_lifecycle_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars dated outside their instrument's listing span."""
     land = Landing(spark, root)
     return B.lifecycle_violations(land.bars(), land.dim())
 

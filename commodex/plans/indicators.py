@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commodex.functions import months as M
 from commodex.operators import indicators as I
+from commodex.operators.html_tables import gated_table_docs, inflation_series
 from commodex.sources.landed import Landing
 from commodex.sources.payloads import indicator_json_scan
 
@@ -35,8 +36,6 @@ def policy_rate_changes(rates: DataFrame) -> DataFrame:
     The series has one row per month, so the window over it is bounded by the
     number of months published.
     """
-    from pyspark.sql import Window
-
     known = rates.where(F.col("month").isNotNull() & F.col("bi_rate").isNotNull())
     order = Window.orderBy("month", "time_period")
     prev = F.lag("bi_rate").over(order)
@@ -48,8 +47,6 @@ def policy_rate_changes(rates: DataFrame) -> DataFrame:
 
 def payload_error_rows(indicator_docs: DataFrame, table_docs: DataFrame) -> DataFrame:
     """``source, doc_id, accepted, reason`` for every landed document of both services."""
-    from commodex.operators.html_tables import gated_table_docs
-
     ind = I.gated_indicator_docs(indicator_docs).select(F.lit("indicator").alias("source"), "doc_id", "reason")
     tab = gated_table_docs(table_docs).select(F.lit("table").alias("source"), "doc_id", "reason")
     both = ind.unionByName(tab)
@@ -84,67 +81,79 @@ def payload_error_summary(indicator_docs: DataFrame, table_docs: DataFrame) -> D
 
 
 def run_policy_rate_series(spark: SparkSession, root: str) -> DataFrame:
+    """The policy-rate table from the newest accepted national document."""
     return policy_rate_series(Landing(spark, root).indicator_docs())
 
 
 def run_indicator_json_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Value map and code lists of every well-formed status-200 document."""
     return indicator_json_scan(Landing(spark, root).indicator_docs())
 
 
 def run_observations_explode(spark: SparkSession, root: str) -> DataFrame:
+    """One row per value-map entry of every scanned document."""
     return I.observations_explode(indicator_json_scan(Landing(spark, root).indicator_docs()))
 
 
 def run_code_list_table(spark: SparkSession, root: str) -> DataFrame:
+    """Year and month code lookups of every scanned document (last repeat wins)."""
     return I.code_list_table(indicator_json_scan(Landing(spark, root).indicator_docs()))
 
 
 def run_period_key_split(spark: SparkSession, root: str) -> DataFrame:
+    """Year and month codes of every decoded key."""
     return I.period_key_split(run_observations_explode(spark, root))
 
 
 def run_annual_row_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded entries without the annual figures (month code 13)."""
     return I.annual_row_filter(run_observations_explode(spark, root))
 
 
 def run_period_code_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Year and month labels of every decoded key from its own document's lists."""
     return I.period_code_lookup(indicator_json_scan(Landing(spark, root).indicator_docs()))
 
 
 def run_period_label(spark: SparkSession, root: str) -> DataFrame:
+    """'<year> <month>' labels of every decoded key, untranslated."""
     return I.period_label(indicator_json_scan(Landing(spark, root).indicator_docs()))
 
 
 def run_indicator_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Observations of the newest accepted document of every variable and region."""
     return I.indicator_warehouse(Landing(spark, root).indicator_docs())
 
 
 def run_indicator_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Observations whose value differs between accepted fetches of a series."""
     return I.indicator_revisions(Landing(spark, root).indicator_docs())
 
 
 def run_month_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator series made gap-free month by month, carried values flagged."""
     return I.month_gap_fill(run_indicator_warehouse(spark, root), ["var_id", "domain"])
 
 
 def run_policy_rate_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which the published policy rate changed, with the change."""
     return policy_rate_changes(run_policy_rate_series(spark, root))
 
 
 def run_payload_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or reject every landed document of both services, with a reason."""
     land = Landing(spark, root)
     return payload_gate(land.indicator_docs(), land.table_docs())
 
 
 def run_payload_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected landed documents counted by service and reason."""
     land = Landing(spark, root)
     return payload_error_summary(land.indicator_docs(), land.table_docs())
 
 
 def run_month_key(spark: SparkSession, root: str) -> DataFrame:
     """Month keys of every label in the published policy-rate and inflation tables."""
-    from commodex.operators.html_tables import inflation_series
-
     land = Landing(spark, root)
     labels = (policy_rate_series(land.indicator_docs()).select(F.col("period_label").alias("text"))
               .unionByName(inflation_series(land.table_docs()).select(F.col("year_month").alias("text"))))

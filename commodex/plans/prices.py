@@ -73,49 +73,59 @@ def run_commodity_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ohlcv_project(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars as ticker, trading day and the five lower-case measures; every row kept."""
     return B.ohlcv_project(Landing(spark, root).bars())
 
 
 def run_known_ticker_semi_join(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars whose ticker is in the instrument dimension (exact match)."""
     land = Landing(spark, root)
     return B.known_ticker_semi_join(land.bars(), land.dim())
 
 
 def run_commodity_id_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Projected bars of known tickers with their commodity id."""
     land = Landing(spark, root)
     return B.commodity_id_lookup(B.ohlcv_project(land.bars()), land.dim())
 
 
 def run_bar_output_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Looked-up bars in the published column order (open, close, high, low)."""
     land = Landing(spark, root)
     return B.bar_output_columns(B.commodity_id_lookup(B.ohlcv_project(land.bars()), land.dim()))
 
 
 def run_price_history_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars of every dimension ticker within the trailing year, as landed."""
     land = Landing(spark, root)
     return price_history_scan(land.bars(), land.dim())
 
 
 def run_union_ticker_histories(spark: SparkSession, root: str) -> DataFrame:
+    """All landed bars of the dimension's tickers, duplicates kept."""
     land = Landing(spark, root)
     return union_ticker_histories(land.bars(), land.dim())
 
 
 def run_bar_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Newest landed version of every ticker-day, with its landing count."""
     land = Landing(spark, root)
     return B.bar_dedup_latest(land.bars(), land.runs())
 
 
 def run_bar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker-days whose landed versions disagree, with the range of revised closes."""
     return B.bar_revisions(Landing(spark, root).bars())
 
 
 def run_late_bar_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that landed more than a day after their fetch run started."""
     land = Landing(spark, root)
     return B.late_bar_arrivals(land.bars(), land.runs())
 
 
 def run_fetch_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Requested against landed tickers and landed rows for every fetch run."""
     land = Landing(spark, root)
     return B.fetch_run_audit(land.runs(), land.bars())
 

@@ -206,11 +206,13 @@ def run_inflation_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_table_replace_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the bi_rate table with the policy-rate series; returns it read back."""
     target = ParquetTarget(work_dir(spark, "table_replace_sink"))
     return table_replace_sink(policy_rate_series(Landing(spark, root).indicator_docs()), POLICY_RATE_TABLE, target)
 
 
 def run_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Export the price table as CSV with a header; returns the export read back."""
     land = Landing(spark, root)
     path = work_dir(spark, "csv_sink")
     csv_sink(commodity_prices(land.bars(), land.dim(), land.runs()), path)
@@ -218,27 +220,33 @@ def run_csv_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the three tables in order; returns each table's row count and status."""
     target = ParquetTarget(work_dir(spark, "publish_tables"))
     return publish_tables(spark, published_builders(Landing(spark, root)), target)
 
 
 def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily refresh of yf_rate, bi_rate and inflasi_rate; returns the report."""
     return full_refresh(spark, root, ParquetTarget(work_dir(spark, "full_refresh")))
 
 
 def run_bars_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every landed run into a fresh long-lived daily table; returns the table."""
     return bars_merge_upsert(spark, root, work_dir(spark, "bars_merge_upsert"))
 
 
 def run_bar_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Split landed bars into clean and quarantined tables; returns the quarantine."""
     land = Landing(spark, root)
     _, quarantine = quality_split(land.bars(), land.dim(), work_dir(spark, "bar_quality"))
     return quarantine
 
 
 def run_indicator_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Observations of the newest accepted document of every variable and region."""
     return write_indicator_warehouse(Landing(spark, root).indicator_docs(), work_dir(spark, "indicator_warehouse"))
 
 
 def run_inflation_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Newest accepted inflation table of every region as one long monthly table."""
     return write_inflation_warehouse(Landing(spark, root).table_docs(), work_dir(spark, "inflation_warehouse"))

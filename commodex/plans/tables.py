@@ -35,56 +35,69 @@ def inflation_ytd(warehouse: DataFrame) -> DataFrame:
 
 
 def run_inflation_series(spark: SparkSession, root: str) -> DataFrame:
+    """The inflation table from the newest accepted national table document."""
     return T.inflation_series(Landing(spark, root).table_docs())
 
 
 def run_inflation_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Newest accepted inflation table of every region as one long monthly table."""
     return T.inflation_warehouse(Landing(spark, root).table_docs())
 
 
 def run_inflation_ytd(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date compounded inflation per table and month."""
     return inflation_ytd(run_inflation_warehouse(spark, root))
 
 
 def run_static_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The still-escaped HTML table string of every well-formed status-200 document."""
     return _scan(spark, root)
 
 
 def run_html_unescape(spark: SparkSession, root: str) -> DataFrame:
+    """Every scanned HTML string with its character entities decoded once."""
     return T.html_unescape(_scan(spark, root))
 
 
 def run_html_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every table row of every document: position, classes and cell texts."""
     return T.html_table_rows(_scan(spark, root))
 
 
 def run_cell_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every table cell of every document with its visible text."""
     return T.cell_text(T.html_unescape(_scan(spark, root)))
 
 
 def run_header_row_select(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the cells of the first row carrying the header class."""
     return T.header_row_select(T.html_table_rows(_scan(spark, root)))
 
 
 def run_skip_leading_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Table rows after each document's first three."""
     return T.skip_leading_rows(T.html_table_rows(_scan(spark, root)))
 
 
 def run_row_arity_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows exactly as wide as their document's header."""
     grid = _grid(spark, root)
     rows = grid.select("doc_id", F.explode("grid").alias("r"))
     return rows.select("doc_id", F.col("r.row_idx").cast("int").alias("row_idx"), F.col("r.cells").alias("cells"))
 
 
 def run_rows_to_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Kept data rows as a month name and a header-keyed map of cells."""
     return T.rows_to_wide(_grid(spark, root))
 
 
 def run_unpivot_years(spark: SparkSession, root: str) -> DataFrame:
+    """One row per kept data row and year column, blanks kept."""
     return T.unpivot_grid(_grid(spark, root))
 
 
 def run_month_name_translate(spark: SparkSession, root: str) -> DataFrame:
+    """English month names of the kept data rows."""
     wide = T.rows_to_wide(_grid(spark, root))
     return wide.select("doc_id", "row_idx", "bulan", M.month_name_translate(F.col("bulan")).alias("month_en"))
 
@@ -96,20 +109,24 @@ def _concat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_year_month_concat(spark: SparkSession, root: str) -> DataFrame:
+    """'<year>-<English month>' texts of the unpivoted cells."""
     return _concat(spark, root).select("doc_id", "row_idx", "year", "year_month_text")
 
 
 def run_month_start_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Month dates parsed from the year-and-month texts."""
     return _concat(spark, root).select("doc_id", "row_idx", "year",
                                        M.month_start_parse(F.col("year_month_text")).alias("month"))
 
 
 def run_year_month_format(spark: SparkSession, root: str) -> DataFrame:
+    """'yyyy-MM' texts of the parsed month dates."""
     month = M.month_start_parse(F.col("year_month_text"))
     return _concat(spark, root).select("doc_id", "row_idx", "year", M.year_month_format(month).alias("year_month"))
 
 
 def run_blank_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Unpivoted cells with blanks replaced by '0', as the published table has them."""
     cells = T.unpivot_grid(_grid(spark, root))
     return cells.select("doc_id", "row_idx", "year", blank_fill(F.col("value")).alias("filled"))
 

@@ -181,24 +181,28 @@ def latest_snapshot_refresh(spark: SparkSession, landing: str, target: str, chec
 
 
 def run_streaming_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed bars into a fresh merged daily table; returns the table."""
     work = work_dir(spark, "streaming_bar_upsert")
     streaming_bar_upsert(spark, root, f"{work}/table", f"{work}/checkpoint")
     return merged_table(f"{work}/table").read(spark).select(*schemas.MERGED_BARS.names)
 
 
 def run_streaming_ytd_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed bars into year-to-date volumes; returns them."""
     work = work_dir(spark, "streaming_ytd_volume")
     streaming_ytd_volume(spark, root, f"{work}/state", f"{work}/checkpoint")
     return SnapshotTable(f"{work}/state/ytd", YTD_VOLUME).read(spark)
 
 
 def run_streaming_indicator_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed documents into the observation table; returns it."""
     work = work_dir(spark, "streaming_indicator_ingest")
     streaming_indicator_ingest(spark, root, f"{work}/state", f"{work}/checkpoint")
     return SnapshotTable(f"{work}/state/observations", schemas.INDICATOR_OBSERVATIONS).read(spark)
 
 
 def run_latest_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed documents into the published policy-rate table; returns it."""
     work = work_dir(spark, "latest_snapshot_refresh")
     latest_snapshot_refresh(spark, root, f"{work}/state", f"{work}/checkpoint")
     return SnapshotTable(f"{work}/state/bi_rate", schemas.POLICY_RATE_TABLE).read(spark)

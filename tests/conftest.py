@@ -40,8 +40,7 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     """The small landing copy with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
+    return os.path.join(data_dir(), "odd")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
