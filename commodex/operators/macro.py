@@ -56,6 +56,9 @@ def price_macro_align(monthly: DataFrame, panel: DataFrame, lag: int = 1) -> Dat
     values; one before its first month gets nulls. No value comes from a month
     later than ``month - lag``.
     """
+    # The panel (one row per month) is materialised once: its last month is
+    # needed as a constant and the calendar is built from it.
+    panel = panel.checkpoint()
     calendar = panel_calendar(panel)
     last = panel.agg(F.max("month").alias("m")).first()["m"]
     bars = monthly.select("commodity_id", "month", "close")
@@ -101,6 +104,9 @@ def prices_in_idr(daily: DataFrame, dim: DataFrame, fx_daily_usd_idr: DataFrame)
     """Dollar closes converted with the latest USD/IDR daily mid on or before the day."""
     usd = lookup_side(dim.where(F.col("currency") == "USD").select("commodity_id").distinct())
     bars = clean_daily(daily).where(F.col("close").isNotNull()).join(usd, "commodity_id", "left_semi")
+    # The daily mids (one row per day) are materialised once: the last quote
+    # day is needed as a constant and the calendar is built from them.
+    fx_daily_usd_idr = fx_daily_usd_idr.checkpoint()
     last = fx_daily_usd_idr.agg(F.max("date").alias("d")).first()["d"]
     if last is None:
         return bars.select("commodity_id", "date", F.col("close").alias("close_usd"),
