@@ -10,6 +10,7 @@ default speaks any scheme ``urllib`` knows (``https``, ``http``, ``file``).
 
 from __future__ import annotations
 
+import json
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,7 @@ from typing import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FETCH_SCHEMA = "location string, status int, body string"
 
@@ -51,3 +53,45 @@ def payload_fetch(locations: DataFrame, fetcher: Fetcher = urllib_fetcher, timeo
                                     "body": [r[1] for r in results]})
 
     return locs.mapInPandas(fetch_batches, FETCH_SCHEMA)
+
+
+class PayloadDataSource(DataSource):
+    """``spark.read.format("payloads")``: fetch a fixed list of locations.
+
+    Options: ``locations`` (a JSON list of URLs), ``timeout`` (seconds) and
+    ``per_partition`` (locations fetched by one task, default 1). Each input
+    partition is fetched by one task, so the list is fetched in parallel.
+    Register once per session with ``spark.dataSource.register(PayloadDataSource)``.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "payloads"
+
+    def schema(self) -> str:
+        return FETCH_SCHEMA
+
+    def reader(self, schema) -> "PayloadReader":
+        return PayloadReader(self.options)
+
+
+class LocationBatch(InputPartition):
+    def __init__(self, locations: list[str]):
+        super().__init__(locations)
+        self.locations = locations
+
+
+class PayloadReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.locations = json.loads(options.get("locations", "[]"))
+        self.timeout = float(options.get("timeout", 30))
+        self.per_partition = max(1, int(options.get("per_partition", 1)))
+
+    def partitions(self) -> list[LocationBatch]:
+        step = self.per_partition
+        return [LocationBatch(self.locations[i:i + step]) for i in range(0, len(self.locations), step)]
+
+    def read(self, partition: LocationBatch):
+        for location in partition.locations:
+            status, body = urllib_fetcher(location, self.timeout)
+            yield location, status, body
