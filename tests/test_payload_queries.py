@@ -166,3 +166,121 @@ def test_gap_fill_carries_values_forward(spark):
     got = sorted(spark_rows(I.month_gap_fill(series, ["var_id", "domain"])), key=lambda r: r[2])
     assert [(r[2].month, r[3], r[4]) for r in got] == [
         (2, 5.0, False), (3, 5.0, True), (4, 6.0, False), (5, None, False), (6, 6.0, True), (7, 7.0, False)]
+
+
+def reference_grids(root):
+    """Per accepted-or-not document with a header: (doc_id, header, kept rows)."""
+    out = []
+    for d in ref.docs(root, "table_payloads"):
+        markup = ref.embedded_html(d)
+        if markup:
+            header, kept = ref.grid(markup)
+            if header is not None:
+                out.append((d["doc_id"], header, kept))
+    return out
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_static_scan_and_unescape(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    scans = [(d["doc_id"], ref.embedded_html(d)) for d in ref.docs(root, "table_payloads")
+             if ref.embedded_html(d) is not None]
+    assert sorted(spark_rows(PT.run_static_table_scan(spark, root))) == sorted(scans)
+    unescaped = [(i, ref.html.unescape(h)) for i, h in scans]
+    assert sorted(spark_rows(PT.run_html_unescape(spark, root))) == sorted(unescaped)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_cell_text(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    want = []
+    for d in ref.docs(root, "table_payloads"):
+        markup = ref.embedded_html(d)
+        if markup:
+            for r, (_, cells) in enumerate(ref.table_rows(ref.html.unescape(markup))):
+                want += [(d["doc_id"], r, c, text) for c, text in enumerate(cells)]
+    assert sorted(spark_rows(PT.run_cell_text(spark, root))) == sorted(want)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_grid_steps(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    grids = reference_grids(root)
+    headers = sorted((i, tuple(h)) for i, h, _ in grids)
+    got = sorted((r[0], tuple(r[1])) for r in spark_rows(PT.run_header_row_select(spark, root)))
+    assert got == headers
+    kept = sorted((i, r, tuple(cells)) for i, _, rows in grids for r, cells in rows)
+    got = sorted((r[0], r[1], tuple(r[2])) for r in spark_rows(PT.run_row_arity_filter(spark, root)))
+    assert got == kept
+    skipped = []
+    for d in ref.docs(root, "table_payloads"):
+        markup = ref.embedded_html(d)
+        if markup:
+            rows = ref.table_rows(ref.html.unescape(markup))
+            skipped += [(d["doc_id"], i, tuple(cells)) for i, (_, cells) in enumerate(rows) if i >= 3]
+    got = sorted((r[0], r[1], tuple(r[2])) for r in spark_rows(PT.run_skip_leading_rows(spark, root)))
+    assert got == sorted(skipped)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_wide_and_unpivoted_cells(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    wide, cells, translated = [], [], []
+    for i, header, rows in reference_grids(root):
+        for r, row in rows:
+            fields = {}
+            for name, value in zip(header[1:], row[1:]):
+                fields[name] = value
+            wide.append((i, r, row[0], tuple(sorted(fields.items()))))
+            en = ref.MONTHS_EN[ref.MONTHS_ID.index(row[0])] if row[0] in ref.MONTHS_ID else None
+            translated.append((i, r, row[0], en))
+            for year, value in zip(header[1:], row[1:]):
+                cells.append((i, r, row[0], year, value, en))
+    got = sorted((r[0], r[1], r[2], tuple(sorted(r[3].items()))) for r in spark_rows(PT.run_rows_to_wide(spark, root)))
+    assert got == sorted(wide)
+    assert sorted(spark_rows(PT.run_month_name_translate(spark, root))) == sorted(translated)
+    assert sorted(spark_rows(PT.run_unpivot_years(spark, root))) == sorted(c[:5] for c in cells)
+
+    def concat(year, en):
+        return year if en is None else f"{year}-{en}"
+
+    def parse(text):
+        parts = text.split("-")
+        if len(parts) == 2 and len(parts[0]) == 4 and parts[0].isdigit() and parts[1] in ref.MONTHS_EN:
+            return ref.dt.date(int(parts[0]), ref.MONTHS_EN.index(parts[1]) + 1, 1)
+        return None
+
+    texts = [(i, r, y, concat(y, en)) for i, r, _, y, _, en in cells]
+    assert sorted(spark_rows(PT.run_year_month_concat(spark, root))) == sorted(texts)
+    months = [(i, r, y, parse(t)) for i, r, y, t in texts]
+    assert sorted(spark_rows(PT.run_month_start_parse(spark, root)), key=str) == sorted(months, key=str)
+    formatted = [(i, r, y, m.strftime("%Y-%m") if m else None) for i, r, y, m in months]
+    assert sorted(spark_rows(PT.run_year_month_format(spark, root)), key=str) == sorted(formatted, key=str)
+    filled = [(i, r, y, "0" if v == "" else v) for i, r, _, y, v, _ in cells]
+    assert sorted(spark_rows(PT.run_blank_fill(spark, root)), key=str) == sorted(filled, key=str)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_numeric_cast_of_both_services(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    want = []
+    for i, header, rows in reference_grids(root):
+        for r, row in rows:
+            for year, value in zip(header[1:], row[1:]):
+                want.append(("table", i, r, year, ref.number("0" if value == "" else value)))
+    for s in filter(None, map(ref.scan, ref.docs(root, "indicator_payloads"))):
+        want += [("indicator", s["doc_id"], 0, k, ref.number(v)) for k, v in s["datacontent"].items()]
+    df = PT.run_numeric_cast(spark, root)
+    assert_same_rows(spark_rows(df), want, df.columns)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_observation_steps(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    obs = [(s["doc_id"], k, v) for s in filter(None, map(ref.scan, ref.docs(root, "indicator_payloads")))
+           for k, v in s["datacontent"].items()]
+    assert sorted(spark_rows(PI.run_observations_explode(spark, root)), key=str) == sorted(obs, key=str)
+    split = [(i, k, k[5:8], k[8:]) for i, k, _ in obs]
+    assert sorted(spark_rows(PI.run_period_key_split(spark, root))) == sorted(split)
+    kept = [(i, k, v) for i, k, v in obs if k[8:] != "13"]
+    assert sorted(spark_rows(PI.run_annual_row_filter(spark, root)), key=str) == sorted(kept, key=str)
