@@ -108,3 +108,90 @@ def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def forecast_backtest(series: DataFrame) -> DataFrame:
     """Scores of the seasonal model and seasonal naive on the last twelve months held out."""
     return series.groupBy("commodity_id").applyInPandas(_backtest_group, BACKTEST_SCHEMA)
+
+
+def _seasonal_difference(a: np.ndarray) -> np.ndarray:
+    """w_t = a_t - a_(t-1) - a_(t-12) + a_(t-13), for t from 14 on (rows of ``a``)."""
+    return a[SEASON + 1:] - a[SEASON:-1] - a[1:-SEASON] + a[:-SEASON - 1]
+
+
+def fit_regression_with_seasonal_errors(y: np.ndarray, x: np.ndarray, iterations: int = 100):
+    """``(beta, phi, w, z)`` for w = z @ beta + u, u_t = phi * u_(t-1) + e_t.
+
+    ``w`` and ``z`` are the regular-and-seasonal differences of ``y`` and ``x``.
+    The conditional sum of squares is minimised by alternating least squares:
+    beta by regression on the phi-filtered differences, phi from the residuals.
+    """
+    w, z = _seasonal_difference(y), _seasonal_difference(x)
+    phi, beta = 0.0, np.zeros(x.shape[1])
+    for _ in range(iterations):
+        beta = np.linalg.lstsq(z[1:] - phi * z[:-1], w[1:] - phi * w[:-1], rcond=None)[0]
+        u = w - z @ beta
+        den = float(u[:-1] @ u[:-1])
+        new_phi = float(u[1:] @ u[:-1]) / den if den != 0 else 0.0
+        if abs(new_phi - phi) < 1e-12:
+            phi = new_phi
+            break
+        phi = new_phi
+    return beta, phi, w, z
+
+
+def sarimax_forecast(y: np.ndarray, x: np.ndarray, x_future: np.ndarray | None = None,
+                     horizon: int = HORIZON) -> tuple[np.ndarray, str] | None:
+    """The seasonal forecast with regressors ``x`` (one column per regressor).
+
+    Future regressors come from ``x_future``; without them the last known row is
+    held. Series too short for the model fall back to :func:`sarima_forecast`.
+    """
+    n = len(y)
+    if x.size == 0 or n < MIN_SARIMA + x.shape[1]:
+        return sarima_forecast(y, horizon)
+    beta, phi, w, z = fit_regression_with_seasonal_errors(y, x)
+    future = x_future if x_future is not None else np.repeat(x[-1:], horizon, axis=0)
+    z_all = _seasonal_difference(np.vstack([x, future]))
+    u = float(w[-1] - z[-1] @ beta)
+    ext = list(map(float, y))
+    for h in range(horizon):
+        u = phi * u
+        t = n + h
+        step = float(z_all[t - SEASON - 1] @ beta) + u
+        ext.append(ext[t - 1] + ext[t - SEASON] - ext[t - SEASON - 1] + step)
+    return np.array(ext[n:]), "sarimax"
+
+
+def regressor_series(aligned: DataFrame, regressors: list[str]) -> DataFrame:
+    """``commodity_id, month, y`` and the regressors, gaps carried forward.
+
+    ``aligned`` is :func:`commodex.operators.macro.price_macro_align` output;
+    leading months without a close or without every regressor are dropped.
+    """
+    base = filled_monthly_series(aligned.select("commodity_id", "month", "close"))
+    upto = Window.partitionBy("commodity_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    joined = base.join(aligned.select("commodity_id", "month", *regressors), ["commodity_id", "month"], "left")
+    filled = joined.select("commodity_id", "month", "y",
+                           *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in regressors])
+    complete = None
+    for c in regressors:
+        cond = F.col(c).isNotNull()
+        complete = cond if complete is None else complete & cond
+    return filled.where(complete) if complete is not None else filled
+
+
+def price_forecast_with_regressors(series: DataFrame, regressors: list[str]) -> DataFrame:
+    """Twelve forecast steps per commodity with macro regressors (last values held)."""
+
+    def forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month")
+        y = pdf["y"].to_numpy(dtype="float64")
+        x = pdf[regressors].to_numpy(dtype="float64")
+        out = sarimax_forecast(y, x)
+        if out is None:
+            return pd.DataFrame(columns=["commodity_id", "month", "step", "forecast", "method"])
+        values, method = out
+        last = pd.Timestamp(pdf["month"].iloc[-1])
+        steps = np.arange(1, len(values) + 1)
+        months = [(last + pd.DateOffset(months=int(h))).date() for h in steps]
+        return pd.DataFrame({"commodity_id": pdf["commodity_id"].iloc[0], "month": months,
+                             "step": steps.astype("int32"), "forecast": values, "method": method})
+
+    return series.groupBy("commodity_id").applyInPandas(forecast_group, FORECAST_SCHEMA)

@@ -71,6 +71,13 @@ def run_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return FC.forecast_backtest(FC.filled_monthly_series(run_monthly_bars(spark, root)))
 
 
+def run_price_forecast_with_macro(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve-month forecast of month-end closes with the policy rate and USD/IDR as regressors."""
+    regressors = ["bi_rate", "idr_per_usd"]
+    aligned = MA.price_macro_align(run_monthly_bars(spark, root), panel(spark, root))
+    return FC.price_forecast_with_regressors(FC.regressor_series(aligned, regressors), regressors)
+
+
 def run_fx_daily_mid(spark: SparkSession, root: str) -> DataFrame:
     """Daily mid rate per currency pair from distinct valid quotes."""
     return FX.fx_daily_mid(Landing(spark, root).quotes())

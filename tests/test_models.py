@@ -151,3 +151,40 @@ def test_volume_quantiles_rank_window(spark, request, landing):
         for p, q in ((0.5, median), (0.9, p90)):
             assert sum(v < q for v in values) <= (p + 0.01) * days
             assert sum(v <= q for v in values) >= (p - 0.01) * days
+
+
+def test_regression_with_seasonal_errors_recovers_planted_coefficients():
+    rng = np.random.default_rng(42)
+    n = 120
+    x = np.cumsum(rng.normal(size=(n, 2)), axis=0)
+    season = np.tile(rng.normal(size=12), n // 12 + 1)[:n]
+    e = rng.normal(scale=0.01, size=n)
+    u = np.zeros(n)
+    for t in range(1, n):
+        u[t] = 0.5 * u[t - 1] + e[t]
+    # Planted: y = 3*x1 - 2*x2 + trend + season + an AR(1) error with phi 0.5 (made-up series).
+    y = 3 * x[:, 0] - 2 * x[:, 1] + 0.7 * np.arange(n) + 5 * season + np.cumsum(u)
+    beta, phi, _, _ = FC.fit_regression_with_seasonal_errors(y, x)
+    assert np.allclose(beta, [3, -2], atol=0.02)
+
+
+def test_sarimax_without_usable_regressors_is_the_default_model():
+    y = np.array([100 + 2 * t + [3, -1, 4, 1, -5, 9, 2, -6, 5, 3, -5, 8][t % 12] + 0.3 * (t % 5) for t in range(40)])
+    constant = np.ones((40, 1))
+    plain, _ = FC.sarima_forecast(y)
+    with_x, method = FC.sarimax_forecast(y, constant)
+    assert method == "sarimax"
+    assert np.allclose(plain, with_x, rtol=1e-9)
+
+
+def test_forecast_with_macro_regressors_runs_per_commodity(spark, sf01):
+    from commodex.operators import macro as MA
+
+    aligned = MA.price_macro_align(A.run_monthly_bars(spark, sf01), A.panel(spark, sf01))
+    series = FC.regressor_series(aligned, ["bi_rate", "idr_per_usd"])
+    rows = spark_rows(FC.price_forecast_with_regressors(series, ["bi_rate", "idr_per_usd"]))
+    per = {}
+    for cid, _, step, value, method in rows:
+        per.setdefault(cid, []).append(step)
+        assert math.isfinite(value) and method in ("sarimax", "sarima", "seasonal_naive")
+    assert per and all(sorted(v) == list(range(1, 13)) for v in per.values())
