@@ -8,11 +8,10 @@ checkpoint root, and returns what it wrote, read back.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
@@ -59,21 +58,26 @@ def non_empty(df: DataFrame, what: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], DataFrame]]],
-                   target: TableTarget) -> DataFrame:
+                   target: TableTarget, require_rows: bool = True) -> DataFrame:
     """Build and replace each table in order; report ``table, rows, status``.
 
-    A table whose build or write fails is reported as failed and the next one
-    is still tried; after all of them :class:`PublishFailed` is raised if any
-    failed. The row count is observed during the write itself.
+    Each table is built once and staged with ``checkpoint()`` in the session's
+    shared checkpoint folder; only a complete, non-empty build (when
+    ``require_rows``) replaces the target, so a failed or empty extract never
+    touches the published table. A table whose build or write fails is
+    reported as failed and the next one is still tried; after all of them
+    :class:`PublishFailed` is raised if any failed.
     """
     report: list[tuple[str, int, str]] = []
     errors: dict[str, BaseException] = {}
     for name, build in tables:
         try:
-            observation = Observation(f"{name}_{uuid.uuid4().hex}")
-            df = build().observe(observation, F.count(F.lit(1)).alias("rows"))
-            target.replace(df, name)
-            report.append((name, int(observation.get["rows"]), "ok"))
+            staged = build().checkpoint()
+            rows = staged.count()
+            if require_rows and rows == 0:
+                raise ExtractFailed(f"{name}: nothing to publish")
+            target.replace(staged, name)
+            report.append((name, rows, "ok"))
         except Exception as exc:
             report.append((name, 0, "failed"))
             errors[name] = exc
@@ -85,10 +89,9 @@ def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], Dat
 def published_builders(land: Landing, as_of=None) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The three published tables, in publishing order, as deferred builds."""
     return [
-        (PRICE_TABLE, lambda: non_empty(
-            commodity_prices(land.bars(), land.dim(), land.runs(), as_of=as_of), PRICE_TABLE)),
-        (POLICY_RATE_TABLE, lambda: non_empty(policy_rate_series(land.indicator_docs()), POLICY_RATE_TABLE)),
-        (INFLATION_TABLE, lambda: non_empty(T.inflation_series(land.table_docs()), INFLATION_TABLE)),
+        (PRICE_TABLE, lambda: commodity_prices(land.bars(), land.dim(), land.runs(), as_of=as_of)),
+        (POLICY_RATE_TABLE, lambda: policy_rate_series(land.indicator_docs())),
+        (INFLATION_TABLE, lambda: T.inflation_series(land.table_docs())),
     ]
 
 

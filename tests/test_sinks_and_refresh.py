@@ -83,8 +83,9 @@ def test_failed_extract_never_replaces_a_table(spark):
     target = ParquetTarget(scratch())
     PUB.publish_tables(spark, [("yf_rate", lambda: prices(spark, 4))], target)
     empty = spark.createDataFrame([], schemas.PRICE_TABLE)
-    with pytest.raises(PUB.PublishFailed):
-        PUB.publish_tables(spark, [("yf_rate", lambda: PUB.non_empty(empty, "yf_rate"))], target)
+    with pytest.raises(PUB.PublishFailed) as info:
+        PUB.publish_tables(spark, [("yf_rate", lambda: empty)], target)
+    assert isinstance(info.value.errors["yf_rate"], PUB.ExtractFailed)
     assert target.read(spark, "yf_rate").count() == 4
 
 
