@@ -117,13 +117,22 @@ def merge_bars(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merged_table(root: str) -> SnapshotTable:
-    """The long-lived merged daily table, bucketed by calendar month."""
-    return SnapshotTable(root, MERGED_STORED, F.date_format("date", "yyyy-MM"))
+    """The long-lived merged daily table, bucketed by calendar year.
+
+    Fetch runs re-fetch trailing windows of about a year, so a run touches one
+    or two year buckets; a finer bucket would multiply small files without
+    saving rewrites.
+    """
+    return SnapshotTable(root, MERGED_STORED, F.year("date"))
 
 
 def upsert_bars(table: SnapshotTable, incoming: DataFrame, version: int) -> None:
-    """Merge ``incoming`` into ``table`` as ``version``, rewriting only the months it touches."""
+    """Merge ``incoming`` into ``table`` as ``version``, rewriting only the buckets it touches."""
     spark = incoming.sparkSession
+    if table.latest_version(spark, before=version) is None:
+        # A first load has nothing to merge with; incoming is one row per key.
+        table.commit(incoming, version)
+        return
     incoming = incoming.persist()
     try:
         touched = table.bucket_of(incoming).select("_bucket").distinct()

@@ -1,7 +1,7 @@
 """Keyed tables kept as numbered, committed versions in a shared folder.
 
 Plain Parquet has no in-place merge, so an upserted table is kept as
-versions. Rows are grouped into buckets (for example the calendar month of a
+versions. Rows are grouped into buckets (for example the calendar year of a
 daily price, or one indicator series); a version rewrites only the buckets it
 changes, under ``<root>/data/v<version>/bucket=<b>``, and ``<root>/_commits``
 records which buckets each version wrote, once its files are complete. A
@@ -86,15 +86,16 @@ class SnapshotTable:
         """Write ``df`` as ``version`` and record the buckets it covers.
 
         ``buckets`` (a frame with a ``_bucket`` column) names buckets that this
-        version replaces even where ``df`` has no row left for them. Each
-        bucket's rows are written by one task, so a version adds one file per
-        bucket it touches. The buckets recorded are read back from the files
-        just written, so ``df`` is computed once.
+        version replaces even where ``df`` has no row left for them. Rows are
+        written from the partitions they are in, sorted by bucket: each task
+        writes one file per bucket it holds, and a large bucket is never
+        gathered into a single task. The buckets recorded are read back from
+        the files just written, so ``df`` is computed once.
         """
         spark = df.sparkSession
         path = self._data(version)
         rows = self.bucket_of(df.select(*self.schema.names)).withColumnRenamed("_bucket", "bucket")
-        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        rows.sortWithinPartitions("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         stored = StructType(self.schema.fields + [StructField("bucket", StringType())])
         written = {r["bucket"] for r in spark.read.schema(stored).parquet(path).select("bucket").distinct().collect()}
         wanted = set(written)
