@@ -173,7 +173,7 @@ def run_commodity_lifecycle_check(spark: SparkSession, root: str) -> DataFrame:
     return B.lifecycle_violations(land.bars(), land.dim())
 
 
-# Reference SQL (DuckDB, landed tables as views under their names) stating what
+# Expected-result SQL (DuckDB, landed tables as views under their names) stating what
 # the analytics return; the tests compare the Spark jobs with it. Each builds
 # on the merged daily table, NaN prices read as missing.
 

@@ -60,7 +60,7 @@ class RejectedDocument(Exception):
 def payload_gate(indicator_docs: DataFrame, table_docs: DataFrame, on_error: str = "report") -> DataFrame:
     """Accept or reject each landed document with a reason.
 
-    ``on_error='report'`` returns every document's verdict; ``'fail'`` raises
+    ``on_error='report'`` returns every document's outcome; ``'fail'`` raises
     :class:`RejectedDocument` on the first rejected document instead.
     """
     gated = payload_error_rows(indicator_docs, table_docs)

@@ -136,7 +136,7 @@ def run_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return B.daily_bars(land.bars(), land.dim(), land.runs())
 
 
-# Reference SQL (DuckDB, landed tables as views under their names) stating what
+# Expected-result SQL (DuckDB, landed tables as views under their names) stating what
 # the price queries return; the tests compare the Spark jobs with it.
 
 KNOWN_TICKER_ROWS_SQL = """

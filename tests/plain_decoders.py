@@ -1,4 +1,4 @@
-"""Plain-Python reference decoders for the statistics payloads.
+"""Plain-Python decoders for the statistics payloads.
 
 They read the landed tables with DuckDB and decode every document with the
 standard ``json`` module and regular expressions, independently of the Spark

@@ -1,4 +1,4 @@
-"""Analytics and exchange-rate queries against their reference SQL."""
+"""Analytics and exchange-rate queries against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Macro queries against brute-force versions built from the reference decoders."""
+"""Macro queries against brute-force versions built from the plain-Python decoders."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-import reference_payloads as ref
+import plain_decoders as plain
 from commodex.plans import analytics as A
 from commodex.plans import indicators as PI
 from commodex.plans import tables as PT
@@ -21,7 +21,7 @@ def add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(m // 12, m % 12 + 1, 1)
 
 
-def reference_panel(root: str) -> dict[dt.date, list]:
+def expected_panel(root: str) -> dict[dt.date, list]:
     panel: dict[dt.date, list] = {}
 
     def put(month, idx, value):
@@ -29,11 +29,11 @@ def reference_panel(root: str) -> dict[dt.date, list]:
         if value is not None and (row[idx] is None or value > row[idx]):
             row[idx] = value
 
-    for _, rate, _, month in ref.policy_rate_rows(root):
+    for _, rate, _, month in plain.policy_rate_rows(root):
         if month is not None:
             panel.setdefault(month, [None, None, None])
             put(month, 0, rate)
-    for _, _, month, _, value in ref.inflation_rows(root, 1, "null"):
+    for _, _, month, _, value in plain.inflation_rows(root, 1, "null"):
         if month is not None:
             panel.setdefault(month, [None, None, None])
             put(month, 1, value)
@@ -48,7 +48,7 @@ def reference_panel(root: str) -> dict[dt.date, list]:
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_macro_panel(spark, request, landing):
     root = request.getfixturevalue(landing)
-    want = [(m, *v) for m, v in reference_panel(root).items()]
+    want = [(m, *v) for m, v in expected_panel(root).items()]
     df = A.run_macro_panel(spark, root)
     assert_same_rows(spark_rows(df), want, df.columns)
 
@@ -56,7 +56,7 @@ def test_macro_panel(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_price_macro_align_uses_only_old_enough_months(spark, request, landing):
     root = request.getfixturevalue(landing)
-    panel = reference_panel(root)
+    panel = expected_panel(root)
     months = sorted(panel)
     want = []
     for cid, month, _, close, *_ in sql_rows(duck(root), A.MONTHLY_BARS_SQL):
@@ -73,7 +73,7 @@ def test_price_macro_align_uses_only_old_enough_months(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_real_policy_rate(spark, request, landing):
     root = request.getfixturevalue(landing)
-    panel = reference_panel(root)
+    panel = expected_panel(root)
     want = []
     for month, (rate, _, _) in panel.items():
         if rate is None:
@@ -113,7 +113,7 @@ def test_inflation_ytd(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_policy_rate_changes(spark, request, landing):
     root = request.getfixturevalue(landing)
-    series = sorted((m, tp, r) for tp, r, _, m in ref.policy_rate_rows(root) if m is not None and r is not None)
+    series = sorted((m, tp, r) for tp, r, _, m in plain.policy_rate_rows(root) if m is not None and r is not None)
     want = []
     for (m0, _, r0), (m1, _, r1) in zip(series, series[1:]):
         if r1 != r0:
@@ -125,13 +125,13 @@ def test_policy_rate_changes(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_month_key_of_published_labels(spark, request, landing):
     root = request.getfixturevalue(landing)
-    texts = {label for _, _, label, _ in ref.policy_rate_rows(root) if label is not None}
-    texts |= {ym for _, _, _, ym, _ in ref.inflation_rows(root) if ym is not None}
+    texts = {label for _, _, label, _ in plain.policy_rate_rows(root) if label is not None}
+    texts |= {ym for _, _, _, ym, _ in plain.inflation_rows(root) if ym is not None}
 
     def key(text):
         parts = text.split(" ")
-        if len(parts) == 2 and len(parts[0]) == 4 and parts[0].isdigit() and parts[1] in ref.MONTHS_ID:
-            return dt.date(int(parts[0]), ref.MONTHS_ID.index(parts[1]) + 1, 1)
+        if len(parts) == 2 and len(parts[0]) == 4 and parts[0].isdigit() and parts[1] in plain.MONTHS_ID:
+            return dt.date(int(parts[0]), plain.MONTHS_ID.index(parts[1]) + 1, 1)
         if len(text) == 7 and text[4] == "-" and text[:4].isdigit() and text[5:].isdigit() and 1 <= int(text[5:]) <= 12:
             return dt.date(int(text[:4]), int(text[5:]), 1)
         return None
@@ -143,7 +143,7 @@ def test_month_key_of_published_labels(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_price_inflation_correlation(spark, request, landing):
     root = request.getfixturevalue(landing)
-    panel = reference_panel(root)
+    panel = expected_panel(root)
     rets = {}
     bars = {(c, m): close for c, m, _, close, *_ in sql_rows(duck(root), A.MONTHLY_BARS_SQL)}
     for (c, m), close in bars.items():

@@ -81,7 +81,7 @@ def test_forecast_fills_gaps_and_drops_leading_nulls(spark):
     assert got == [(1, dt.date(2015, 2, 1), 5.0), (1, dt.date(2015, 3, 1), 5.0), (1, dt.date(2015, 4, 1), 7.0)]
 
 
-def reference_forecast(y):
+def direct_forecast(y):
     n = len(y)
     y = list(y)
     if n < 15:
@@ -108,7 +108,7 @@ def test_forecast_backtest_matches_direct_computation(spark, sf01):
         if len(y) < 27:
             continue
         actual = y[-12:]
-        for model, fc in (("sarima", np.array(reference_forecast(y[:-12]))), ("seasonal_naive", y[-24:-12])):
+        for model, fc in (("sarima", np.array(direct_forecast(y[:-12]))), ("seasonal_naive", y[-24:-12])):
             e = fc - actual
             mae, rmse = np.mean(np.abs(e)), math.sqrt(np.mean(e ** 2))
             assert math.isclose(got[(cid, model)][0], mae, rel_tol=1e-9)

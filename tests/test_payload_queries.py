@@ -7,7 +7,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-import reference_payloads as ref
+import plain_decoders as plain
 from commodex.operators import html_tables as T
 from commodex.operators import indicators as I
 from commodex.plans import indicators as PI
@@ -23,7 +23,7 @@ LANDINGS = ["sf01", "odd"]
 def test_indicator_json_scan(spark, request, landing):
     root = request.getfixturevalue(landing)
     got = {r["doc_id"]: r for r in PI.run_indicator_json_scan(spark, root).collect()}
-    want = {s["doc_id"]: s for s in map(ref.scan, ref.docs(root, "indicator_payloads")) if s}
+    want = {s["doc_id"]: s for s in map(plain.scan, plain.docs(root, "indicator_payloads")) if s}
     assert set(got) == set(want)
     for doc_id, s in want.items():
         assert dict(got[doc_id]["datacontent"]) == s["datacontent"], doc_id
@@ -35,10 +35,10 @@ def test_indicator_json_scan(spark, request, landing):
 def test_code_list_table_keeps_last_label(spark, request, landing):
     root = request.getfixturevalue(landing)
     want = set()
-    for s in filter(None, map(ref.scan, ref.docs(root, "indicator_payloads"))):
+    for s in filter(None, map(plain.scan, plain.docs(root, "indicator_payloads"))):
         for member in ("tahun", "turtahun"):
             for code in {v for v, _ in s[member]}:
-                want.add((s["doc_id"], member, code, ref.last_label(s[member], code)))
+                want.add((s["doc_id"], member, code, plain.last_label(s[member], code)))
     got = set(spark_rows(PI.run_code_list_table(spark, root)))
     assert got == want
 
@@ -47,8 +47,8 @@ def test_code_list_table_keeps_last_label(spark, request, landing):
 def test_period_lookup_and_label(spark, request, landing):
     root = request.getfixturevalue(landing)
     want_lookup, want_label = [], []
-    for s in filter(None, map(ref.scan, ref.docs(root, "indicator_payloads"))):
-        for key, _, y, m in ref.observations(s):
+    for s in filter(None, map(plain.scan, plain.docs(root, "indicator_payloads"))):
+        for key, _, y, m in plain.observations(s):
             want_lookup.append((s["doc_id"], key, y, m))
             want_label.append((s["doc_id"], key, None if y is None or m is None else f"{y} {m}"))
     assert_same_rows(spark_rows(PI.run_period_code_lookup(spark, root)), want_lookup,
@@ -61,28 +61,28 @@ def test_period_lookup_and_label(spark, request, landing):
 def test_policy_rate_series(spark, request, landing, legacy):
     root = request.getfixturevalue(landing)
     df = PI.policy_rate_series(Landing(spark, root).indicator_docs(), legacy_suffix=legacy)
-    assert_same_rows(spark_rows(df), ref.policy_rate_rows(root, legacy), df.columns)
+    assert_same_rows(spark_rows(df), plain.policy_rate_rows(root, legacy), df.columns)
 
 
 def test_published_policy_rate_reads_back(spark, sf01):
     df = PUB.run_policy_rate_series(spark, sf01)
-    assert_same_rows(spark_rows(df), ref.policy_rate_rows(sf01), df.columns)
+    assert_same_rows(spark_rows(df), plain.policy_rate_rows(sf01), df.columns)
 
 
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_indicator_warehouse(spark, request, landing):
     root = request.getfixturevalue(landing)
     df = PUB.run_indicator_warehouse(spark, root)
-    assert_same_rows(spark_rows(df), ref.indicator_warehouse(root), df.columns)
+    assert_same_rows(spark_rows(df), plain.indicator_warehouse(root), df.columns)
 
 
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_indicator_revisions(spark, request, landing):
     root = request.getfixturevalue(landing)
     groups = collections.defaultdict(list)
-    for d in ref.docs(root, "indicator_payloads"):
-        if ref.indicator_reason(d) is None:
-            for var_id, domain, month, value, _ in ref.warehouse_rows(d):
+    for d in plain.docs(root, "indicator_payloads"):
+        if plain.indicator_reason(d) is None:
+            for var_id, domain, month, value, _ in plain.warehouse_rows(d):
                 if value is not None:
                     groups[(var_id, domain, month)].append(value)
     want = [(*k, len(v), len(set(v)), min(v), max(v)) for k, v in groups.items() if len(set(v)) >= 2]
@@ -93,10 +93,10 @@ def test_indicator_revisions(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_payload_gate_and_summary(spark, request, landing):
     root = request.getfixturevalue(landing)
-    want = [("indicator", d["doc_id"], ref.indicator_reason(d) is None, ref.indicator_reason(d))
-            for d in ref.docs(root, "indicator_payloads")]
-    want += [("table", d["doc_id"], ref.table_reason(d) is None, ref.table_reason(d))
-             for d in ref.docs(root, "table_payloads")]
+    want = [("indicator", d["doc_id"], plain.indicator_reason(d) is None, plain.indicator_reason(d))
+            for d in plain.docs(root, "indicator_payloads")]
+    want += [("table", d["doc_id"], plain.table_reason(d) is None, plain.table_reason(d))
+             for d in plain.docs(root, "table_payloads")]
     gate = PI.run_payload_gate(spark, root)
     assert_same_rows(spark_rows(gate), want, gate.columns)
     counts = collections.Counter((s, r) for s, _, ok, r in want if not ok)
@@ -114,10 +114,10 @@ def test_payload_gate_fail_mode_raises(spark, sf01):
 def test_html_table_rows(spark, request, landing):
     root = request.getfixturevalue(landing)
     want = []
-    for d in ref.docs(root, "table_payloads"):
-        markup = ref.embedded_html(d)
+    for d in plain.docs(root, "table_payloads"):
+        markup = plain.embedded_html(d)
         if markup:
-            for i, (classes, cells) in enumerate(ref.table_rows(ref.html.unescape(markup))):
+            for i, (classes, cells) in enumerate(plain.table_rows(plain.html.unescape(markup))):
                 want.append((d["doc_id"], i, tuple(classes), tuple(cells)))
     got = [(r[0], r[1], tuple(r[2]), tuple(r[3])) for r in spark_rows(PT.run_html_table_rows(spark, root))]
     assert sorted(got) == sorted(want)
@@ -128,12 +128,12 @@ def test_html_table_rows(spark, request, landing):
 def test_inflation_series(spark, request, landing, blank):
     root = request.getfixturevalue(landing)
     df = T.inflation_series(Landing(spark, root).table_docs(), 1, blank)
-    assert_same_rows(spark_rows(df), ref.inflation_rows(root, 1, blank), df.columns)
+    assert_same_rows(spark_rows(df), plain.inflation_rows(root, 1, blank), df.columns)
 
 
 def test_published_inflation_reads_back(spark, sf01):
     df = PUB.run_inflation_series(spark, sf01)
-    assert_same_rows(spark_rows(df), ref.inflation_rows(sf01), df.columns)
+    assert_same_rows(spark_rows(df), plain.inflation_rows(sf01), df.columns)
 
 
 @pytest.mark.parametrize("landing", LANDINGS)
@@ -143,7 +143,7 @@ def test_inflation_warehouse_one_row_per_table_month(spark, request, landing):
     dup = df.groupBy("table_id", "month").count().where(F.col("count") > 1).count()
     assert dup == 0
     national = {r["month"]: r["value"] for r in df.where(F.col("table_id") == 1).collect()}
-    expected = {m: v for _, _, m, _, v in ref.inflation_rows(root, 1, "null") if m is not None}
+    expected = {m: v for _, _, m, _, v in plain.inflation_rows(root, 1, "null") if m is not None}
     assert national.keys() == expected.keys()
     for m, v in expected.items():
         assert national[m] == v or (national[m] is None and v is None)
@@ -168,13 +168,13 @@ def test_gap_fill_carries_values_forward(spark):
         (2, 5.0, False), (3, 5.0, True), (4, 6.0, False), (5, None, False), (6, 6.0, True), (7, 7.0, False)]
 
 
-def reference_grids(root):
+def expected_grids(root):
     """Per accepted-or-not document with a header: (doc_id, header, kept rows)."""
     out = []
-    for d in ref.docs(root, "table_payloads"):
-        markup = ref.embedded_html(d)
+    for d in plain.docs(root, "table_payloads"):
+        markup = plain.embedded_html(d)
         if markup:
-            header, kept = ref.grid(markup)
+            header, kept = plain.grid(markup)
             if header is not None:
                 out.append((d["doc_id"], header, kept))
     return out
@@ -183,10 +183,10 @@ def reference_grids(root):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_static_scan_and_unescape(spark, request, landing):
     root = request.getfixturevalue(landing)
-    scans = [(d["doc_id"], ref.embedded_html(d)) for d in ref.docs(root, "table_payloads")
-             if ref.embedded_html(d) is not None]
+    scans = [(d["doc_id"], plain.embedded_html(d)) for d in plain.docs(root, "table_payloads")
+             if plain.embedded_html(d) is not None]
     assert sorted(spark_rows(PT.run_static_table_scan(spark, root))) == sorted(scans)
-    unescaped = [(i, ref.html.unescape(h)) for i, h in scans]
+    unescaped = [(i, plain.html.unescape(h)) for i, h in scans]
     assert sorted(spark_rows(PT.run_html_unescape(spark, root))) == sorted(unescaped)
 
 
@@ -194,10 +194,10 @@ def test_static_scan_and_unescape(spark, request, landing):
 def test_cell_text(spark, request, landing):
     root = request.getfixturevalue(landing)
     want = []
-    for d in ref.docs(root, "table_payloads"):
-        markup = ref.embedded_html(d)
+    for d in plain.docs(root, "table_payloads"):
+        markup = plain.embedded_html(d)
         if markup:
-            for r, (_, cells) in enumerate(ref.table_rows(ref.html.unescape(markup))):
+            for r, (_, cells) in enumerate(plain.table_rows(plain.html.unescape(markup))):
                 want += [(d["doc_id"], r, c, text) for c, text in enumerate(cells)]
     assert sorted(spark_rows(PT.run_cell_text(spark, root))) == sorted(want)
 
@@ -205,7 +205,7 @@ def test_cell_text(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_grid_steps(spark, request, landing):
     root = request.getfixturevalue(landing)
-    grids = reference_grids(root)
+    grids = expected_grids(root)
     headers = sorted((i, tuple(h)) for i, h, _ in grids)
     got = sorted((r[0], tuple(r[1])) for r in spark_rows(PT.run_header_row_select(spark, root)))
     assert got == headers
@@ -213,10 +213,10 @@ def test_grid_steps(spark, request, landing):
     got = sorted((r[0], r[1], tuple(r[2])) for r in spark_rows(PT.run_row_arity_filter(spark, root)))
     assert got == kept
     skipped = []
-    for d in ref.docs(root, "table_payloads"):
-        markup = ref.embedded_html(d)
+    for d in plain.docs(root, "table_payloads"):
+        markup = plain.embedded_html(d)
         if markup:
-            rows = ref.table_rows(ref.html.unescape(markup))
+            rows = plain.table_rows(plain.html.unescape(markup))
             skipped += [(d["doc_id"], i, tuple(cells)) for i, (_, cells) in enumerate(rows) if i >= 3]
     got = sorted((r[0], r[1], tuple(r[2])) for r in spark_rows(PT.run_skip_leading_rows(spark, root)))
     assert got == sorted(skipped)
@@ -226,13 +226,13 @@ def test_grid_steps(spark, request, landing):
 def test_wide_and_unpivoted_cells(spark, request, landing):
     root = request.getfixturevalue(landing)
     wide, cells, translated = [], [], []
-    for i, header, rows in reference_grids(root):
+    for i, header, rows in expected_grids(root):
         for r, row in rows:
             fields = {}
             for name, value in zip(header[1:], row[1:]):
                 fields[name] = value
             wide.append((i, r, row[0], tuple(sorted(fields.items()))))
-            en = ref.MONTHS_EN[ref.MONTHS_ID.index(row[0])] if row[0] in ref.MONTHS_ID else None
+            en = plain.MONTHS_EN[plain.MONTHS_ID.index(row[0])] if row[0] in plain.MONTHS_ID else None
             translated.append((i, r, row[0], en))
             for year, value in zip(header[1:], row[1:]):
                 cells.append((i, r, row[0], year, value, en))
@@ -246,8 +246,8 @@ def test_wide_and_unpivoted_cells(spark, request, landing):
 
     def parse(text):
         parts = text.split("-")
-        if len(parts) == 2 and len(parts[0]) == 4 and parts[0].isdigit() and parts[1] in ref.MONTHS_EN:
-            return ref.dt.date(int(parts[0]), ref.MONTHS_EN.index(parts[1]) + 1, 1)
+        if len(parts) == 2 and len(parts[0]) == 4 and parts[0].isdigit() and parts[1] in plain.MONTHS_EN:
+            return plain.dt.date(int(parts[0]), plain.MONTHS_EN.index(parts[1]) + 1, 1)
         return None
 
     texts = [(i, r, y, concat(y, en)) for i, r, _, y, _, en in cells]
@@ -264,12 +264,12 @@ def test_wide_and_unpivoted_cells(spark, request, landing):
 def test_numeric_cast_of_both_services(spark, request, landing):
     root = request.getfixturevalue(landing)
     want = []
-    for i, header, rows in reference_grids(root):
+    for i, header, rows in expected_grids(root):
         for r, row in rows:
             for year, value in zip(header[1:], row[1:]):
-                want.append(("table", i, r, year, ref.number("0" if value == "" else value)))
-    for s in filter(None, map(ref.scan, ref.docs(root, "indicator_payloads"))):
-        want += [("indicator", s["doc_id"], 0, k, ref.number(v)) for k, v in s["datacontent"].items()]
+                want.append(("table", i, r, year, plain.number("0" if value == "" else value)))
+    for s in filter(None, map(plain.scan, plain.docs(root, "indicator_payloads"))):
+        want += [("indicator", s["doc_id"], 0, k, plain.number(v)) for k, v in s["datacontent"].items()]
     df = PT.run_numeric_cast(spark, root)
     assert_same_rows(spark_rows(df), want, df.columns)
 
@@ -277,7 +277,7 @@ def test_numeric_cast_of_both_services(spark, request, landing):
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_observation_steps(spark, request, landing):
     root = request.getfixturevalue(landing)
-    obs = [(s["doc_id"], k, v) for s in filter(None, map(ref.scan, ref.docs(root, "indicator_payloads")))
+    obs = [(s["doc_id"], k, v) for s in filter(None, map(plain.scan, plain.docs(root, "indicator_payloads")))
            for k, v in s["datacontent"].items()]
     assert sorted(spark_rows(PI.run_observations_explode(spark, root)), key=str) == sorted(obs, key=str)
     split = [(i, k, k[5:8], k[8:]) for i, k, _ in obs]

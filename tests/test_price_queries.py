@@ -1,4 +1,4 @@
-"""Price queries against their reference SQL on the landing tables."""
+"""Price queries against their expected-result SQL on the landing tables."""
 
 from __future__ import annotations
 
