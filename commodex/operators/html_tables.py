@@ -18,7 +18,6 @@ from commodex.functions import html as H
 from commodex.functions.html import table_rows, unescape_once
 from commodex.functions import months as M
 from commodex.functions.numbers import blank_fill, numeric_cast
-from commodex.session import spread
 from commodex.sources.payloads import embedded_table, is_json_object, static_table_scan
 
 # Class of the header row of the statistics office's inflation tables.
@@ -49,11 +48,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """Replace ``html`` by ``rows``: ``array<struct<row_idx, classes, cells>>`` per document.
 
     Entities are decoded once, then the HTML parser decodes a second level.
-    Documents are spread over the cluster first when the landing has fewer
-    partitions than cores.
+    Parsing runs in the partitions of ``docs``; a landing read through
+    :class:`commodex.sources.landed.Landing` is already spread over the cores.
     """
     keep = [f for f in docs.schema.fields if f.name != "html"]
-    parsed = spread(docs, "doc_id").mapInPandas(_parse_batches, StructType(keep + _ROW_ARRAYS))
+    parsed = docs.mapInPandas(_parse_batches, StructType(keep + _ROW_ARRAYS))
     zipped = F.arrays_zip("row_classes", "row_cells")
     rows = F.transform(zipped, lambda r, i: F.struct(
         i.alias("row_idx"), r["row_classes"].alias("classes"), r["row_cells"].alias("cells")))

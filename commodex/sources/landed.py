@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from commodex import schemas
+from commodex.session import spread
 
 
 def _stream_glob(path: str) -> str:
@@ -58,7 +59,9 @@ class Landing:
         return self.read("indicator_catalog")
 
     def indicator_docs(self) -> DataFrame:
-        return self.read("indicator_payloads")
+        """Coded-statistics documents, spread over the cores for parsing (see :func:`spread`)."""
+        return spread(self.read("indicator_payloads"), "doc_id")
 
     def table_docs(self) -> DataFrame:
-        return self.read("table_payloads")
+        """Static-table documents, spread over the cores for parsing (see :func:`spread`)."""
+        return spread(self.read("table_payloads"), "doc_id")

@@ -22,7 +22,7 @@ from commodex.operators import indicators as I
 from commodex.operators.timeseries import demand_price_ytd
 from commodex.plans.indicators import policy_rate_docs
 from commodex.plans.publishing import MERGED_STORED, merged_table, upsert_bars
-from commodex.session import work_dir
+from commodex.session import spread, work_dir
 from commodex.sinks.snapshots import SnapshotTable
 from commodex.sources.landed import Landing
 from commodex.sources.payloads import indicator_json_scan
@@ -130,7 +130,7 @@ def streaming_indicator_ingest(spark: SparkSession, landing: str, target: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        gated = I.gated_indicator_docs(batch).persist()
+        gated = I.gated_indicator_docs(spread(batch, "doc_id")).persist()
         (gated.where(F.col("reason").isNotNull()).select(*QUARANTINE.names)
          .write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}"))
         accepted = gated.where(F.col("reason").isNull()).drop("reason")
@@ -165,7 +165,8 @@ def latest_snapshot_refresh(spark: SparkSession, landing: str, target: str, chec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        accepted = I.gated_indicator_docs(policy_rate_docs(batch)).where(F.col("reason").isNull()).drop("reason")
+        accepted = (I.gated_indicator_docs(spread(policy_rate_docs(batch), "doc_id"))
+                    .where(F.col("reason").isNull()).drop("reason"))
         candidate = _newest_per_series(accepted).first()
         if candidate is None:
             return
