@@ -241,4 +241,4 @@ def history_coverage(daily: DataFrame) -> DataFrame:
                         lambda acc, k: acc + F.when((rest > 0) & (F.pmod(start_dow + k, 7) < 5), 1).otherwise(0))
     weekdays = (full_weeks * 5 + extra).cast("bigint")
     return per.select(CID, "first_date", "last_date", "bars", weekdays.alias("weekdays"),
-                      (F.col("bars") / weekdays).alias("coverage"))
+                      F.try_divide(F.col("bars"), weekdays).alias("coverage"))
