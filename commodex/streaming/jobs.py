@@ -124,9 +124,9 @@ def streaming_indicator_ingest(spark: SparkSession, landing: str, target: str, c
     A series is replaced only by a document newer than the one it came from.
     """
     land = Landing(spark, landing)
-    series = F.concat_ws("_", F.col("var_id").cast("string"), F.col("domain"))
-    obs = SnapshotTable(f"{target}/observations", schemas.INDICATOR_OBSERVATIONS, series)
-    heads = SnapshotTable(f"{target}/heads", SERIES_HEADS, series)
+    variable = F.col("var_id")
+    obs = SnapshotTable(f"{target}/observations", schemas.INDICATOR_OBSERVATIONS, variable)
+    heads = SnapshotTable(f"{target}/heads", SERIES_HEADS, variable)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -140,13 +140,16 @@ def streaming_indicator_ingest(spark: SparkSession, landing: str, target: str, c
         both = previous_heads.withColumn("_old", F.lit(True)).unionByName(
             candidates.withColumn("_old", F.lit(False)))
         newest = both.groupBy("var_id", "domain").agg(
-            F.max(F.struct("requested_at", "doc_id", "_old")).alias("h"))
-        changed = newest.where(~F.col("h._old")).select(
-            "var_id", "domain", F.col("h.requested_at").alias("requested_at"), F.col("h.doc_id").alias("doc_id"))
-        changed_buckets = heads.bucket_of(changed).select("_bucket")
+            F.max(F.struct("requested_at", "doc_id", "_old")).alias("h")).select(
+            "var_id", "domain", F.col("h.requested_at").alias("requested_at"),
+            F.col("h.doc_id").alias("doc_id"), F.col("h._old").alias("_old"))
+        changed = newest.where(~F.col("_old")).select("var_id", "domain", "doc_id")
         decoded = I.decode_observations(accepted.join(changed.select("doc_id"), "doc_id", "left_semi"))
-        obs.commit(decoded, version, buckets=changed_buckets)
-        heads.commit(changed, version)
+        # A variable's bucket is rewritten whole: its unchanged regions are kept.
+        kept = obs.read(spark, before=version, buckets=touched).join(
+            changed.select("var_id", "domain"), ["var_id", "domain"], "left_anti")
+        obs.commit(kept.unionByName(decoded), version, buckets=touched)
+        heads.commit(newest.drop("_old"), version, buckets=touched)
         gated.unpersist()
 
     return _run(land.stream("indicator_payloads", max_files_per_trigger), handle, checkpoint, available_now)
