@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from commodex.functions import months as M
 from commodex.functions import periods as P
 from commodex.functions.numbers import numeric_cast
+from commodex.session import lookup_side
 from commodex.sources.payloads import indicator_json_scan, indicator_reject_reason
 
 
@@ -163,3 +164,26 @@ def month_gap_fill(series: DataFrame, keys: list[str]) -> DataFrame:
     return joined.select(*keys, "month",
                          F.when(present, F.col("value")).otherwise(carried).alias("value"),
                          (~present).alias("is_filled"))
+
+
+def indicator_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How completely each variable and region is published, against the catalog.
+
+    Per ``(var_id, domain)`` of ``observations`` (the indicator warehouse):
+    first and last month with a value, the months with a value, the months
+    missing inside that span, the catalog title, and whether the series starts
+    after the catalog's first year. Series of variables missing from the
+    catalog keep null catalog fields.
+    """
+    valued = observations.where(F.col("value").isNotNull())
+    series = valued.groupBy("var_id", "domain").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count_distinct("month").alias("months"))
+    span = F.months_between("last_month", "first_month").cast("bigint") + 1
+    titles = lookup_side(catalog.select("var_id", "title", "first_year"))
+    joined = series.join(titles, "var_id", "left")
+    return joined.select(
+        "var_id", "domain", "title", "first_month", "last_month", "months",
+        (span - F.col("months")).alias("missing_months"),
+        (F.year("first_month") > F.col("first_year")).alias("starts_after_catalog"),
+    )

@@ -135,6 +135,12 @@ def run_month_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return I.month_gap_fill(run_indicator_warehouse(spark, root), ["var_id", "domain"])
 
 
+def run_indicator_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Published span and missing months of every variable and region, with catalog details."""
+    land = Landing(spark, root)
+    return I.indicator_coverage(I.indicator_warehouse(land.indicator_docs()), land.catalog())
+
+
 def run_policy_rate_changes(spark: SparkSession, root: str) -> DataFrame:
     """Months in which the published policy rate changed, with the change."""
     return policy_rate_changes(run_policy_rate_series(spark, root))

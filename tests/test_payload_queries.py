@@ -284,3 +284,22 @@ def test_observation_steps(spark, request, landing):
     assert sorted(spark_rows(PI.run_period_key_split(spark, root))) == sorted(split)
     kept = [(i, k, v) for i, k, v in obs if k[8:] != "13"]
     assert sorted(spark_rows(PI.run_annual_row_filter(spark, root)), key=str) == sorted(kept, key=str)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_indicator_coverage(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    catalog = {r["var_id"]: r for r in plain.docs(root, "indicator_catalog")}
+    months = collections.defaultdict(set)
+    for var_id, domain, month, value, _ in plain.indicator_warehouse(root):
+        if value is not None:
+            months[(var_id, domain)].add(month)
+    want = []
+    for (var_id, domain), seen in months.items():
+        first, last = min(seen), max(seen)
+        span = (last.year - first.year) * 12 + last.month - first.month + 1
+        cat = catalog.get(var_id)
+        want.append((var_id, domain, cat["title"] if cat else None, first, last, len(seen), span - len(seen),
+                     (first.year > cat["first_year"]) if cat else None))
+    df = PI.run_indicator_coverage(spark, root)
+    assert_same_rows(spark_rows(df), want, df.columns)
