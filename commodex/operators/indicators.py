@@ -17,7 +17,7 @@ from commodex.functions import months as M
 from commodex.functions import periods as P
 from commodex.functions.numbers import numeric_cast
 from commodex.session import lookup_side
-from commodex.sources.payloads import indicator_json_scan, indicator_reject_reason
+from commodex.sources.payloads import indicator_json_scan, parsed_reject_reason, with_parsed_body
 
 
 def observations_explode(scanned: DataFrame) -> DataFrame:
@@ -77,8 +77,12 @@ def period_label(scanned: DataFrame) -> DataFrame:
 
 
 def gated_indicator_docs(docs: DataFrame) -> DataFrame:
-    """Landed documents with their rejection ``reason`` (null when accepted)."""
-    return docs.withColumn("reason", indicator_reject_reason(F.col("status"), F.col("body")))
+    """Landed documents with their rejection ``reason`` (null when accepted).
+
+    The parsed body rides along (``_doc``), so decoding the accepted documents
+    afterwards does not parse them again.
+    """
+    return with_parsed_body(docs).withColumn("reason", parsed_reject_reason())
 
 
 def newest_accepted(docs: DataFrame, series: list[str]) -> DataFrame:

@@ -32,21 +32,30 @@ def parsed_indicator_body(body: Column) -> Column:
     return F.from_json(body, schemas.INDICATOR_BODY)
 
 
+def with_parsed_body(docs: DataFrame) -> DataFrame:
+    """Add ``_doc`` (the parsed body) and ``_is_object`` once, for every later step to share."""
+    if "_doc" in docs.columns:
+        return docs
+    return docs.withColumn("_doc", parsed_indicator_body(F.col("body"))) \
+        .withColumn("_is_object", is_json_object(F.col("body")))
+
+
 def indicator_json_scan(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Value map and code lists of every status-200 JSON-object response.
 
     Values are kept as text (a JSON number's literal, or a string's content);
     a missing member becomes an empty map or list. ``keep`` names document
-    columns to carry along.
+    columns to carry along. A body already parsed by :func:`with_parsed_body`
+    is not parsed again.
     """
     keep = list(keep or [])
-    ok = docs.where((F.col("status") == 200) & is_json_object(F.col("body")))
-    parsed = ok.select("doc_id", *keep, parsed_indicator_body(F.col("body")).alias("p"))
-    return parsed.select(
+    parsed = with_parsed_body(docs)
+    ok = parsed.where((F.col("status") == 200) & F.col("_is_object"))
+    return ok.select(
         "doc_id", *keep,
-        F.coalesce(F.col("p.datacontent"), empty_values()).alias("datacontent"),
-        F.coalesce(F.col("p.tahun"), empty_codes()).alias("tahun"),
-        F.coalesce(F.col("p.turtahun"), empty_codes()).alias("turtahun"),
+        F.coalesce(F.col("_doc.datacontent"), empty_values()).alias("datacontent"),
+        F.coalesce(F.col("_doc.tahun"), empty_codes()).alias("tahun"),
+        F.coalesce(F.col("_doc.turtahun"), empty_codes()).alias("turtahun"),
     )
 
 
@@ -67,3 +76,11 @@ def indicator_reject_reason(status: Column, body: Column) -> Column:
     return (F.when(status != 200, "status")
             .when(~is_json_object(body), "not_json")
             .when(F.size(content) == 0, "no_content"))
+
+
+def parsed_reject_reason() -> Column:
+    """:func:`indicator_reject_reason` over the columns of :func:`with_parsed_body`."""
+    content = F.coalesce(F.col("_doc.datacontent"), empty_values())
+    return (F.when(F.col("status") != 200, "status")
+            .when(~F.col("_is_object"), "not_json")
+            .when(F.size(content) == 0, "no_content"))
