@@ -134,3 +134,13 @@ def test_bucketed_snapshot_rewrites_only_touched_buckets(spark):
     table.commit(spark.createDataFrame([], schemas.PRICE_TABLE), 3, buckets=emptied)
     assert table.read(spark).count() == 2
     assert table.read(spark, before=3).count() == 7
+
+
+def test_analytics_read_the_maintained_merged_table(spark, sf01):
+    from commodex.operators import timeseries
+    from commodex.plans import analytics
+
+    root = scratch()
+    PUB.bars_merge_upsert(spark, sf01, root)
+    from_table = timeseries.demand_price_ytd(PUB.merged_table(f"{root}/table").read(spark))
+    assert same(spark_rows(from_table), spark_rows(analytics.run_demand_price_ytd(spark, sf01)))
