@@ -87,3 +87,26 @@ def test_numeric_cast_matches_plain_decimal_rule(spark, texts):
     got = [r[0] for r in df.select(numeric_cast(F.col("x"))).collect()]
     want = [float(t) if PLAIN.fullmatch(t) else None for t in texts]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(landed, min_size=1, max_size=24), st.randoms(use_true_random=False))
+def test_merge_is_order_free_and_idempotent(spark, samples, rnd):
+    from commodex.plans.publishing import MERGED_STORED, merge_bars
+
+    dim = spark.createDataFrame(DIM, schemas.COMMODITY_DIM)
+    runs = spark.createDataFrame(RUNS, schemas.FETCH_RUNS)
+
+    def winners(rows):
+        bars = spark.createDataFrame(as_rows(rows), schemas.FUTURES_BARS)
+        prepared = B.known_bars_with_runs(bars, dim, runs, "inner")
+        return B.latest_versions(prepared, ["commodity_id", "date"]).select(*MERGED_STORED.names)
+
+    cut = rnd.randint(0, len(samples))
+    batches = [samples[:cut], samples[cut:], samples[:cut]]
+    rnd.shuffle(batches)
+    table = spark.createDataFrame([], MERGED_STORED)
+    for batch in batches:
+        table = merge_bars(table, winners(batch))
+    once = winners(samples)
+    assert norm([tuple(r) for r in table.collect()]) == norm([tuple(r) for r in once.collect()])
