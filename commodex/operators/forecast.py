@@ -62,9 +62,7 @@ def sarima_forecast(y: np.ndarray, horizon: int = HORIZON) -> tuple[np.ndarray,
     return np.array(ext[n:]), "sarima"
 
 
-def _forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("month")
-    out = sarima_forecast(pdf["y"].to_numpy(dtype="float64"))
+def _forecast_rows(pdf: pd.DataFrame, out) -> pd.DataFrame:
     if out is None:
         return pd.DataFrame(columns=["commodity_id", "month", "step", "forecast", "method"])
     values, method = out
@@ -75,9 +73,14 @@ def _forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
                          "step": steps.astype("int32"), "forecast": values, "method": method})
 
 
-def price_forecast(series: DataFrame) -> DataFrame:
-    """Twelve forecast steps per commodity from :func:`filled_monthly_series`."""
-    return series.groupBy("commodity_id").applyInPandas(_forecast_group, FORECAST_SCHEMA)
+def price_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """``horizon`` forecast steps per commodity from :func:`filled_monthly_series`."""
+
+    def forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month")
+        return _forecast_rows(pdf, sarima_forecast(pdf["y"].to_numpy(dtype="float64"), horizon))
+
+    return series.groupBy("commodity_id").applyInPandas(forecast_group, FORECAST_SCHEMA)
 
 
 def _scores(errors: np.ndarray, actual: np.ndarray) -> tuple[float, float, float | None]:
@@ -88,26 +91,30 @@ def _scores(errors: np.ndarray, actual: np.ndarray) -> tuple[float, float, float
     return mae, rmse, mape
 
 
-def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    holdout = HORIZON
-    y = pdf.sort_values("month")["y"].to_numpy(dtype="float64")
-    n = len(y)
-    if n < 2 * holdout + 3:
-        return pd.DataFrame(columns=["commodity_id", "model", "mae", "rmse", "mape"])
-    train, actual = y[:n - holdout], y[n - holdout:]
-    sarima, _ = sarima_forecast(train, holdout)
-    naive = y[n - 2 * holdout:n - holdout]
-    rows = []
-    for model, fc in (("sarima", sarima), ("seasonal_naive", naive)):
-        mae, rmse, mape = _scores(fc - actual, actual)
-        rows.append({"commodity_id": pdf["commodity_id"].iloc[0], "model": model,
-                     "mae": mae, "rmse": rmse, "mape": mape})
-    return pd.DataFrame(rows)
+def forecast_backtest(series: DataFrame, holdout: int = HORIZON) -> DataFrame:
+    """Scores of the seasonal model and seasonal naive on the last ``holdout`` months held out.
 
+    Only series with at least ``2 * holdout + 3`` months, and a training part
+    long enough for the seasonal model, are scored.
+    """
 
-def forecast_backtest(series: DataFrame) -> DataFrame:
-    """Scores of the seasonal model and seasonal naive on the last twelve months held out."""
-    return series.groupBy("commodity_id").applyInPandas(_backtest_group, BACKTEST_SCHEMA)
+    def backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("month")["y"].to_numpy(dtype="float64")
+        n = len(y)
+        if n < 2 * holdout + 3 or n - holdout < MIN_SARIMA:
+            return pd.DataFrame(columns=["commodity_id", "model", "mae", "rmse", "mape"])
+        train, actual = y[:n - holdout], y[n - holdout:]
+        sarima, _ = sarima_forecast(train, holdout)
+        naive = y[n - SEASON - holdout:n - SEASON] if holdout <= SEASON else None
+        rows = []
+        models = [("sarima", sarima)] + ([("seasonal_naive", naive)] if naive is not None else [])
+        for model, fc in models:
+            mae, rmse, mape = _scores(fc - actual, actual)
+            rows.append({"commodity_id": pdf["commodity_id"].iloc[0], "model": model,
+                         "mae": mae, "rmse": rmse, "mape": mape})
+        return pd.DataFrame(rows)
+
+    return series.groupBy("commodity_id").applyInPandas(backtest_group, BACKTEST_SCHEMA)
 
 
 def _seasonal_difference(a: np.ndarray) -> np.ndarray:
@@ -177,21 +184,13 @@ def regressor_series(aligned: DataFrame, regressors: list[str]) -> DataFrame:
     return filled.where(complete) if complete is not None else filled
 
 
-def price_forecast_with_regressors(series: DataFrame, regressors: list[str]) -> DataFrame:
-    """Twelve forecast steps per commodity with macro regressors (last values held)."""
+def price_forecast_with_regressors(series: DataFrame, regressors: list[str], horizon: int = HORIZON) -> DataFrame:
+    """``horizon`` forecast steps per commodity with macro regressors (last values held)."""
 
     def forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month")
         y = pdf["y"].to_numpy(dtype="float64")
         x = pdf[regressors].to_numpy(dtype="float64")
-        out = sarimax_forecast(y, x)
-        if out is None:
-            return pd.DataFrame(columns=["commodity_id", "month", "step", "forecast", "method"])
-        values, method = out
-        last = pd.Timestamp(pdf["month"].iloc[-1])
-        steps = np.arange(1, len(values) + 1)
-        months = [(last + pd.DateOffset(months=int(h))).date() for h in steps]
-        return pd.DataFrame({"commodity_id": pdf["commodity_id"].iloc[0], "month": months,
-                             "step": steps.astype("int32"), "forecast": values, "method": method})
+        return _forecast_rows(pdf, sarimax_forecast(y, x, horizon=horizon))
 
     return series.groupBy("commodity_id").applyInPandas(forecast_group, FORECAST_SCHEMA)

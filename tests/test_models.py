@@ -188,3 +188,16 @@ def test_forecast_with_macro_regressors_runs_per_commodity(spark, sf01):
         per.setdefault(cid, []).append(step)
         assert math.isfinite(value) and method in ("sarimax", "sarima", "seasonal_naive")
     assert per and all(sorted(v) == list(range(1, 13)) for v in per.values())
+
+
+def test_longer_horizon_and_shorter_holdout(spark):
+    season = [3, -1, 4, 1, -5, 9, 2, -6, 5, 3, -5, 8]
+    y = [100 + 2 * t + season[t % 12] for t in range(40)]
+    series = FC.filled_monthly_series(monthly_frame(spark, y))
+    out = sorted(spark_rows(FC.price_forecast(series, horizon=24)), key=lambda r: r[2])
+    assert len(out) == 24
+    for t, row in zip(range(40, 64), out):
+        assert math.isclose(row[3], 100 + 2 * t + season[t % 12], rel_tol=1e-12)
+    scores = {r[1]: r for r in spark_rows(FC.forecast_backtest(series, holdout=6))}
+    assert set(scores) == {"sarima", "seasonal_naive"}
+    assert scores["sarima"][2] < 1e-9
