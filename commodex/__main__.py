@@ -31,6 +31,7 @@ JOB_MODULES = [prices, indicators, tables, analytics]
 
 
 def find_job(name: str):
+    """The ``run_<name>`` job of the plan modules."""
     for module in JOB_MODULES:
         job = getattr(module, f"run_{name}", None)
         if job is not None:
@@ -39,6 +40,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="commodex")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="publish the three daily tables")

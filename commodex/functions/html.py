@@ -13,7 +13,6 @@ import html as _html
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,10 +30,6 @@ def html_unescape(texts: pd.Series) -> pd.Series:
     return texts.map(unescape_once)
 
 
-def html_unescape_col(text: Column) -> Column:
-    return html_unescape(text)
-
-
 class _TableCollector(HTMLParser):
     """Collects every ``<tr>`` with its class tokens and the text of its ``<td>`` cells.
 
@@ -96,23 +91,6 @@ def table_rows(markup: str | None) -> list[tuple[list[str], list[str]]]:
     return [(classes, ["".join(pieces) for pieces in cells]) for classes, cells in collector.rows]
 
 
-def rows_of_documents(batches, unescape: bool = True):
-    """``mapInPandas`` body: one output row per ``<tr>`` of each ``(doc_id, html)`` row."""
-    for pdf in batches:
-        doc_ids, row_idx, classes, cells = [], [], [], []
-        for doc_id, markup in zip(pdf["doc_id"], pdf["html"]):
-            text = unescape_once(markup) if unescape else markup
-            for idx, (cls, texts) in enumerate(table_rows(text)):
-                doc_ids.append(doc_id)
-                row_idx.append(idx)
-                classes.append(cls)
-                cells.append(texts)
-        yield pd.DataFrame({"doc_id": pd.Series(doc_ids, dtype="int64"),
-                            "row_idx": pd.Series(row_idx, dtype="int32"),
-                            "classes": pd.Series(classes, dtype="object"),
-                            "cells": pd.Series(cells, dtype="object")})
-
-
 def cells_of_documents(batches):
     """``mapInPandas`` body: one output row per ``<td>`` of each ``(doc_id, text)`` row.
 

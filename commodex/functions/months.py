@@ -49,6 +49,7 @@ def english_month_number(name: Column) -> Column:
 
 
 def is_four_digit_year(text: Column) -> Column:
+    """True when the text is exactly four digits."""
     return F.coalesce(text.rlike(r"^[0-9]{4}$"), F.lit(False))
 
 

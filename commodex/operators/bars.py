@@ -96,6 +96,7 @@ def version_order(prefix: str = "") -> Column:
 
 
 def lower_case_measures(bars: DataFrame) -> DataFrame:
+    """Rename the landed measures to lower case."""
     return bars.withColumnsRenamed(
         {"Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"})
 

@@ -15,6 +15,7 @@ QUOTE_IDENTITY = ["venue", "quoted_at", "bid", "ask"]
 
 
 def valid_quote() -> Column:
+    """Both sides present and 0 < bid <= ask."""
     bid, ask = F.col("bid"), F.col("ask")
     return bid.isNotNull() & ask.isNotNull() & (bid > 0) & (bid <= ask)
 

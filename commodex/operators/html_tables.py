@@ -85,10 +85,12 @@ def header_row_select(rows: DataFrame, css_class: str = HEADER_CLASS) -> DataFra
 
 
 def skip_leading_rows(rows: DataFrame, n: int = LEADING_ROWS) -> DataFrame:
+    """Rows from position ``n`` on: ``doc_id, row_idx, cells``."""
     return rows.where(F.col("row_idx") >= n).select("doc_id", "row_idx", "cells")
 
 
 def row_arity_filter(skipped: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rows exactly as wide as their document's header."""
     joined = skipped.join(headers, "doc_id")
     return joined.where(F.size("cells") == F.size("header")).select("doc_id", "row_idx", "cells")
 
@@ -216,6 +218,7 @@ def inflation_warehouse(docs: DataFrame) -> DataFrame:
 
 
 def html_unescape(scanned: DataFrame) -> DataFrame:
+    """``doc_id, text``: each scanned HTML string with its entities decoded once."""
     return scanned.select("doc_id", H.html_unescape(F.col("html")).alias("text"))
 
 

@@ -40,6 +40,7 @@ def code_list_table(scanned: DataFrame) -> DataFrame:
 
 
 def period_key_split(observations: DataFrame) -> DataFrame:
+    """Year code (characters 6-8) and month code (from the ninth) of every key."""
     key = F.col("time_period")
     return observations.select("doc_id", "time_period",
                                P.year_code(key).alias("year_code"), P.month_code(key).alias("month_code"))
@@ -67,10 +68,12 @@ def labelled_observations(scanned: DataFrame) -> DataFrame:
 
 
 def period_code_lookup(scanned: DataFrame) -> DataFrame:
+    """Year and month labels of every observation from its own document's lists."""
     return labelled_observations(scanned).select("doc_id", "time_period", "year_label", "month_label")
 
 
 def period_label(scanned: DataFrame) -> DataFrame:
+    """``'<year> <month>'`` label of every observation, null when a code is unknown."""
     lab = labelled_observations(scanned)
     return lab.select("doc_id", "time_period",
                       P.period_label(F.col("year_label"), F.col("month_label")).alias("label"))

@@ -23,6 +23,7 @@ NATIONAL_TABLE_ID = 1
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
+    """The merged daily table computed from the landing folder."""
     land = Landing(spark, root)
     return B.daily_bars(land.bars(), land.dim(), land.runs())
 

@@ -17,6 +17,7 @@ NATIONAL_DOMAIN = "0000"
 
 
 def policy_rate_docs(docs: DataFrame) -> DataFrame:
+    """Documents of the national policy-rate series."""
     return docs.where((F.col("var_id") == POLICY_RATE_VAR_ID) & (F.col("domain") == NATIONAL_DOMAIN))
 
 

@@ -193,6 +193,7 @@ def write_indicator_warehouse(docs: DataFrame, path: str) -> DataFrame:
 
 
 def write_inflation_warehouse(docs: DataFrame, path: str) -> DataFrame:
+    """Write the long inflation table; read it back."""
     spark = docs.sparkSession
     T.inflation_warehouse(docs).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -76,12 +76,16 @@ class PayloadDataSource(DataSource):
 
 
 class LocationBatch(InputPartition):
+    """The locations one task fetches."""
+
     def __init__(self, locations: list[str]):
         super().__init__(locations)
         self.locations = locations
 
 
 class PayloadReader(DataSourceReader):
+    """Splits the location list into batches and fetches each batch in its task."""
+
     def __init__(self, options: dict):
         self.locations = json.loads(options.get("locations", "[]"))
         self.timeout = float(options.get("timeout", 30))

@@ -16,10 +16,12 @@ from commodex import schemas
 
 
 def empty_values() -> Column:
+    """An empty value map."""
     return F.create_map().cast("map<string,string>")
 
 
 def empty_codes() -> Column:
+    """An empty code list."""
     return F.array().cast("array<struct<val:string,label:string>>")
 
 
@@ -29,6 +31,7 @@ def is_json_object(body: Column) -> Column:
 
 
 def parsed_indicator_body(body: Column) -> Column:
+    """The value map and code lists of a coded-statistics body."""
     return F.from_json(body, schemas.INDICATOR_BODY)
 
 
