@@ -48,3 +48,12 @@ def test_scans_read_only_needed_columns(spark, sf01):
     scan = next(line for line in text.splitlines() if "fx_quotes" in line and "FileScan" in line)
     read_schema = scan.split("ReadSchema:")[1]
     assert "quote_id" not in read_schema and "received_at" not in read_schema
+
+
+def test_version_choice_aggregates_before_the_shuffle(spark, sf01):
+    text = plan(P.run_daily_bars(spark, sf01))
+    partial = text.index("partial_max(struct")
+    exchange = text.index("Exchange hashpartitioning(commodity_id")
+    # The partial aggregate sits below the exchange in the printed tree.
+    assert partial > exchange
+    assert not any(stage in text for stage in PYTHON_STAGES)
