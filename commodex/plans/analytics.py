@@ -208,6 +208,10 @@ FROM months m JOIN clean c ON c.commodity_id = m.commodity_id AND year(c.date) =
 GROUP BY ALL
 """
 
+YEAR_TO_DATE_VOLUME_SQL = f"""
+SELECT commodity_id, month, ytd_volume FROM ({YEAR_TO_DATE_DEMAND_SQL})
+"""
+
 PRICE_FLUCTUATION_SQL = f"""
 WITH {RETURNS_CTE}
 SELECT commodity_id, date, ret, CASE WHEN close <> 0 THEN (high - low) / close END AS range_pct,

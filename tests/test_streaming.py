@@ -120,3 +120,11 @@ def test_snapshot_refresh_keeps_newest_document(spark, sf01, streamed):
     batch = policy_rate_series(Landing(spark, sf01).indicator_docs())
     stream = SnapshotTable(f"{streamed}/policy/target/bi_rate", schemas.POLICY_RATE_TABLE).read(spark)
     assert rows_equal(spark_rows(stream), spark_rows(batch))
+
+
+def test_registered_ytd_stream_matches_sql(spark, sf01):
+    from commodex.plans.analytics import YEAR_TO_DATE_VOLUME_SQL
+    from conftest import duck, sql_rows
+
+    got = spark_rows(S.run_streaming_ytd_volume(spark, sf01))
+    assert rows_equal(got, sql_rows(duck(sf01), YEAR_TO_DATE_VOLUME_SQL))
