@@ -69,3 +69,22 @@ def test_streaming_rerun_without_new_files_changes_nothing(spark, sf01):
 def test_clean_daily_treats_nan_as_missing(spark):
     daily = daily_frame(spark, [(dt.date(2022, 1, 3), float("nan"), 1)])
     assert spark_rows(B.clean_daily(daily).select("close")) == [(None,)]
+
+
+def test_bars_landed_in_ticker_folders_read_the_same(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from commodex.plans import prices
+
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("commodity_dim", "fetch_runs"):
+        spark.read.parquet(f"{sf01}/{table}.parquet").write.parquet(f"{landing}/{table}.parquet")
+    bars = spark.read.parquet(f"{sf01}/futures_bars.parquet")
+    bars.write.partitionBy("ticker").parquet(f"{landing}/futures_bars.parquet")
+    for job in (prices.run_commodity_prices, prices.run_known_ticker_semi_join):
+        assert sorted(map(str, spark_rows(job(spark, landing)))) == sorted(map(str, spark_rows(job(spark, sf01))))
+    listed = prices.price_history_scan(spark.read.schema(schemas.FUTURES_BARS).parquet(f"{landing}/futures_bars.parquet"),
+                                       spark.read.parquet(f"{landing}/commodity_dim.parquet"), tickers=["QAU=F"])
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ticker" in plan and "QAU=F" in plan
+    assert listed.where(F.col("ticker") != "QAU=F").count() == 0
