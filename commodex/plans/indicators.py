@@ -166,3 +166,40 @@ def run_month_key(spark: SparkSession, root: str) -> DataFrame:
               .unionByName(inflation_series(land.table_docs()).select(F.col("year_month").alias("text"))))
     texts = labels.where(F.col("text").isNotNull()).distinct()
     return texts.select("text", M.month_key(F.col("text")).alias("month"))
+
+
+# Expected-result SQL (DuckDB, landed tables as views under their names) for the
+# published policy-rate table; the tests compare the Spark job with it.
+POLICY_RATE_TABLE_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, requested_at, body FROM indicator_payloads
+    WHERE var_id = 1 AND domain = '0000' AND status = 200 AND json_valid(body)
+      AND json_type(body) = 'OBJECT' AND json_type(body, '$.datacontent') = 'OBJECT'
+      AND len(json_keys(body, '$.datacontent')) > 0),
+doc AS (SELECT * FROM docs ORDER BY requested_at DESC, doc_id DESC LIMIT 1),
+entries AS (SELECT t.k, doc.body FROM doc, unnest(json_keys(doc.body, '$.datacontent')) AS t(k)),
+vals AS (SELECT k, json_extract_string(body, '$.datacontent."' || k || '"') AS v FROM entries),
+years AS (SELECT json_extract_string(doc.body, '$.tahun[' || r.i || '].val') AS code,
+                 json_extract_string(doc.body, '$.tahun[' || r.i || '].label') AS label, r.i
+          FROM doc, range(CAST(coalesce(json_array_length(doc.body, '$.tahun'), 0) AS BIGINT)) AS r(i)),
+months AS (SELECT json_extract_string(doc.body, '$.turtahun[' || r.i || '].val') AS code,
+                  json_extract_string(doc.body, '$.turtahun[' || r.i || '].label') AS label, r.i
+           FROM doc, range(CAST(coalesce(json_array_length(doc.body, '$.turtahun'), 0) AS BIGINT)) AS r(i)),
+ylast AS (SELECT code, arg_max(label, i) AS label FROM years GROUP BY code),
+mlast AS (SELECT code, arg_max(label, i) AS label FROM months GROUP BY code),
+labelled AS (
+    SELECT vals.k AS time_period, vals.v, y.label AS year_label, m.label AS month_label
+    FROM vals LEFT JOIN ylast y ON y.code = substr(vals.k, 6, 3)
+              LEFT JOIN mlast m ON m.code = substr(vals.k, 9)
+    WHERE substr(vals.k, 9) <> '13'),
+names AS (SELECT * FROM (VALUES ('Januari', 1), ('Februari', 2), ('Maret', 3), ('April', 4), ('Mei', 5),
+                                ('Juni', 6), ('Juli', 7), ('Agustus', 8), ('September', 9), ('Oktober', 10),
+                                ('November', 11), ('Desember', 12)) AS t(name, num))
+SELECT time_period,
+       CASE WHEN regexp_full_match(v, '\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*')
+            THEN CAST(trim(v) AS DOUBLE) END AS bi_rate,
+       year_label || ' ' || month_label AS period_label,
+       CASE WHEN regexp_full_match(year_label, '[0-9]{4}') AND names.num IS NOT NULL
+            THEN make_date(CAST(year_label AS INTEGER), names.num, 1) END AS month
+FROM labelled LEFT JOIN names ON names.name = labelled.month_label
+"""

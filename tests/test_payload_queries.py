@@ -303,3 +303,12 @@ def test_indicator_coverage(spark, request, landing):
                      (first.year > cat["first_year"]) if cat else None))
     df = PI.run_indicator_coverage(spark, root)
     assert_same_rows(spark_rows(df), want, df.columns)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_policy_rate_series_matches_sql(spark, request, landing):
+    from conftest import duck, sql_rows
+
+    root = request.getfixturevalue(landing)
+    df = PI.run_policy_rate_series(spark, root)
+    assert_same_rows(spark_rows(df), sql_rows(duck(root), PI.POLICY_RATE_TABLE_SQL), df.columns)
