@@ -203,3 +203,56 @@ SELECT time_period,
             THEN make_date(CAST(year_label AS INTEGER), names.num, 1) END AS month
 FROM labelled LEFT JOIN names ON names.name = labelled.month_label
 """
+
+
+def _observations_sql(documents: str) -> str:
+    """Decoded monthly observations of the documents selected by ``documents`` (a CTE body)."""
+    return rf"""
+WITH accepted AS (
+    SELECT doc_id, var_id, domain, requested_at, body FROM indicator_payloads
+    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.datacontent') = 'OBJECT' AND len(json_keys(body, '$.datacontent')) > 0),
+chosen AS ({documents}),
+entries AS (SELECT c.doc_id, c.var_id, c.domain, c.body, t.k
+            FROM chosen c, unnest(json_keys(c.body, '$.datacontent')) AS t(k)),
+codes AS (
+    SELECT c.doc_id, m.member,
+           json_extract_string(c.body, '$.' || m.member || '[' || r.i || '].val') AS code,
+           json_extract_string(c.body, '$.' || m.member || '[' || r.i || '].label') AS label, r.i
+    FROM chosen c, (VALUES ('tahun'), ('turtahun')) AS m(member),
+         range(CAST(coalesce(json_array_length(c.body, '$.' || m.member), 0) AS BIGINT)) AS r(i)),
+last_codes AS (SELECT doc_id, member, code, arg_max(label, i) AS label FROM codes GROUP BY ALL),
+names AS (SELECT * FROM (VALUES ('Januari', 1), ('Februari', 2), ('Maret', 3), ('April', 4), ('Mei', 5),
+                                ('Juni', 6), ('Juli', 7), ('Agustus', 8), ('September', 9), ('Oktober', 10),
+                                ('November', 11), ('Desember', 12)) AS t(name, num)),
+labelled AS (
+    SELECT e.var_id, e.domain, e.doc_id, y.label AS year_label, names.num,
+           json_extract_string(e.body, '$.datacontent."' || e.k || '"') AS v
+    FROM entries e
+    LEFT JOIN last_codes y ON y.doc_id = e.doc_id AND y.member = 'tahun' AND y.code = substr(e.k, 6, 3)
+    LEFT JOIN last_codes m ON m.doc_id = e.doc_id AND m.member = 'turtahun' AND m.code = substr(e.k, 9)
+    LEFT JOIN names ON names.name = m.label
+    WHERE substr(e.k, 9) <> '13')
+SELECT var_id, domain, make_date(CAST(year_label AS INTEGER), num, 1) AS month,
+       CASE WHEN regexp_full_match(v, '\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*')
+            THEN CAST(trim(v) AS DOUBLE) END AS value,
+       doc_id
+FROM labelled
+WHERE regexp_full_match(year_label, '[0-9]{{4}}') AND num IS NOT NULL
+"""
+
+
+# Expected-result SQL (DuckDB) for the indicator warehouse: the newest accepted
+# document of every variable and region, decoded.
+INDICATOR_WAREHOUSE_SQL = _observations_sql(
+    "SELECT * FROM accepted QUALIFY row_number() OVER "
+    "(PARTITION BY var_id, domain ORDER BY requested_at DESC, doc_id DESC) = 1")
+
+# Expected-result SQL (DuckDB) for indicator revisions over every accepted document.
+INDICATOR_REVISIONS_SQL = f"""
+WITH obs AS ({_observations_sql("SELECT * FROM accepted")})
+SELECT var_id, domain, month, count(*) AS docs, count(DISTINCT value) AS versions,
+       min(value) AS min_value, max(value) AS max_value
+FROM obs WHERE value IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT value) >= 2
+"""

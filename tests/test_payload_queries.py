@@ -312,3 +312,15 @@ def test_policy_rate_series_matches_sql(spark, request, landing):
     root = request.getfixturevalue(landing)
     df = PI.run_policy_rate_series(spark, root)
     assert_same_rows(spark_rows(df), sql_rows(duck(root), PI.POLICY_RATE_TABLE_SQL), df.columns)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_indicator_queries_match_sql(spark, request, landing):
+    from conftest import duck, sql_rows
+
+    root = request.getfixturevalue(landing)
+    con = duck(root)
+    for job, sql in ((PI.run_indicator_warehouse, PI.INDICATOR_WAREHOUSE_SQL),
+                     (PI.run_indicator_revisions, PI.INDICATOR_REVISIONS_SQL)):
+        df = job(spark, root)
+        assert_same_rows(spark_rows(df), sql_rows(con, sql), df.columns)
