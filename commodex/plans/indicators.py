@@ -256,3 +256,28 @@ SELECT var_id, domain, month, count(*) AS docs, count(DISTINCT value) AS version
 FROM obs WHERE value IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT value) >= 2
 """
+
+# Expected-result SQL (DuckDB) for the months in which the policy rate changed.
+POLICY_RATE_CHANGES_SQL = f"""
+WITH rates AS ({POLICY_RATE_TABLE_SQL}),
+known AS (SELECT month, time_period, bi_rate, lag(bi_rate) OVER (ORDER BY month, time_period) AS previous_rate
+          FROM rates WHERE month IS NOT NULL AND bi_rate IS NOT NULL)
+SELECT month, bi_rate, previous_rate, bi_rate - previous_rate AS change
+FROM known WHERE previous_rate IS NOT NULL AND bi_rate <> previous_rate
+"""
+
+# Expected-result SQL (DuckDB) for the gap-free monthly indicator series.
+MONTH_GAP_FILL_SQL = f"""
+WITH obs AS ({INDICATOR_WAREHOUSE_SQL}),
+bounds AS (SELECT var_id, domain, min(month) AS lo, max(month) AS hi FROM obs GROUP BY ALL),
+calendar AS (SELECT var_id, domain, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month
+             FROM bounds),
+joined AS (SELECT c.var_id, c.domain, c.month, o.value, o.month IS NOT NULL AS present
+           FROM calendar c LEFT JOIN obs o USING (var_id, domain, month))
+SELECT var_id, domain, month,
+       CASE WHEN present THEN value
+            ELSE last_value(value IGNORE NULLS) OVER (PARTITION BY var_id, domain ORDER BY month
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS value,
+       NOT present AS is_filled
+FROM joined
+"""

@@ -324,3 +324,15 @@ def test_indicator_queries_match_sql(spark, request, landing):
                      (PI.run_indicator_revisions, PI.INDICATOR_REVISIONS_SQL)):
         df = job(spark, root)
         assert_same_rows(spark_rows(df), sql_rows(con, sql), df.columns)
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_rate_changes_and_gap_fill_match_sql(spark, request, landing):
+    from conftest import duck, sql_rows
+
+    root = request.getfixturevalue(landing)
+    con = duck(root)
+    for job, sql in ((PI.run_policy_rate_changes, PI.POLICY_RATE_CHANGES_SQL),
+                     (PI.run_month_gap_fill, PI.MONTH_GAP_FILL_SQL)):
+        df = job(spark, root)
+        assert_same_rows(spark_rows(df), sql_rows(con, sql), df.columns)
