@@ -23,8 +23,9 @@ from commodex.llm.texts import map_texts, read_table
 
 # The split pattern of byte-level BPE vocabularies.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Words whose ids a Python worker remembers; when there are more, it starts anew.
-REMEMBERED_WORDS = 1_000_000
+LOOSE_BLANK = regex.compile(r" (?!\S)")
+# Words, and texts between blanks, whose ids a Python worker remembers.
+REMEMBERED = 600_000
 NO_MERGE = 1 << 60
 
 
@@ -59,9 +60,9 @@ class Vocabulary:
             self.ranks[ids[left], ids[right]] = rank << 32
             self.merged.append(ids[left + right])
 
-    def encode_word(self, word: bytes) -> list[int]:
+    def encode_word(self, word: str) -> list[int]:
         byte_ids, rank_of = self.byte_ids, self.ranks.get
-        symbols = [byte_ids[b] for b in word]
+        symbols = [byte_ids[b] for b in word.encode()]
         count = len(symbols)
         if count < 2:
             return symbols
@@ -101,28 +102,44 @@ class Vocabulary:
         return [s for s in symbols if s >= 0]
 
 
-class Encoder(dict):
-    """Encodes texts to packed 32-bit ids and remembers the ids of each word."""
+class Remembered(dict):
+    """Packed ids by text; starts anew when it is full."""
 
-    def __init__(self, encode_word: Callable[[bytes], list[int]], special: dict[str, int]):
+    def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self.encode_word, self.special = encode_word, special
-        names = "|".join(regex.escape(name) for name in sorted(special, key=len, reverse=True))
-        self.split = regex.compile(f"({names})").split if special else lambda text: [text]
+        self.compute = compute
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= REMEMBERED:
             self.clear()
-        packed = self[word] = np.array(self.encode_word(word.encode()), np.int32).tobytes()
+        packed = self[text] = self.compute(text)
         return packed
 
+
+class Encoder:
+    """Encodes texts to packed 32-bit ids, given what encodes a single word."""
+
+    def __init__(self, encode_word: Callable[[str], list[int]], special: dict[str, int]):
+        self.words = Remembered(lambda word: np.array(encode_word(word), np.int32).tobytes())
+        self.after_blank = Remembered(lambda rest: self.encode_part(" " + rest))
+        self.special = special
+        names = "|".join(regex.escape(name) for name in sorted(special, key=len, reverse=True))
+        self.split = regex.compile(f"({names})").split if special else lambda text: [text]
+
+    def encode_part(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
+
     def encode(self, text: str) -> bytes:
         packed = []
         for i, part in enumerate(self.split(text)):
             if i % 2:
                 packed.append(np.int32(self.special[part]).tobytes())
-            else:
-                packed.extend(map(self.__getitem__, WORD.findall(part)))
+            elif LOOSE_BLANK.search(part):
+                packed.append(self.encode_part(part))
+            else:  # a word ends before every blank that a visible character follows
+                first, *others = part.split(" ")
+                packed.append(self.encode_part(first))
+                packed.extend(map(self.after_blank.__getitem__, others))
         return b"".join(packed)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commodex.llm.texts import map_texts, read_table, words_of
+from commodex.llm.texts import map_texts, read_table, saved, words_of
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -139,14 +139,14 @@ def connected(links: DataFrame) -> DataFrame:
     def smallest(edges: DataFrame) -> DataFrame:
         return edges.join(edges.groupBy("a").agg(F.min("b").alias("low")), "a")
 
-    edges, before = links.select("a", "b").where("a != b").distinct().checkpoint(), None
+    edges, before = saved(links.select("a", "b").where("a != b").distinct(), "links"), None
     while True:
         both_ways = edges.union(edges.select("b", "a")).distinct()
         larger = smallest(both_ways).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         downward = larger.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         lowest = smallest(downward.distinct())
-        edges = (lowest.select("a", "low").union(lowest.select("b", "low")).toDF("a", "b")
-                 .where("a != b").distinct().checkpoint())
+        rewired = lowest.select("a", "low").union(lowest.select("b", "low")).toDF("a", "b")
+        edges = saved(rewired.where("a != b").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.toDF("node", "root")
@@ -162,11 +162,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     are copies of each other. A text of fewer than five words is one shingle. Repeated
     rows fall into one class; other columns are ignored.
     """
-    sketched = map_texts(docs.select("doc_id", "text", text_key().alias("key")),
-                         lambda: lambda texts: [[band_keys(t) for t in texts]],
-                         "bands array<bigint>", keep=["doc_id", "key"]).checkpoint()
+    sketched = saved(map_texts(docs.select("doc_id", "text", text_key().alias("key")),
+                               lambda: lambda texts: [[band_keys(t) for t in texts]],
+                               "bands array<bigint>", keep=["doc_id", "key"]), "sketches")
     sketches = sketched.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    pairs = candidate_pairs(sketches).checkpoint()
+    pairs = saved(candidate_pairs(sketches), "candidates")
     roots = connected(verified_links(docs, sketches, pairs, threshold))
     texts = (sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"))
              .join(roots.withColumnRenamed("node", "key"), "key", "left")

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from commodex.session import work_dir
+
 # Lower-cases A-Z, keeps digits, letters and every byte of a non-ASCII character,
 # and turns all other characters into blanks.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -23,6 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the session's shared checkpoint folder and read back.
+
+    Cuts the lineage: a lost executor does not bring the work before it back.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """crc32 of the id's decimal text, modulo ``folds``; a null id counts as empty text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -1,6 +1,7 @@
 """Toxic documents, learned from confirmed toxic ones and unlabelled text.
 
-The classifier is linear over the presence of words and word beginnings. It minimises
+The classifier is linear over the words of a text and their beginnings, each counted by the
+distinct words that have it. It minimises
 the non-negative positive-unlabelled risk: the loss on confirmed toxic documents, weighted
 with the share of toxic documents (the class prior), plus the loss of calling unlabelled
 documents clean, less what the toxic ones among them add to it. That difference can't be
@@ -10,6 +11,7 @@ negative in truth, so where it falls below zero the training step turns back.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,8 @@ from commodex.llm.texts import fold, map_texts, read_table, words_of
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4_000, 12_000
 HASH_BITS = 20
 FEATURES = 1_024  # those that set toxic documents most apart from unlabelled ones
-BEGINNINGS = (4, 5)  # letters; insults take many endings
+LEAST_SURPRISE = 10.0  # log-likelihood ratio that keeps chance out among a million hashed features
+BEGINNINGS = (3, 4, 5, 7)  # letters; insults take many endings
 CUTOFF = 0.3
 REMEMBERED_WORDS = 1_000_000
 
@@ -42,28 +45,40 @@ def features_of(word: bytes) -> list[int]:
 
 
 def document_features(text: bytes) -> list[int]:
-    return sorted({f for word in set(words_of(text)) for f in features_of(word)})
+    """The number of distinct words, then the features of each of them."""
+    words = set(words_of(text))
+    return [len(words), *(f for word in words for f in features_of(word))]
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400,
-        rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+def strength(words_with_feature, distinct_words):
+    """A feature's value: how many words have it, up to four, per 300 distinct words in long texts."""
+    return np.minimum(words_with_feature / np.maximum(1, distinct_words / 300), 4) / 4
+
+
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 1_500,
+        rate: float = 0.05, decay: float = 1e-5) -> ToxicityModel:
     """Fits the classifier to the feature lists of toxic and of unlabelled documents."""
     if not toxic or not unlabelled or prior <= 0:
         return ToxicityModel({}, -10.0)
-    share = [np.bincount(np.concatenate(docs), minlength=1 << HASH_BITS) / len(docs) for docs in (toxic, unlabelled)]
-    apart = (share[0] - share[1]) / np.sqrt(share[0] + share[1] + 1e-3)
-    chosen = np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
+    counted = [[(*np.unique(d[1:], return_counts=True), d[0]) for d in docs] for docs in (toxic, unlabelled)]
+    counts = [np.bincount(np.concatenate([d[0] for d in docs]), minlength=1 << HASH_BITS).astype(float) for docs in counted]
+    expected = (counts[1] + 0.5) * len(toxic) / len(unlabelled)
+    surprise = np.where(counts[0] > expected, counts[0] * np.log(np.maximum(counts[0], 1) / expected)
+                        - counts[0] + expected, 0)
+    best = np.argsort(-surprise, kind="stable")[:FEATURES]
+    chosen = np.sort(best[surprise[best] >= LEAST_SURPRISE])
     place = np.full(1 << HASH_BITS, -1)
     place[chosen] = np.arange(len(chosen))
 
     def matrix(docs):
         x = np.zeros((len(docs), len(chosen) + 1), np.float32)
         x[:, -1] = 1
-        for row, found in zip(x, docs):
-            row[place[found][place[found] >= 0]] = 1
+        for row, (found, words, size) in zip(x, docs):
+            used = place[found] >= 0
+            row[place[found[used]]] = strength(words[used], size)
         return x
 
-    x_toxic, x_unlabelled = matrix(toxic), matrix(unlabelled)
+    x_toxic, x_unlabelled = map(matrix, counted)
     w = np.zeros(len(chosen) + 1, np.float32)
     w[-1] = np.log(prior / (1 - prior)) if prior < 1 else 5.0
     mean, spread = np.zeros_like(w), np.zeros_like(w)
@@ -79,7 +94,14 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
         slope = slope + decay * np.append(w[:-1], 0)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-    return ToxicityModel({int(f): float(v) for f, v in zip(chosen, w) if v}, float(w[-1]))
+    # The cutoff goes into the widest gap between scores near the rank that the prior names.
+    reached = np.sort(x_unlabelled @ w)[::-1]
+    near = reached[int(0.7 * prior * len(reached)):int(1.1 * prior * len(reached)) + 2]
+    gap = int(np.argmax(near[:-1] - near[1:])) if len(near) > 1 else 0
+    level = near[gap:gap + 2].mean()
+    level = max(level, w[-1] + 0.5)  # a text without any chosen feature is never toxic
+    bias = float(w[-1] - level + np.log(CUTOFF / (1 - CUTOFF)))
+    return ToxicityModel({int(f): float(v) for f, v in zip(chosen, w) if v}, bias)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column) -> ToxicityModel:
@@ -120,8 +142,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
                 words = set(words_of(text))
                 for word in words.difference(toxic_features):
                     toxic_features[word] = tuple(f for f in features_of(word) if f in weights)
-                found = {f for features in filter(None, map(toxic_features.__getitem__, words)) for f in features}
-                z = bias + sum(weights[f] for f in sorted(found))
+                found = Counter(f for features in filter(None, map(toxic_features.__getitem__, words)) for f in features)
+                z = bias + sum(weights[f] * strength(n, len(words)) for f, n in sorted(found.items()))
                 scores.append(float(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
             return [scores]
         return score
