@@ -15,11 +15,12 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commodex.llm.labelled import labelled_rows, sample_ids
-from commodex.llm.texts import fold, map_texts, read_table, words_of
+from commodex.llm.texts import fold, map_texts, read_table, saved, words_of
 
 # Documents that training looks at, however large the corpus is.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4_000, 12_000
@@ -44,10 +45,11 @@ def features_of(word: bytes) -> list[int]:
     return [zlib.crc32(part) >> (32 - HASH_BITS) for part in parts]
 
 
-def document_features(text: bytes) -> list[int]:
-    """The number of distinct words, then the features of each of them."""
+def document_features(text: bytes) -> tuple[int, list[int], list[int]]:
+    """The number of distinct words, their features, and how many of the words have each."""
     words = set(words_of(text))
-    return [len(words), *(f for word in words for f in features_of(word))]
+    found = sorted(Counter(f for word in words for f in features_of(word)).items())
+    return len(words), [f for f, _ in found], [n for _, n in found]
 
 
 def strength(words_with_feature, distinct_words):
@@ -55,30 +57,12 @@ def strength(words_with_feature, distinct_words):
     return np.minimum(words_with_feature / np.maximum(1, distinct_words / 300), 4) / 4
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 1_500,
+def fit(toxic: np.ndarray, unlabelled: np.ndarray, chosen: list[int], prior: float, steps: int = 1_500,
         rate: float = 0.05, decay: float = 1e-5) -> ToxicityModel:
-    """Fits the classifier to the feature lists of toxic and of unlabelled documents."""
-    if not toxic or not unlabelled or prior <= 0:
+    """Fits the classifier to the values of the chosen features, a row for each document."""
+    if not len(toxic) or not len(unlabelled) or not chosen or prior <= 0:
         return ToxicityModel({}, -10.0)
-    counted = [[(*np.unique(d[1:], return_counts=True), d[0]) for d in docs] for docs in (toxic, unlabelled)]
-    counts = [np.bincount(np.concatenate([d[0] for d in docs]), minlength=1 << HASH_BITS).astype(float) for docs in counted]
-    expected = (counts[1] + 0.5) * len(toxic) / len(unlabelled)
-    surprise = np.where(counts[0] > expected, counts[0] * np.log(np.maximum(counts[0], 1) / expected)
-                        - counts[0] + expected, 0)
-    best = np.argsort(-surprise, kind="stable")[:FEATURES]
-    chosen = np.sort(best[surprise[best] >= LEAST_SURPRISE])
-    place = np.full(1 << HASH_BITS, -1)
-    place[chosen] = np.arange(len(chosen))
-
-    def matrix(docs):
-        x = np.zeros((len(docs), len(chosen) + 1), np.float32)
-        x[:, -1] = 1
-        for row, (found, words, size) in zip(x, docs):
-            used = place[found] >= 0
-            row[place[found[used]]] = strength(words[used], size)
-        return x
-
-    x_toxic, x_unlabelled = map(matrix, counted)
+    x_toxic, x_unlabelled = (np.append(x, np.ones((len(x), 1)), axis=1).astype(np.float32) for x in (toxic, unlabelled))
     w = np.zeros(len(chosen) + 1, np.float32)
     w[-1] = np.log(prior / (1 - prior)) if prior < 1 else 5.0
     mean, spread = np.zeros_like(w), np.zeros_like(w)
@@ -116,11 +100,34 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column) -> Tox
     others = sample_ids(docs.where(learnable & F.col("doc_id").isNotNull()).select("doc_id").distinct(), UNLABELLED_SAMPLE)
     asked = toxic.withColumn("part", F.lit(1)).union(others.withColumn("part", F.lit(0)))
     texts = docs.select("doc_id", "text").join(F.broadcast(asked), "doc_id")  # at most 16,000 ids
-    rows = map_texts(texts, lambda: lambda batch: [[document_features(t) for t in batch]],
-                     "features array<int>", keep=["part"]).toArrow()
+    sample = saved(map_texts(texts, lambda: lambda batch: list(zip(*map(document_features, batch))),
+                             "distinct_words int, features array<int>, words array<int>", keep=["part"]), "toxicity_sample")
+    sizes = dict(sample.groupBy("part").count().collect())
+    if len(sizes) < 2:
+        return ToxicityModel({}, -10.0)
+    expected = (F.count_if(F.col("part") == 0) + 0.5) * (sizes[1] / sizes[0])
+    counted = (sample.select("part", F.explode("features").alias("feature")).groupBy("feature")
+               .agg(F.count_if(F.col("part") == 1).cast("double").alias("n"), expected.alias("expected")).where("n > expected")
+               .withColumn("surprise", F.expr("n * ln(n / expected) - n + expected")))
+    best = counted.where(F.col("surprise") >= LEAST_SURPRISE).orderBy(F.desc("surprise"), "feature").limit(FEATURES)
+    chosen = sorted(r.feature for r in best.collect())
+    place = {f: i for i, f in enumerate(chosen)}
+
+    def choose(batches):
+        for batch in batches:
+            values = []
+            for size, features, words in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                row = np.zeros(len(place), np.float32)
+                for f, n in zip(features, words):
+                    if f in place:
+                        row[place[f]] = strength(n, size)
+                values.append(row.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary())], ["part", "features"])
+
+    rows = sample.mapInArrow(choose, "part int, features binary").toArrow()
     parts = rows.column("part").to_numpy()
-    found = [np.array(f, np.int64) for f in rows.column("features").to_pylist()]
-    return fit([f for f, p in zip(found, parts) if p == 1], [f for f, p in zip(found, parts) if p == 0], prior)
+    x = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(len(parts), -1)
+    return fit(x[parts == 1], x[parts == 0], chosen, prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
