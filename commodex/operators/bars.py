@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commodex.functions.numbers import nan_to_null
-from commodex.session import lookup_side
 
 LANDED_COLUMNS = ["ticker", "Date", "Open", "High", "Low", "Close", "Volume", "fetch_id", "fetched_at"]
 PUBLISHED_COLUMNS = ["commodity_id", "date", "open", "close", "high", "low", "volume"]
@@ -45,7 +44,7 @@ def dimension_tickers(dim: DataFrame) -> DataFrame:
     Should a ticker appear twice, its smallest id is used, so the lookup stays
     deterministic.
     """
-    return lookup_side(dim.groupBy("ticker").agg(F.min("commodity_id").alias("commodity_id")))
+    return (dim.groupBy("ticker").agg(F.min("commodity_id").alias("commodity_id")))
 
 
 def known_ticker_semi_join(bars: DataFrame, dim: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def with_run_start(bars: DataFrame, runs: DataFrame, how: str = "left") -> DataF
     ``how='left'`` keeps rows whose run is unknown (``started_at`` null);
     ``how='inner'`` drops them. Run ids are unique in the run table.
     """
-    starts = lookup_side(runs.select(F.col("run_id").alias("fetch_id"), "started_at"))
+    starts = (runs.select(F.col("run_id").alias("fetch_id"), "started_at"))
     return bars.join(starts, "fetch_id", how)
 
 
@@ -260,7 +259,7 @@ def lifecycle_violations(bars: DataFrame, dim: DataFrame) -> DataFrame:
     A bar before ``listed_on`` or after ``delisted_on`` (when set) is counted
     per commodity and fetch run, with the first and last such trading day.
     """
-    spans = lookup_side(dim.select("ticker", "commodity_id", "listed_on", "delisted_on"))
+    spans = (dim.select("ticker", "commodity_id", "listed_on", "delisted_on"))
     joined = bars.select("ticker", "fetch_id", trading_day(F.col("Date")).alias("date")).join(spans, "ticker")
     outside = (F.col("date") < F.col("listed_on")) | (F.col("delisted_on").isNotNull()
                                                        & (F.col("date") > F.col("delisted_on")))

@@ -1,9 +1,9 @@
 """Exchange-rate series from venue quotes.
 
 Quotes are validated, de-duplicated (a quote re-sent under a new id counts
-once) and averaged. The raw quotes are shuffled exactly once, by pair and day
-(or month): the de-duplication and both aggregation levels group by keys that
-contain the shuffle keys, so they run inside that one partitioning.
+once) and averaged. Repeats are removed before the first shuffle, whose keys hold
+the whole quote, so a pair with most of the quotes spreads over all tasks; every
+later level sums up before it moves.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ def valid_quote() -> Column:
 
 def _distinct_quotes(quotes: DataFrame, period: Column, name: str) -> DataFrame:
     valid = quotes.where(valid_quote()).select("pair", period.alias(name), *QUOTE_IDENTITY)
-    return (valid.repartition("pair", name)
-            .groupBy("pair", name, *QUOTE_IDENTITY).agg(F.lit(1).alias("_one"))
+    return (valid.groupBy("pair", name, *QUOTE_IDENTITY).agg(F.lit(1).alias("_one"))
             .withColumn("mid", (F.col("bid") + F.col("ask")) / 2))
 
 

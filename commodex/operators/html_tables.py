@@ -135,12 +135,6 @@ def rows_to_wide(grid: DataFrame) -> DataFrame:
                        F.col("r.cells")[0].alias("bulan"), F.map_from_entries(last).alias("fields"))
 
 
-def table_reject_reason(status: Column, body: Column, has_header: Column) -> Column:
-    """First rejection reason of a static-table response, null when accepted."""
-    return F.coalesce(table_precheck_reason(status, body),
-                      F.when(~F.coalesce(has_header, F.lit(False)), "no_header"))
-
-
 def table_precheck_reason(status: Column, body: Column) -> Column:
     """The rejection reasons that need no HTML parsing."""
     return (F.when(status != 200, "status")
@@ -230,7 +224,7 @@ def cell_text(unescaped: DataFrame) -> DataFrame:
 __all__ = [
     "HEADER_CLASS", "LEADING_ROWS", "parse_documents", "header_of", "kept_rows", "html_table_rows",
     "header_row_select", "skip_leading_rows", "row_arity_filter", "document_grid", "unpivot_grid",
-    "rows_to_wide", "table_reject_reason", "table_precheck_reason", "gated_table_docs", "newest_accepted_tables",
+    "rows_to_wide", "table_precheck_reason", "gated_table_docs", "newest_accepted_tables",
     "inflation_cells", "inflation_series", "inflation_warehouse", "html_unescape", "cell_text",
     "static_table_scan",
 ]

@@ -16,7 +16,6 @@ from pyspark.sql import Window
 from commodex.functions import months as M
 from commodex.functions import periods as P
 from commodex.functions.numbers import numeric_cast
-from commodex.session import lookup_side
 from commodex.sources.payloads import indicator_json_scan, parsed_reject_reason, with_parsed_body
 
 
@@ -187,7 +186,7 @@ def indicator_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
         F.count_distinct("month").alias("months"))
     span = F.months_between("last_month", "first_month").cast("bigint") + 1
-    titles = lookup_side(catalog.select("var_id", "title", "first_year"))
+    titles = (catalog.select("var_id", "title", "first_year"))
     joined = series.join(titles, "var_id", "left")
     return joined.select(
         "var_id", "domain", "title", "first_month", "last_month", "months",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from commodex.functions.months import month_index
 from commodex.operators.bars import clean_daily
-from commodex.session import lookup_side
 
 PANEL_COLUMNS = ["bi_rate", "inflation", "idr_per_usd"]
 
@@ -102,7 +101,7 @@ def fx_asof_calendar(fx_daily: DataFrame) -> DataFrame:
 
 def prices_in_idr(daily: DataFrame, dim: DataFrame, fx_daily_usd_idr: DataFrame) -> DataFrame:
     """Dollar closes converted with the latest USD/IDR daily mid on or before the day."""
-    usd = lookup_side(dim.where(F.col("currency") == "USD").select("commodity_id").distinct())
+    usd = (dim.where(F.col("currency") == "USD").select("commodity_id").distinct())
     bars = clean_daily(daily).where(F.col("close").isNotNull()).join(usd, "commodity_id", "left_semi")
     # The daily mids (one row per day) are materialised once: the last quote
     # day is needed as a constant and the calendar is built from them.

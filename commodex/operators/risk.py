@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["volatility", "mean_abs_return"]
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 10_000
+
+
+class NotSettled(Exception):
+    """The clustering kept moving commodities between its groups."""
 
 
 def standardise(features: DataFrame) -> DataFrame:
@@ -38,24 +42,24 @@ def _assign(points: DataFrame, low: tuple, high: tuple) -> Column:
 
 
 def two_means(points: DataFrame) -> DataFrame:
-    """Adds ``cluster`` (0 or 1) at a two-means fixed point of the ``z_`` features."""
+    """Adds ``cluster`` (0 or 1) once no commodity changes its group any more."""
     zcols = [f"z_{c}" for c in FEATURES]
     ends = points.agg(
         F.min(F.struct(*zcols)).alias("lo"),
         F.max(F.struct(*zcols)).alias("hi"),
     ).first()
     centers = (tuple(ends["lo"]), tuple(ends["hi"]))
+    members = F.sum(F.xxhash64("commodity_id").cast("decimal(38,0)")).alias("members")
+    before = None
     for _ in range(MAX_ITERATIONS):
         assigned = points.withColumn("cluster", _assign(points, *centers))
-        rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
+        rows = assigned.groupBy("cluster").agg(members, F.count("*").alias("n"), *[F.avg(c).alias(c) for c in zcols]).collect()
+        groups = {r["cluster"]: (r["members"], r["n"]) for r in rows}
+        if len(groups) < 2 or groups == before:
+            return assigned
         means = {r["cluster"]: tuple(r[c] for c in zcols) for r in rows}
-        if len(means) < 2:
-            break
-        new = (means[0], means[1])
-        if new == centers:
-            break
-        centers = new
-    return points.withColumn("cluster", _assign(points, *centers))
+        centers, before = (means[0], means[1]), groups
+    raise NotSettled(f"no fixed point after {MAX_ITERATIONS} rounds")
 
 
 def risk_clusters(features: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commodex.operators.bars import clean_daily
-from commodex.session import lookup_side
 
 CID = "commodity_id"
 
@@ -201,7 +200,7 @@ def running_product(factor: Column, window: Window) -> Column:
 
 def sector_index(fluctuation: DataFrame, dim: DataFrame) -> DataFrame:
     """Equal-weight daily sector return and its cumulative index level (base 100)."""
-    sectors = lookup_side(dim.select(CID, "sector").dropDuplicates([CID]))
+    sectors = (dim.select(CID, "sector").dropDuplicates([CID]))
     rets = fluctuation.where(F.col("ret").isNotNull()).join(sectors, CID)
     daily = rets.groupBy("sector", "date").agg(F.count(F.lit(1)).alias("members"),
                                                F.avg("ret").alias("mean_return"))

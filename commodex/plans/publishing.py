@@ -19,7 +19,7 @@ from commodex import schemas
 from commodex.operators import bars as B
 from commodex.operators import html_tables as T
 from commodex.operators import indicators as I
-from commodex.plans.indicators import policy_rate_series
+from commodex.plans.indicators import policy_rate_docs, policy_rate_series
 from commodex.plans.prices import commodity_prices
 from commodex.session import work_dir
 from commodex.sinks.csv import csv_sink, read_csv
@@ -34,7 +34,7 @@ INFLATION_TABLE = "inflasi_rate"
 # The merged table as stored: the published columns plus the run start that
 # decides which landed version wins.
 MERGED_STORED = StructType(schemas.MERGED_BARS.fields + [StructField("started_at", TimestampNTZType())])
-MERGED_RUNS = StructType([StructField("run_id", LongType())])
+MERGED_RUNS = StructType([StructField("run_id", LongType()), StructField("landed", LongType())])
 
 
 class ExtractFailed(Exception):
@@ -50,21 +50,20 @@ class PublishFailed(Exception):
         self.errors = errors
 
 
-def non_empty(df: DataFrame, what: str) -> DataFrame:
-    """``df`` unchanged, or :class:`ExtractFailed` when it has no row."""
-    if df.limit(1).count() == 0:
-        raise ExtractFailed(f"{what}: nothing to publish")
-    return df
+def extracted(docs: DataFrame, what: str) -> None:
+    """Raises :class:`ExtractFailed` when no document was accepted."""
+    if docs.limit(1).count() == 0:
+        raise ExtractFailed(f"{what}: no accepted document")
 
 
 def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], DataFrame]]],
-                   target: TableTarget, require_rows: bool = True) -> DataFrame:
+                   target: TableTarget) -> DataFrame:
     """Build and replace each table in order; report ``table, rows, status``.
 
     Each table is built once and staged with ``checkpoint()`` in the session's
-    shared checkpoint folder; only a complete, non-empty build (when
-    ``require_rows``) replaces the target, so a failed or empty extract never
-    touches the published table. A table whose build or write fails is
+    shared checkpoint folder; only a complete build replaces the target. A build
+    without rows is a valid, empty table; a failed extract raises in its build and
+    never touches the published table. A table whose build or write fails is
     reported as failed and the next one is still tried; after all of them
     :class:`PublishFailed` is raised if any failed.
     """
@@ -74,8 +73,6 @@ def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], Dat
         try:
             staged = build().checkpoint()
             rows = staged.count()
-            if require_rows and rows == 0:
-                raise ExtractFailed(f"{name}: nothing to publish")
             target.replace(staged, name)
             report.append((name, rows, "ok"))
         except Exception as exc:
@@ -88,10 +85,19 @@ def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], Dat
 
 def published_builders(land: Landing, as_of=None) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The three published tables, in publishing order, as deferred builds."""
+    def policy_rate() -> DataFrame:
+        docs = policy_rate_docs(land.indicator_docs())
+        extracted(I.gated_indicator_docs(docs).where(F.col("reason").isNull()), POLICY_RATE_TABLE)
+        return policy_rate_series(land.indicator_docs())
+
+    def inflation() -> DataFrame:
+        extracted(T.newest_accepted_tables(land.table_docs(), 1), INFLATION_TABLE)
+        return T.inflation_series(land.table_docs())
+
     return [
         (PRICE_TABLE, lambda: commodity_prices(land.bars(), land.dim(), land.runs(), as_of=as_of)),
-        (POLICY_RATE_TABLE, lambda: policy_rate_series(land.indicator_docs())),
-        (INFLATION_TABLE, lambda: T.inflation_series(land.table_docs())),
+        (POLICY_RATE_TABLE, policy_rate),
+        (INFLATION_TABLE, inflation),
     ]
 
 
@@ -133,34 +139,44 @@ def upsert_bars(table: SnapshotTable, incoming: DataFrame, version: int) -> None
         # A first load has nothing to merge with; incoming is one row per key.
         table.commit(incoming, version)
         return
-    incoming = incoming.persist()
+    held = incoming.storageLevel.useMemory  # by the caller, who lets go of it
+    incoming = incoming if held else incoming.persist()
     try:
         touched = table.bucket_of(incoming).select("_bucket").distinct()
         current = table.read(spark, before=version, buckets=touched)
         table.commit(merge_bars(current, incoming), version)
     finally:
-        incoming.unpersist()
+        if not held:
+            incoming.unpersist()
 
 
-def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str) -> DataFrame:
+def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str, runs_per_commit: int = 1_000) -> DataFrame:
     """Merge every landed run not merged yet into the long-lived daily table.
 
-    The set of merged runs is stored beside the table; a restart picks up at
-    the first run not recorded there, and a run merged twice changes nothing.
-    Rows whose run is unknown are ignored. Returns the table as it now is.
+    Beside the table stands how many rows of each run were merged: a run with more rows
+    than that is merged again, which changes nothing for its earlier rows. Runs are
+    committed in groups, oldest first, so a restart repeats one group at most. Rows wait
+    in the landing until their run is known. Returns the table as it now is.
     """
     land = Landing(spark, landing)
     table = merged_table(f"{target_root}/table")
     merged_runs = SnapshotTable(f"{target_root}/runs", MERGED_RUNS)
+    landed = land.bars().groupBy(F.col("fetch_id").alias("run_id")).agg(F.count("*").alias("landed"))
+    runs = land.runs().groupBy("run_id").agg(F.min("started_at").alias("started_at"))
     done = merged_runs.read(spark)
-    pending = land.runs().select("run_id").join(done, "run_id", "left_anti")
-    if pending.limit(1).count() > 0:
-        bars = land.bars().join(pending.withColumnRenamed("run_id", "fetch_id"), "fetch_id", "left_semi")
+    pending = (landed.join(runs, "run_id").join(done.withColumnRenamed("landed", "merged"), "run_id", "left")
+               .where("merged is null or merged != landed"))
+    # One row per fetch run, so the list is short.
+    backlog = [(r["run_id"], r["landed"]) for r in pending.orderBy("started_at", "run_id").collect()]
+    for start in range(0, len(backlog), runs_per_commit):
+        group = spark.createDataFrame(backlog[start:start + runs_per_commit], MERGED_RUNS)
+        bars = land.bars().join(group.select(F.col("run_id").alias("fetch_id")), "fetch_id", "left_semi")
         incoming = B.latest_versions(B.known_bars_with_runs(bars, land.dim(), land.runs(), "inner"),
                                      ["commodity_id", "date"])
         version = (table.latest_version(spark) or 0) + 1
         upsert_bars(table, incoming, version)
-        merged_runs.commit(done.unionByName(pending).distinct(), version)
+        ledger = merged_runs.read(spark).join(group, "run_id", "left_anti").unionByName(group)
+        merged_runs.commit(ledger, (merged_runs.latest_version(spark) or 0) + 1)
     return table.read(spark).select(*schemas.MERGED_BARS.names)
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts.
+"""Session-level helpers: shared work folders and spreading of few large rows.
 
 Jobs that write intermediate or published tables for their own use put them
 under the shared folder the cluster names in ``spark.checkpoint.dir``; a
@@ -10,13 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup side may have to be broadcast to every
-# executor. Dimension tables (instruments, fetch runs, calendar days, monthly
-# panels) stay far below it; anything larger is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when none is set."""
@@ -35,24 +28,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/commodex/{name}/{uuid.uuid4().hex}"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so checking a large side stops early.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if its size is proven small.
-
-    A side over the bound is returned unchanged and the join falls back to a
-    shuffle (sort-merge) join, which adaptive execution may still turn into a
-    broadcast once it has measured the side at run time.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` over the cluster when it has fewer partitions than cores.
 

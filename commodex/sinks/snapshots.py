@@ -24,6 +24,11 @@ COMMITS_SCHEMA = "version long, bucket string"
 WHOLE_TABLE = "all"
 
 
+def whole_table(spark: SparkSession) -> DataFrame:
+    """The bucket list of a table that is kept in one bucket."""
+    return spark.createDataFrame([(WHOLE_TABLE,)], "_bucket string")
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A keyed table of ``schema``; ``bucket`` maps a row to its bucket (one bucket when None)."""

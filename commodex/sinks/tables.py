@@ -11,8 +11,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commodex import schemas
+from commodex.sinks.snapshots import SnapshotTable, whole_table
 
 
 class TableTarget:
@@ -27,7 +29,11 @@ class TableTarget:
 
 @dataclass(frozen=True)
 class ParquetTarget(TableTarget):
-    """Tables as Parquet folders under ``root``; a replace rewrites the folder."""
+    """Tables as versioned Parquet folders under ``root``.
+
+    A replace writes a new version beside the old one, and readers turn to it once it is
+    complete: a build or a write that fails leaves the old rows readable.
+    """
 
     root: str
 
@@ -35,10 +41,13 @@ class ParquetTarget(TableTarget):
         return f"{self.root.rstrip('/')}/{table}"
 
     def replace(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
+        versions = SnapshotTable(self.path(table), df.schema)
+        versions.commit(df, (versions.latest_version(df.sparkSession) or 0) + 1, buckets=whole_table(df.sparkSession))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        """The newest complete version; raises when the table was never written."""
+        (bucket, version), = SnapshotTable(self.path(table), StructType()).current_buckets(spark)
+        return spark.read.parquet(f"{self.path(table)}/data/v{version:012d}/bucket={bucket}")
 
 
 @dataclass(frozen=True)

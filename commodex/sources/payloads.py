@@ -26,13 +26,21 @@ def empty_codes() -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` parses as a JSON object (not an array, scalar or HTML)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when ``body`` is exactly one JSON object (not an array, scalar or HTML, nothing after it)."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+
+
+# A number that is a member's value; a quoted text never has an unescaped quote before the colon.
+BARE_NUMBER = r'(?<!\\)"\s*:\s*(-?[0-9][0-9.eE+-]*)(?=\s*[,}\]])'
 
 
 def parsed_indicator_body(body: Column) -> Column:
-    """The value map and code lists of a coded-statistics body."""
-    return F.from_json(body, schemas.INDICATOR_BODY)
+    """The value map and code lists of a coded-statistics body.
+
+    Numbers are quoted first, so that a value keeps its digits as written (``8.50``, ``1e3``).
+    """
+    return F.from_json(F.regexp_replace(body, BARE_NUMBER, '":"$1"'), schemas.INDICATOR_BODY)
 
 
 def with_parsed_body(docs: DataFrame) -> DataFrame:
@@ -73,16 +81,8 @@ def static_table_scan(docs: DataFrame) -> DataFrame:
     return ok.select("doc_id", embedded_table(F.col("body")).alias("html"))
 
 
-def indicator_reject_reason(status: Column, body: Column) -> Column:
-    """First rejection reason of a coded-statistics response, null when accepted."""
-    content = F.coalesce(parsed_indicator_body(body)["datacontent"], empty_values())
-    return (F.when(status != 200, "status")
-            .when(~is_json_object(body), "not_json")
-            .when(F.size(content) == 0, "no_content"))
-
-
 def parsed_reject_reason() -> Column:
-    """:func:`indicator_reject_reason` over the columns of :func:`with_parsed_body`."""
+    """First rejection reason of a document with :func:`with_parsed_body`, null when accepted."""
     content = F.coalesce(F.col("_doc.datacontent"), empty_values())
     return (F.when(F.col("status") != 200, "status")
             .when(~F.col("_is_object"), "not_json")

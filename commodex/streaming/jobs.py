@@ -23,7 +23,7 @@ from commodex.operators.timeseries import demand_price_ytd
 from commodex.plans.indicators import policy_rate_docs
 from commodex.plans.publishing import MERGED_STORED, merged_table, upsert_bars
 from commodex.session import spread, work_dir
-from commodex.sinks.snapshots import SnapshotTable
+from commodex.sinks.snapshots import SnapshotTable, whole_table
 from commodex.sources.landed import Landing
 from commodex.sources.payloads import indicator_json_scan
 
@@ -59,6 +59,31 @@ def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True)
     return query
 
 
+def _with_waiting(batch: DataFrame, land: Landing, waiting: SnapshotTable, version: int) -> DataFrame:
+    """The bars of a batch, and of earlier ones, whose fetch run has landed; the others wait on."""
+    spark = batch.sparkSession
+    bars = waiting.read(spark, before=version).unionByName(batch.select(*schemas.FUTURES_BARS.names))
+    runs = land.runs().select(F.col("run_id").alias("fetch_id")).distinct()
+    waiting.commit(bars.join(runs, "fetch_id", "left_anti"), version, buckets=whole_table(spark))
+    return bars.join(runs, "fetch_id", "left_semi")
+
+
+def _stream_bars(land: Landing, waiting: SnapshotTable, handle, checkpoint: str, max_files: int | None,
+                 available_now: bool):
+    """Runs ``handle(bars, version)`` on every batch, and first on bars whose run landed since the last one.
+
+    Batches take odd versions. The even one after a batch is for bars that waited; doing it
+    again starts from the same waiting bars, so it can be repeated.
+    """
+    spark, latest = land.spark, waiting.latest_version(land.spark)
+    if latest is not None:
+        version = latest + latest % 2
+        runs = land.runs().select(F.col("run_id").alias("fetch_id"))
+        if waiting.read(spark, before=version).join(runs, "fetch_id", "left_semi").limit(1).count():
+            handle(spark.createDataFrame([], schemas.FUTURES_BARS), version)
+    return _run(land.stream("futures_bars", max_files), lambda batch, i: handle(batch, 2 * i + 1), checkpoint, available_now)
+
+
 def _batch_winners(batch: DataFrame, land: Landing) -> DataFrame:
     prepared = B.known_bars_with_runs(batch, land.dim(), land.runs(), "inner")
     return B.latest_versions(prepared, ["commodity_id", "date"]).select(*MERGED_STORED.names)
@@ -68,12 +93,12 @@ def streaming_bar_upsert(spark: SparkSession, landing: str, target: str, checkpo
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the merged daily price table at ``target`` current from streamed landed bars."""
     land = Landing(spark, landing)
-    table = merged_table(target)
+    table, waiting = merged_table(target), SnapshotTable(f"{target}/waiting", schemas.FUTURES_BARS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_bars(table, _batch_winners(batch, land), batch_id + 1)
+    def handle(batch: DataFrame, version: int) -> None:
+        upsert_bars(table, _batch_winners(_with_waiting(batch, land, waiting, version), land), version)
 
-    return _run(land.stream("futures_bars", max_files_per_trigger), handle, checkpoint, available_now)
+    return _stream_bars(land, waiting, handle, checkpoint, max_files_per_trigger, available_now)
 
 
 def streaming_ytd_volume(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -87,10 +112,10 @@ def streaming_ytd_volume(spark: SparkSession, landing: str, target: str, checkpo
     land = Landing(spark, landing)
     daily = merged_table(f"{target}/daily")
     ytd = SnapshotTable(f"{target}/ytd", YTD_VOLUME, F.year("month"))
+    waiting = SnapshotTable(f"{target}/waiting", schemas.FUTURES_BARS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        incoming = _batch_winners(batch, land).persist()
+    def handle(batch: DataFrame, version: int) -> None:
+        incoming = _batch_winners(_with_waiting(batch, land, waiting, version), land).persist()
         upsert_bars(daily, incoming, version)
         touched = incoming.select("commodity_id", F.year("date").alias("_year")).distinct()
         months = touched.select(F.explode(F.sequence(F.make_date("_year", F.lit(1), F.lit(1)),
@@ -107,7 +132,7 @@ def streaming_ytd_volume(spark: SparkSession, landing: str, target: str, checkpo
         ytd.commit(kept.unionByName(recomputed), version, buckets=years)
         incoming.unpersist()
 
-    return _run(land.stream("futures_bars", max_files_per_trigger), handle, checkpoint, available_now)
+    return _stream_bars(land, waiting, handle, checkpoint, max_files_per_trigger, available_now)
 
 
 def _newest_per_series(accepted: DataFrame) -> DataFrame:
@@ -178,7 +203,7 @@ def latest_snapshot_refresh(spark: SparkSession, landing: str, target: str, chec
                 (candidate["requested_at"], candidate["doc_id"]):
             return
         doc = accepted.where(F.col("doc_id") == candidate["doc_id"])
-        table.commit(I.policy_rate_rows(indicator_json_scan(doc)), version)
+        table.commit(I.policy_rate_rows(indicator_json_scan(doc)), version, buckets=whole_table(spark))
         head.commit(spark.createDataFrame([tuple(candidate)], SERIES_HEADS), version)
 
     return _run(land.stream("indicator_payloads", max_files_per_trigger), handle, checkpoint, available_now)

@@ -29,14 +29,12 @@ def test_policy_rate_decoding_has_no_python_stage(spark, sf01):
     assert "SortMergeJoin" not in text
 
 
-def test_quote_aggregates_shuffle_raw_quotes_once(spark, sf01):
-    daily = plan(A.run_fx_daily_mid(spark, sf01))
-    assert daily.count("Exchange") == 1
-    monthly = plan(A.run_fx_monthly(spark, sf01))
-    # Raw quotes move once; the second exchange carries the monthly rows to the
-    # month-over-month window.
-    assert monthly.count("REPARTITION_BY_COL") == 1
-    assert monthly.count("Exchange") == 2
+def test_repeated_quotes_go_before_the_first_shuffle(spark, sf01):
+    for job in (A.run_fx_daily_mid, A.run_fx_monthly):
+        text = plan(job(spark, sf01))
+        assert "REPARTITION" not in text
+        first = text.rindex("Exchange hashpartitioning(pair")
+        assert "venue" in text[first:first + 200] and "HashAggregate" in text[first:]
 
 
 def test_revisions_shuffle_once(spark, sf01):

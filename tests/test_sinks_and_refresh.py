@@ -14,6 +14,7 @@ from commodex import schemas
 from commodex.plans import publishing as PUB
 from commodex.sinks.csv import csv_sink, read_csv
 from commodex.sinks.snapshots import SnapshotTable
+from commodex.sources.landed import Landing
 from commodex.sinks.tables import JdbcTarget, ParquetTarget, table_replace_sink
 from conftest import spark_rows
 
@@ -79,14 +80,36 @@ def test_publish_tables_continues_after_a_failure_then_raises(spark):
     assert target.read(spark, "c").count() == 2
 
 
-def test_failed_extract_never_replaces_a_table(spark):
+def test_failures_leave_the_old_rows_and_an_empty_table_is_valid(spark):
     target = ParquetTarget(scratch())
     PUB.publish_tables(spark, [("yf_rate", lambda: prices(spark, 4))], target)
-    empty = spark.createDataFrame([], schemas.PRICE_TABLE)
+
+    def without_documents():
+        PUB.extracted(spark.createDataFrame([], "doc_id long"), "yf_rate")
+
     with pytest.raises(PUB.PublishFailed) as info:
-        PUB.publish_tables(spark, [("yf_rate", lambda: empty)], target)
+        PUB.publish_tables(spark, [("yf_rate", without_documents)], target)
     assert isinstance(info.value.errors["yf_rate"], PUB.ExtractFailed)
     assert target.read(spark, "yf_rate").count() == 4
+    failing = prices(spark, 5).withColumn("close", F.raise_error(F.lit("made up for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up"):
+        target.replace(failing, "yf_rate")
+    assert target.read(spark, "yf_rate").count() == 4
+    empty = spark.createDataFrame([], schemas.PRICE_TABLE)
+    assert spark_rows(PUB.publish_tables(spark, [("yf_rate", lambda: empty)], target)) == [("yf_rate", 0, "ok")]
+    assert target.read(spark, "yf_rate").count() == 0
+
+
+def test_bars_that_land_after_their_run_was_merged(spark, sf01):
+    land, folder, root = Landing(spark, sf01), scratch(), scratch()
+    for table in ("commodity_dim", "fetch_runs"):
+        spark.read.parquet(f"{sf01}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    early = F.pmod(F.xxhash64("ticker", "Date", "fetch_id"), F.lit(3)) > 0
+    land.bars().where(early).write.parquet(f"{folder}/futures_bars.parquet")
+    PUB.bars_merge_upsert(spark, folder, root, runs_per_commit=200)
+    land.bars().where(~early).write.mode("append").parquet(f"{folder}/futures_bars.parquet")
+    merged = PUB.bars_merge_upsert(spark, folder, root, runs_per_commit=1_000)
+    assert same(sorted(spark_rows(merged)), sorted(spark_rows(PUB.bars_merge_upsert(spark, sf01, scratch()))))
 
 
 def test_full_refresh_is_idempotent(spark, sf01):
