@@ -35,7 +35,7 @@ def unpacked(stream) -> io.BufferedIOBase:
     """The stream, decompressed if it starts like gzip (one member or many)."""
     packed = stream.read(2) == b"\x1f\x8b"
     stream.seek(0)
-    return gzip.GzipFile(fileobj=stream) if packed else stream
+    return gzip.GzipFile(fileobj=stream) if packed else io.BufferedReader(stream)
 
 
 def arc_records(stream) -> Iterator[dict]:
