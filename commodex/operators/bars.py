@@ -10,7 +10,7 @@ all rows therefore never funnels its raw rows into one task the way a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commodex.functions.numbers import nan_to_null
@@ -138,6 +138,26 @@ def daily_bars(bars: DataFrame, dim: DataFrame, runs: DataFrame) -> DataFrame:
     return merged.select(*MERGED_COLUMNS)
 
 
+def prices_as_known(bars: DataFrame, dim: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every state that :func:`daily_bars` ever had per commodity and day, and when it held.
+
+    A state begins with the landing that changed one of the five values (``valid_from``) and
+    ends with the next change (``valid_to``, null for the present one), so a backtest can read
+    prices as they were known at any time. Rows without a landing time never count.
+    """
+    known = known_bars_with_runs(bars, dim, runs, "inner").where(F.col("fetched_at").isNotNull())
+    landings = known.groupBy("commodity_id", "date", "fetched_at").agg(F.max(version_order()).alias("v"))
+    order = Window.partitionBy("commodity_id", "date").orderBy("fetched_at")
+    best = F.max("v").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    states = landings.withColumn("v", best).select(
+        "commodity_id", "date", F.col("fetched_at").alias("valid_from"),
+        F.struct("v.open", "v.close", "v.high", "v.low", "v.volume").alias("values"))
+    order = Window.partitionBy("commodity_id", "date").orderBy("valid_from")
+    changes = (states.withColumn("before", F.lag("values").over(order))
+               .where(~F.col("values").eqNullSafe(F.col("before"))))
+    return changes.select("commodity_id", "date", "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "values.*")
+
+
 def clean_daily(daily: DataFrame) -> DataFrame:
     """The daily table with NaN prices treated as missing."""
     return daily.select(

@@ -27,12 +27,26 @@ def filled_monthly_series(monthly: DataFrame) -> DataFrame:
 
     Leading months without any close are dropped.
     """
-    bounds = monthly.groupBy("commodity_id").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = bounds.select("commodity_id", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    joined = months.join(monthly.select("commodity_id", "month", "close"), ["commodity_id", "month"], "left")
+    return _each_month(_closes_so_far(monthly), ["y"])
+
+
+def _carried(column: str):
+    """The latest value of ``column`` up to each month of a commodity."""
     upto = Window.partitionBy("commodity_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    filled = joined.select("commodity_id", "month", F.last("close", ignorenulls=True).over(upto).alias("y"))
-    return filled.where(F.col("y").isNotNull())
+    return F.last(column, ignorenulls=True).over(upto)
+
+
+def _closes_so_far(monthly: DataFrame) -> DataFrame:
+    """``monthly`` with ``y``, the latest close; months before the first close are dropped."""
+    return monthly.withColumn("y", _carried("close")).where(F.col("y").isNotNull())
+
+
+def _each_month(rows: DataFrame, values: list[str]) -> DataFrame:
+    """Repeats each month's values up to the month before the commodity's next row."""
+    order = Window.partitionBy("commodity_id").orderBy("month")
+    until = F.greatest("month", F.add_months(F.lead("month").over(order), -1))  # the last month has no next one
+    months = F.explode(F.sequence("month", "until", F.expr("interval 1 month")))
+    return rows.withColumn("until", until).select("commodity_id", months.alias("month"), *values)
 
 
 def sarima_forecast(y: np.ndarray, horizon: int = HORIZON) -> tuple[np.ndarray, str] | None:
@@ -172,16 +186,8 @@ def regressor_series(aligned: DataFrame, regressors: list[str]) -> DataFrame:
     ``aligned`` is :func:`commodex.operators.macro.price_macro_align` output;
     leading months without a close or without every regressor are dropped.
     """
-    base = filled_monthly_series(aligned.select("commodity_id", "month", "close"))
-    upto = Window.partitionBy("commodity_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    joined = base.join(aligned.select("commodity_id", "month", *regressors), ["commodity_id", "month"], "left")
-    filled = joined.select("commodity_id", "month", "y",
-                           *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in regressors])
-    complete = None
-    for c in regressors:
-        cond = F.col(c).isNotNull()
-        complete = cond if complete is None else complete & cond
-    return filled.where(complete) if complete is not None else filled
+    known = _closes_so_far(aligned).select("commodity_id", "month", "y", *[_carried(c).alias(c) for c in regressors])
+    return _each_month(known.dropna(subset=regressors) if regressors else known, ["y", *regressors])
 
 
 def price_forecast_with_regressors(series: DataFrame, regressors: list[str], horizon: int = HORIZON) -> DataFrame:

@@ -38,6 +38,28 @@ def fx_daily_mid(quotes: DataFrame) -> DataFrame:
     )
 
 
+def fx_cross_rates(daily: DataFrame, hub: str = "IDR") -> DataFrame:
+    """Daily rates between all currencies that :func:`fx_daily_mid` has against ``hub``.
+
+    Each pair has a row on every day on which either currency was quoted and both had been
+    quoted before or on it; ``base_date`` and ``quote_date`` tell how old the two mids are.
+    The rates of a day meet in one row per currency, never in one per quote.
+    """
+    base = F.expr(f"substr(pair, 1, length(pair) - {len(hub) + 1})")
+    mids = (daily.where(F.col("pair").endswith(f"/{hub}")).select(base.alias("currency"), "date", "mid")
+            .where((F.col("currency") != "") & ~F.col("currency").contains("/"))).checkpoint()
+    last = F.lit(mids.agg(F.max("date")).first()[0]).cast("date")
+    following = F.lead("date").over(Window.partitionBy("currency").orderBy("date"))
+    held = (mids.withColumn("until", F.coalesce(F.date_sub(following, 1), last))
+            .withColumn("day", F.explode(F.sequence("date", "until"))))
+    known = held.groupBy("day").agg(F.collect_list(F.struct("currency", "date", "mid")).alias("rates"))
+    pairs = (known.select("day", "rates", F.explode("rates").alias("x")).select("day", "x", F.explode("rates").alias("y"))
+             .where("x.currency != y.currency AND (x.date = day OR y.date = day)"))
+    return pairs.select(F.concat_ws("/", "x.currency", "y.currency").alias("pair"), F.col("day").alias("date"),
+                        (F.col("x.mid") / F.col("y.mid")).alias("rate"), F.col("x.date").alias("base_date"),
+                        F.col("y.date").alias("quote_date"))
+
+
 def fx_monthly(quotes: DataFrame) -> DataFrame:
     """Monthly mean mid, month-end mid and change of the mean per pair.
 

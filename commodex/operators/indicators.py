@@ -160,16 +160,15 @@ def month_gap_fill(series: DataFrame, keys: list[str]) -> DataFrame:
     missing month takes the latest earlier non-null value with ``is_filled``
     true. Each window holds one series, bounded by its months.
     """
-    bounds = series.groupBy(*keys).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    calendar = bounds.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    joined = calendar.join(series.select(*keys, "month", "value", F.lit(True).alias("_present")),
-                           keys + ["month"], "left")
-    ordered = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last("value", ignorenulls=True).over(ordered)
-    present = F.coalesce(F.col("_present"), F.lit(False))
-    return joined.select(*keys, "month",
-                         F.when(present, F.col("value")).otherwise(carried).alias("value"),
-                         (~present).alias("is_filled"))
+    order = Window.partitionBy(*keys).orderBy("month")
+    carried = F.last("value", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    # Each row stands for its own month and the missing ones up to the next row.
+    until = F.greatest("month", F.add_months(F.lead("month").over(order), -1))
+    months = F.explode(F.sequence("month", "until", F.expr("interval 1 month")))
+    spans = (series.select(*keys, "month", "value", carried.alias("carried"), until.alias("until"))
+             .withColumn("each", months).withColumn("is_filled", F.col("each") != F.col("month")))
+    return spans.select(*keys, F.col("each").alias("month"),
+                        F.when(F.col("is_filled"), F.col("carried")).otherwise(F.col("value")).alias("value"), "is_filled")
 
 
 def indicator_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -128,12 +128,10 @@ def seasonal_profile(returns: DataFrame) -> DataFrame:
 
 def trading_day_gaps(daily: DataFrame) -> DataFrame:
     """Weekdays strictly between a commodity's first and last bar that have no bar."""
-    bounds = daily.groupBy(CID).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    inner = F.when(F.datediff("hi", "lo") >= 2,
-                   F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).otherwise(F.array().cast("array<date>"))
-    days = bounds.select(CID, F.explode(inner).alias("date"))
-    weekdays = days.where(~F.dayofweek("date").isin(1, 7))
-    return weekdays.join(daily.select(CID, "date"), [CID, "date"], "left_anti")
+    following = daily.select(CID, "date", F.lead("date").over(_by_commodity()).alias("next"))
+    between = F.explode(F.sequence(F.date_add("date", 1), F.date_sub("next", 1)))
+    days = following.where(F.datediff("next", "date") >= 2).select(CID, between.alias("date"))
+    return days.where(~F.dayofweek("date").isin(1, 7))
 
 
 def max_drawdown(daily: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from commodex.operators import fx as FX
 from commodex.operators import macro as MA
 from commodex.operators import risk as R
 from commodex.operators import timeseries as TS
+from commodex.operators.contracts import continuous_prices
 from commodex.operators.html_tables import inflation_series
 from commodex.plans.indicators import policy_rate_series
 from commodex.plans.prices import MERGED_DAILY_SQL
@@ -84,6 +85,17 @@ def run_fx_daily_mid(spark: SparkSession, root: str) -> DataFrame:
     return FX.fx_daily_mid(Landing(spark, root).quotes())
 
 
+def run_fx_cross_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rates between all currencies quoted against the rupiah."""
+    return FX.fx_cross_rates(FX.fx_daily_mid(Landing(spark, root).quotes()))
+
+
+def run_continuous_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery contracts joined into one roll-adjusted daily series per commodity."""
+    land = Landing(spark, root)
+    return continuous_prices(land.read("contract_calendar"), land.read("contract_bars"))
+
+
 def run_fx_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean mid, month-end mid and change per currency pair."""
     return FX.fx_monthly(Landing(spark, root).quotes())
@@ -317,6 +329,36 @@ SELECT pair, CAST(quoted_at AS DATE) AS date, avg((bid + ask) / 2) AS mid, count
 FROM q GROUP BY ALL
 """
 
+FX_CROSS_RATES_SQL = f"""
+WITH mids AS ({FX_DAILY_MID_SQL}),
+c AS (SELECT left(pair, length(pair) - 4) AS cur, date, mid FROM mids WHERE regexp_full_match(pair, '[^/]+/IDR')),
+others AS (SELECT x.cur AS a, y.cur AS b, x.date FROM c x JOIN (SELECT DISTINCT cur FROM c) y ON x.cur <> y.cur),
+asked AS (SELECT a, b, date FROM others UNION SELECT b, a, date FROM others),
+dated AS (SELECT a, b, date, (SELECT max(c.date) FROM c WHERE c.cur = asked.a AND c.date <= asked.date) AS base_date,
+                 (SELECT max(c.date) FROM c WHERE c.cur = asked.b AND c.date <= asked.date) AS quote_date FROM asked)
+SELECT d.a || '/' || d.b AS pair, d.date, x.mid / y.mid AS rate, d.base_date, d.quote_date
+FROM dated d JOIN c x ON x.cur = d.a AND x.date = d.base_date JOIN c y ON y.cur = d.b AND y.date = d.quote_date
+"""
+
+CONTINUOUS_PRICES_SQL = """
+WITH p AS (SELECT contract_id, date, settle, volume FROM contract_bars
+           WHERE settle > 0 AND isfinite(settle) AND contract_id IN (SELECT contract_id FROM contract_calendar)
+           QUALIFY row_number() OVER (PARTITION BY contract_id, date
+                                      ORDER BY landed_at DESC, settle DESC, volume DESC NULLS LAST) = 1),
+c AS (SELECT contract_id, commodity_id, rolls_on,
+             row_number() OVER (PARTITION BY commodity_id ORDER BY rolls_on, contract_id) AS place
+      FROM contract_calendar WHERE contract_id IN (SELECT contract_id FROM p)),
+f AS (SELECT c.contract_id, c.commodity_id, c.place,
+             coalesce(arg_max(n.settle / o.settle, o.date) FILTER (WHERE n.settle IS NOT NULL), 1) AS factor
+      FROM c LEFT JOIN c nc ON nc.commodity_id = c.commodity_id AND nc.place = c.place + 1
+      LEFT JOIN p o ON o.contract_id = c.contract_id AND o.date <= c.rolls_on
+      LEFT JOIN p n ON n.contract_id = nc.contract_id AND n.date = o.date GROUP BY ALL),
+s AS (SELECT contract_id, product(factor) OVER (PARTITION BY commodity_id ORDER BY place DESC) AS scale FROM f),
+front AS (SELECT c.commodity_id, p.*, c.place FROM p JOIN c USING (contract_id) WHERE p.date <= c.rolls_on
+          AND c.place = (SELECT min(e.place) FROM c e WHERE e.commodity_id = c.commodity_id AND e.rolls_on >= p.date))
+SELECT commodity_id, date, contract_id, settle, volume, settle * scale AS adjusted FROM front JOIN s USING (contract_id)
+"""
+
 FX_MONTHLY_SQL = f"""
 WITH {DISTINCT_QUOTES_CTE},
 qm AS (SELECT pair, CAST(date_trunc('month', quoted_at) AS DATE) AS month, quoted_at, (bid + ask) / 2 AS mid FROM q),

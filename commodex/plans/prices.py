@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from commodex import schemas
 from commodex.operators import bars as B
+from commodex.operators.backfill import backfill_plan
 from commodex.plans.periods import latest_day, period_months, trailing_window
 from commodex.session import empty_like
 from commodex.sources.landed import Landing
@@ -136,9 +137,56 @@ def run_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return B.daily_bars(land.bars(), land.dim(), land.runs())
 
 
+def run_prices_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of the merged daily table with the time in which it held."""
+    land = Landing(spark, root)
+    return B.prices_as_known(land.bars(), land.dim(), land.runs())
+
+
+def run_fetch_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Day ranges to fetch again per commodity, with the reason why they are missing."""
+    land = Landing(spark, root)
+    return backfill_plan(land.dim(), land.bars(), land.read("fetch_windows"))
+
+
 # Expected-result SQL (DuckDB, landed tables as views under their names) stating what
 # the price queries return; the tests compare the Spark jobs with it.
 
+PRICES_AS_KNOWN_SQL = """
+WITH landed AS (SELECT d.commodity_id, CAST(b."Date" AS DATE) AS date, b."Open" AS open, b."Close" AS close,
+                       b."High" AS high, b."Low" AS low, b."Volume" AS volume, b.fetched_at, r.started_at
+                FROM futures_bars b JOIN commodity_dim d USING (ticker) JOIN fetch_runs r ON r.run_id = b.fetch_id),
+times AS (SELECT DISTINCT commodity_id, date, fetched_at AS t FROM landed),
+states AS (SELECT t.t, l.* FROM times t JOIN landed l
+           ON l.commodity_id = t.commodity_id AND l.date = t.date AND l.fetched_at <= t.t
+           QUALIFY row_number() OVER (PARTITION BY t.commodity_id, t.date, t.t
+                       ORDER BY l.started_at DESC, l.fetched_at DESC, l.close DESC NULLS LAST, l.volume DESC NULLS LAST,
+                                l.open DESC NULLS LAST, l.high DESC NULLS LAST, l.low DESC NULLS LAST) = 1),
+changes AS (SELECT * FROM states WINDOW w AS (PARTITION BY commodity_id, date ORDER BY t)
+            QUALIFY lag(t) OVER w IS NULL OR lag(open) OVER w IS DISTINCT FROM open
+                 OR lag(close) OVER w IS DISTINCT FROM close OR lag(high) OVER w IS DISTINCT FROM high
+                 OR lag(low) OVER w IS DISTINCT FROM low OR lag(volume) OVER w IS DISTINCT FROM volume)
+SELECT commodity_id, date, t AS valid_from, lead(t) OVER (PARTITION BY commodity_id, date ORDER BY t) AS valid_to,
+       open, close, high, low, volume
+FROM changes
+"""
+
+FETCH_BACKFILL_SQL = """
+WITH days AS (SELECT commodity_id, ticker, CAST(unnest(generate_series(listed_on, coalesce(delisted_on,
+                     (SELECT max(to_day) FROM fetch_windows)), INTERVAL 1 DAY)) AS DATE) AS day FROM commodity_dim),
+missing AS (SELECT *, EXISTS (SELECT 1 FROM fetch_windows w WHERE w.ticker = days.ticker AND w.to_day >= days.day
+                              AND (w.from_day IS NULL OR w.from_day <= days.day)) AS asked
+            FROM days WHERE isodow(day) <= 5 AND NOT EXISTS (
+                SELECT 1 FROM futures_bars b WHERE b.ticker = days.ticker AND CAST(b."Date" AS DATE) = days.day)),
+flagged AS (SELECT *, CASE WHEN lag(day) OVER w = day - CASE WHEN isodow(day) = 1 THEN 3 ELSE 1 END
+                            AND lag(asked) OVER w = asked THEN 0 ELSE 1 END AS starts
+            FROM missing WINDOW w AS (PARTITION BY commodity_id ORDER BY day)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY commodity_id ORDER BY day) AS series FROM flagged)
+SELECT commodity_id, ticker, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+       CASE WHEN asked THEN 'not_returned' ELSE 'not_requested' END AS cause
+FROM numbered GROUP BY commodity_id, ticker, asked, series
+"""
+
 KNOWN_TICKER_ROWS_SQL = """
 SELECT b.* FROM futures_bars b WHERE b.ticker IN (SELECT ticker FROM commodity_dim)
 """

@@ -49,6 +49,29 @@ FUTURES_BARS = StructType([
     StructField("fetched_at", TimestampNTZType()),
 ])
 
+FETCH_WINDOWS = StructType([
+    StructField("request_id", LongType()),
+    StructField("run_id", LongType()),
+    StructField("ticker", StringType()),
+    StructField("from_day", DateType()),
+    StructField("to_day", DateType()),
+])
+
+CONTRACT_CALENDAR = StructType([
+    StructField("contract_id", LongType()),
+    StructField("commodity_id", LongType()),
+    StructField("delivery_month", DateType()),
+    StructField("rolls_on", DateType()),
+])
+
+CONTRACT_BARS = StructType([
+    StructField("contract_id", LongType()),
+    StructField("date", DateType()),
+    StructField("settle", DoubleType()),
+    StructField("volume", LongType()),
+    StructField("landed_at", TimestampNTZType()),
+])
+
 FX_QUOTES = StructType([
     StructField("quote_id", LongType()),
     StructField("pair", StringType()),
@@ -88,6 +111,9 @@ TABLE_PAYLOADS = StructType([
 
 LANDED = {
     "commodity_dim": COMMODITY_DIM,
+    "contract_bars": CONTRACT_BARS,
+    "contract_calendar": CONTRACT_CALENDAR,
+    "fetch_windows": FETCH_WINDOWS,
     "fetch_runs": FETCH_RUNS,
     "futures_bars": FUTURES_BARS,
     "fx_quotes": FX_QUOTES,

@@ -11,8 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-LANDED_TABLES = ["commodity_dim", "fetch_runs", "futures_bars", "fx_quotes", "indicator_catalog",
-                 "indicator_payloads", "table_payloads"]
+LANDED_TABLES = ["commodity_dim", "contract_bars", "contract_calendar", "fetch_runs", "fetch_windows", "futures_bars",
+                 "fx_quotes", "indicator_catalog", "indicator_payloads", "table_payloads"]
 
 
 def data_dir() -> str:
