@@ -1,23 +1,25 @@
 """Command-line entry points, for a scheduler or ``spark-submit``.
 
-    python -m commodex refresh --landing DIR --target DIR [--as-of YYYY-MM-DD]
+    python -m commodex refresh --landing DIR --target DIR|jdbc:URL [--jdbc-properties FILE] [--as-of YYYY-MM-DD]
     python -m commodex job NAME --landing DIR --output DIR
     python -m commodex stream {bars,ytd,indicators,policy} --landing DIR --target DIR --checkpoint DIR
 
-``refresh`` publishes yf_rate, bi_rate and inflasi_rate and prints the report;
-``job`` writes any ``run_*`` job of ``commodex.plans`` as Parquet; ``stream``
+``refresh`` publishes yf_rate, bi_rate and inflasi_rate and prints the report. A
+target that starts with ``jdbc:`` is a database; its user, password and driver
+come from a JSON file, never from the command line. ``job`` writes any ``run_*`` job of ``commodex.plans`` as Parquet; ``stream``
 runs one streaming job over everything landed so far and stops.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
 
-from commodex.plans import analytics, indicators, prices, publishing, tables
-from commodex.sinks.tables import ParquetTarget
+from commodex.plans import analytics, dashboard, indicators, prices, publishing, tables
+from commodex.sinks.tables import JdbcTarget, ParquetTarget, TableTarget
 from commodex.streaming import jobs as streaming
 
 STREAMS = {
@@ -27,7 +29,17 @@ STREAMS = {
     "policy": streaming.latest_snapshot_refresh,
 }
 
-JOB_MODULES = [prices, indicators, tables, analytics]
+JOB_MODULES = [prices, indicators, tables, analytics, publishing, dashboard]
+
+
+def table_target(target: str, properties_file: str | None = None) -> TableTarget:
+    """A database for ``jdbc:`` addresses, else a folder of Parquet tables."""
+    if not target.startswith("jdbc:"):
+        return ParquetTarget(target)
+    if properties_file is None:
+        return JdbcTarget(target)
+    with open(properties_file, encoding="utf-8") as file:
+        return JdbcTarget(target, json.load(file))
 
 
 def find_job(name: str):
@@ -46,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="publish the three daily tables")
     refresh.add_argument("--landing", required=True)
     refresh.add_argument("--target", required=True)
+    refresh.add_argument("--jdbc-properties", default=None)
     refresh.add_argument("--as-of", default=None)
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
@@ -60,7 +73,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"commodex-{args.command}").getOrCreate()
     if args.command == "refresh":
-        publishing.full_refresh(spark, args.landing, ParquetTarget(args.target), as_of=args.as_of).show()
+        target = table_target(args.target, args.jdbc_properties)
+        publishing.full_refresh(spark, args.landing, target, as_of=args.as_of).show()
     elif args.command == "job":
         find_job(args.name)(spark, args.landing).write.mode("overwrite").parquet(args.output)
     else:

@@ -37,6 +37,12 @@ def test_repeated_quotes_go_before_the_first_shuffle(spark, sf01):
         assert "venue" in text[first:first + 200] and "HashAggregate" in text[first:]
 
 
+def test_gaps_are_filled_in_one_pass(spark, sf01):
+    for job in (A.run_trading_day_gaps, A.run_price_forecast, A.run_forecast_backtest):
+        scans = [line for line in plan(job(spark, sf01)).splitlines() if "FileScan" in line and "futures_bars" in line]
+        assert len(scans) == 1
+
+
 def test_revisions_shuffle_once(spark, sf01):
     assert plan(P.run_bar_revisions(spark, sf01)).count("Exchange") == 1
 
