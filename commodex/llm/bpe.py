@@ -4,7 +4,9 @@ A tokenizer file in the JSON form of the ``tokenizers`` library gives the vocabu
 the merges and the special tokens. Texts are split at special tokens, then into words
 by the byte-level pattern. A word starts as single bytes; the leaves of a segment tree
 hold the merge ranks of adjacent pairs, and its root names the leftmost pair of lowest
-rank. Each merge updates three leaves, until no pair is left that can merge.
+rank. Each merge updates three leaves, until no pair is left that can merge. Trees of
+equal size lie side by side in one array, so that numpy merges in many words at once; a
+long word, which has no such company, gets a tree in a plain list.
 """
 
 from __future__ import annotations
@@ -12,9 +14,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,8 @@ LOOSE_BLANK = regex.compile(r" (?!\S)")
 # Words, and texts between blanks, whose ids a Python worker remembers.
 REMEMBERED = 600_000
 NO_MERGE = 1 << 60
+TREE_LEAVES = 1 << 17  # of the words that are merged at once
+LONG_WORD = 64  # bytes; longer words are merged one by one
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,94 +59,154 @@ class Vocabulary:
                 self.pieces[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.pieces[i] = token.encode()
-        self.byte_ids = [ids[c] for c, _ in sorted(letters.items(), key=lambda item: item[1])]
-        self.ranks, self.merged = {}, []  # a pair's rank is kept shifted, to make room for a position
-        for rank, merge in enumerate(spec["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks[ids[left], ids[right]] = rank << 32
-            self.merged.append(ids[left + right])
-
-    def encode_word(self, word: str) -> list[int]:
-        byte_ids, rank_of = self.byte_ids, self.ranks.get
-        symbols = [byte_ids[b] for b in word.encode()]
-        count = len(symbols)
-        if count < 2:
-            return symbols
-        # A leaf is a pair's rank, then its position: the least one is the leftmost of lowest rank.
-        width = 1 << (count - 1).bit_length()
-        level = [rank_of(pair, NO_MERGE) + i for i, pair in enumerate(zip(symbols, symbols[1:]))]
-        level += [NO_MERGE] * (width - count + 1)
-        tree = level
+        self.byte_ids = np.array([ids[c] for c, _ in sorted(letters.items(), key=lambda item: item[1])])
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self.merged = np.array([ids[left + right] for left, right in merges], np.int64)
+        pairs = self.pair_keys(*np.array([(ids[left], ids[right]) for left, right in merges], np.int64).reshape(-1, 2).T)
+        self.ranks = np.argsort(pairs, kind="stable")
+        self.pairs = np.append(pairs[self.ranks], NO_MERGE)  # ends with a key that no pair has
+        self.ranks = np.append(self.ranks << 32, NO_MERGE)  # shifted, to make room for a position
+
+    def pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left + 1) * (len(self.pieces) + 1) + right + 1
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """A pair's rank, then its position: the least leaf is the leftmost pair of lowest rank."""
+        keys = self.pair_keys(left, right)
+        place = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[place] == keys, self.ranks[place], NO_MERGE) + position
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The packed 32-bit ids of each word."""
+        encoded, packed = [w.encode() for w in words], [b""] * len(words)
+        by_width = {}
+        for place, word in enumerate(encoded):
+            if len(word) > LONG_WORD:
+                packed[place] = np.array(self.merge_long(word), np.int32).tobytes()
+                continue
+            by_width.setdefault(1 << (len(word) - 1).bit_length(), []).append(place)
+        for width, places in by_width.items():
+            step = max(1, TREE_LEAVES // width)
+            for start in range(0, len(places), step):
+                part = places[start:start + step]
+                symbols = self.merge([encoded[p] for p in part], width)
+                ends = [0, *(4 * np.cumsum((symbols >= 0).sum(axis=1))).tolist()]
+                ids = symbols[symbols >= 0].astype(np.int32).tobytes()
+                for place, first, end in zip(part, ends, ends[1:]):
+                    packed[place] = ids[first:end]
+        return packed
+
+    def merge(self, words: list[bytes], width: int) -> np.ndarray:
+        """A row of ids for each word of at most ``width`` bytes, -1 where there is none.
+
+        Symbols stand at positions from 1 on; the pair that begins at a position has the leaf
+        ``width - 1 + position``, and node n has the children 2n and 2n + 1.
+        """
+        position = np.arange(width + 2)
+        symbols = np.full((len(words), width + 2), -1)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        symbols[(position > 0) & (position <= sizes[:, None])] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        before, after = (np.tile(position + step, (len(words), 1)) for step in (-1, 1))
+        tree = np.full((len(words), 2 * width), NO_MERGE)
+        tree[:, width:] = self.leaves(symbols[:, 1:-1], symbols[:, 2:], position[1:-1])
+        level = width
+        while level > 1:
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+            level //= 2
+        rows = np.arange(len(words))
+        while len(rows := rows[tree[rows, 1] < NO_MERGE]):
+            root = tree[rows, 1]
+            at, merged = root & 0xFFFFFFFF, self.merged[root >> 32]
+            gone, previous = after[rows, at], before[rows, at]
+            following = after[rows, gone]
+            after[rows, at], before[rows, following] = following, at
+            symbols[rows, at], symbols[rows, gone] = merged, -1
+            # The first symbol has none before it; its third leaf is the one that goes anyway.
+            nodes = width - 1 + np.stack([gone, at, np.where(previous > 0, previous, gone)])
+            tree[rows, nodes[0]] = NO_MERGE
+            tree[rows, nodes[1]] = self.leaves(merged, symbols[rows, following], at)
+            tree[rows, nodes[2]] = self.leaves(symbols[rows, previous], merged, previous)
+            while nodes[0, 0] > 1:  # all leaves are equally deep
+                nodes >>= 1
+                tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+        return symbols
+
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The ids of one word."""
+        symbols, count = [-1, *self.byte_ids[np.frombuffer(word, np.uint8)].tolist(), -1], len(word)
+        width = 1 << count.bit_length()
+        ends = np.array(symbols)
+        level = self.leaves(ends[:-1], ends[1:], np.arange(count + 1)).tolist() + [NO_MERGE] * (width - count - 1)
+        levels = [level]
         while len(level) > 1:
             level = list(map(min, level[::2], level[1::2]))
-            tree = level + tree
-        tree = [NO_MERGE, *tree]
-        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        while (root := tree[1]) < NO_MERGE:
-            at = root & 0xFFFFFFFF
-            gone = after[at]
-            following = after[at] = after[gone]
-            symbol = symbols[at] = self.merged[root >> 32]
-            symbols[gone] = -1
-            value = NO_MERGE
-            if following < count:
-                before[following] = at
-                value = rank_of((symbol, symbols[following]), NO_MERGE) + at
-            changed = [(width + gone, NO_MERGE), (width + at, value)]
-            if (previous := before[at]) >= 0:
-                changed.append((width + previous, rank_of((symbols[previous], symbol), NO_MERGE) + previous))
-            for node, value in changed:
+            levels.append(level)
+        tree = [NO_MERGE, *chain.from_iterable(reversed(levels))]
+        before, after, known = list(range(-1, count + 1)), list(range(1, count + 3)), {}
+
+        def put(position: int, value: int) -> None:
+            node = width + position
+            tree[node] = value
+            while node > 1:
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+                if tree[node] == value:
+                    break
                 tree[node] = value
-                while node > 1:
-                    other = tree[node ^ 1]
-                    if other < value:
-                        value = other
-                    node >>= 1
-                    if tree[node] == value:
-                        break
-                    tree[node] = value
-        return [s for s in symbols if s >= 0]
-
 
-class Remembered(dict):
-    """Packed ids by text; starts anew when it is full."""
+        def rank(left: int, right: int) -> int:
+            if (left, right) not in known:
+                known[left, right] = int(self.leaves(np.int64(left), np.int64(right), 0))
+            return known[left, right]
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        packed = self[text] = self.compute(text)
-        return packed
+        while (root := tree[1]) < NO_MERGE:
+            at, symbol = root & 0xFFFFFFFF, int(self.merged[root >> 32])
+            gone, previous = after[at], before[at]
+            following = after[at] = after[gone]
+            before[following], symbols[at], symbols[gone] = at, symbol, -1
+            put(gone, NO_MERGE)
+            put(at, rank(symbol, symbols[following]) + at)
+            put(previous, rank(symbols[previous], symbol) + previous)
+        return [s for s in symbols if s >= 0]
 
 
 class Encoder:
-    """Encodes texts to packed 32-bit ids, given what encodes a single word."""
+    """Encodes texts to packed 32-bit ids, given what encodes a list of words."""
 
-    def __init__(self, encode_word: Callable[[str], list[int]], special: dict[str, int]):
-        self.words = Remembered(lambda word: np.array(encode_word(word), np.int32).tobytes())
-        self.after_blank = Remembered(lambda rest: self.encode_part(" " + rest))
-        self.special = special
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int]):
+        self.encode_words, self.words, self.after_blank = encode_words, {}, {}
+        self.special = {name: np.int32(i).tobytes() for name, i in special.items()}
         names = "|".join(regex.escape(name) for name in sorted(special, key=len, reverse=True))
         self.split = regex.compile(f"({names})").split if special else lambda text: [text]
 
-    def encode_part(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
-
-    def encode(self, text: str) -> bytes:
-        packed = []
+    def runs(self, text: str) -> list[tuple[dict[str, bytes], list[str]]]:
+        """Consecutive parts of a text, each with the memory that holds their ids."""
+        found = []
         for i, part in enumerate(self.split(text)):
             if i % 2:
-                packed.append(np.int32(self.special[part]).tobytes())
+                found.append((self.special, [part]))
             elif LOOSE_BLANK.search(part):
-                packed.append(self.encode_part(part))
+                found.append((self.words, WORD.findall(part)))
             else:  # a word ends before every blank that a visible character follows
                 first, *others = part.split(" ")
-                packed.append(self.encode_part(first))
-                packed.extend(map(self.after_blank.__getitem__, others))
-        return b"".join(packed)
+                found += [(self.words, WORD.findall(first)), (self.after_blank, others)]
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Words not seen before are encoded together."""
+        for memory in (self.words, self.after_blank):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        split = [self.runs(text) for text in texts]
+        words, rests = (set().union(*(parts for runs in split for memory, parts in runs if memory is own))
+                        for own in (self.words, self.after_blank))
+        new = {rest: WORD.findall(" " + rest) for rest in rests.difference(self.after_blank)}
+        unseen = list(words.union(*new.values()).difference(self.words))
+        self.words.update(zip(unseen, self.encode_words(unseen)))
+        for rest, own in new.items():
+            self.after_blank[rest] = b"".join(map(self.words.__getitem__, own))
+        return [b"".join(chain.from_iterable(map(memory.__getitem__, parts) for memory, parts in runs)) for runs in split]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -155,11 +221,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list
     def build():
         if "encoder" not in shared.value:
             vocabulary = Vocabulary(shared.value["tokenizer"])
-            shared.value["encoder"] = Encoder(vocabulary.encode_word, vocabulary.special)
+            shared.value["encoder"] = Encoder(vocabulary.encode_words, vocabulary.special)
         encoder = shared.value["encoder"]
 
         def encode(texts):
-            packed = [encoder.encode(t.decode("utf-8", "replace")) for t in texts]
+            packed = encoder.encode([t.decode("utf-8", "replace") for t in texts])
             ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
             return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))]
         return encode
@@ -177,12 +243,15 @@ def decode_ids(tokens: DataFrame, tokenizer: str, added: str = "decoded") -> Dat
     schema = tokens.select(*kept).schema.add(added, "string")
 
     def run(batches):
-        pieces = pa.array(Vocabulary(shared.value).pieces, pa.binary())
+        pieces = pa.array(Vocabulary(shared.value).pieces, pa.large_binary())
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                texts = [b"".join(pieces.take(ids.values).to_pylist()).decode("utf-8", "replace") if ids.is_valid else ""
-                         for ids in part.column(kept.index("ids"))]
+                ids = part.column(kept.index("ids"))
+                joined = pieces.take(ids.flatten())  # its buffers are the places of all pieces, and their bytes in a row
+                places, content = np.frombuffer(joined.buffers()[1], np.int64), memoryview(joined.buffers()[2] or b"")
+                ends = [0, *places[np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())].tolist()]
+                texts = [str(content[first:end], "utf-8", "replace") for first, end in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays(part.columns + [pa.array(texts, pa.string())], names=schema.names)
 
     return tokens.select(*kept).mapInArrow(run, schema)

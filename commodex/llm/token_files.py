@@ -137,7 +137,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         if "encoder" not in kept:
             library = Tokenizer.from_str(kept["tokenizer"])
             special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-            kept["encoder"] = Encoder(lambda word: library.encode(word, add_special_tokens=False).ids, special)
+            kept["encoder"] = Encoder(lambda words: [np.array(library.encode(w, add_special_tokens=False).ids, np.int32).tobytes()
+                                                     for w in words], special)
         shard, end, file_no = TaskContext.get().partitionId(), np.int32(end_id).tobytes(), 0
         doc_ids, packed, tokens = [], [], 0
 
@@ -152,14 +153,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 names=["doc_id", "shard", "file_no", "file", "first", "n_tokens"])
 
         for batch in batches:
-            for row in range(batch.num_rows):
-                text = batch.column(1)[row].as_py() or ""
-                doc_ids.append(batch.column(0)[row].as_py())
-                packed.append(kept["encoder"].encode(text) + end)
-                tokens += len(packed[-1]) // 4
-                if tokens >= FILE_TOKENS:
-                    yield flush()
-                    doc_ids, packed, tokens, file_no = [], [], 0, file_no + 1
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                encoded = kept["encoder"].encode([text or "" for text in part.column(1).to_pylist()])
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoded):
+                    doc_ids.append(doc_id)
+                    packed.append(ids + end)
+                    tokens += len(packed[-1]) // 4
+                    if tokens >= FILE_TOKENS:
+                        yield flush()
+                        doc_ids, packed, tokens, file_no = [], [], 0, file_no + 1
         if packed:
             yield flush()
 
