@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from commodex.llm.bpe import Encoder, read_tokenizer
+from commodex.llm.bpe import Encoder, byte_letters, read_tokenizer
 from commodex.llm.shared_files import open_file, write_file
 from commodex.llm.texts import read_table, saved
 from commodex.session import work_dir
@@ -137,8 +137,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         if "encoder" not in kept:
             library = Tokenizer.from_str(kept["tokenizer"])
             special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-            kept["encoder"] = Encoder(lambda words: [np.array(library.encode(w, add_special_tokens=False).ids, np.int32).tobytes()
-                                                     for w in words], special)
+            if library.normalizer:
+                raise ValueError("only tokenizers that take texts as they are are supported")
+            model, letters = library.model, {b: c for c, b in byte_letters().items()}
+
+            def encode_words(words):
+                written = (w.encode().decode("latin-1").translate(letters) for w in words)
+                return [np.array([t.id for t in model.tokenize(w)], np.int32).tobytes() for w in written]
+
+            kept["encoder"] = Encoder(encode_words, special)
         shard, end, file_no = TaskContext.get().partitionId(), np.int32(end_id).tobytes(), 0
         doc_ids, packed, tokens = [], [], 0
 
@@ -195,7 +202,9 @@ def read_token_files(written: DataFrame) -> DataFrame:
                      pa.array([d["n_tokens"] for d in docs], pa.int64()), pa.array(crc, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (files.join(starts, ["shard", "file_no"]).select("file", "before", "docs")
+    # Rows that name files are small, and would else be put together in one task.
+    tasks = 4 * written.sparkSession.sparkContext.defaultParallelism
+    return (files.join(starts, ["shard", "file_no"]).select("file", "before", "docs").repartition(tasks, "file")
             .mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
