@@ -154,13 +154,14 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per row of ``docs``: doc_id, key (of its text) and class_id.
+    """One row per row of ``docs``: doc_id, key (of its text), class_id and root.
 
     ``class_id`` is the smallest doc_id among the documents that are linked, directly or
     through others, by equal texts or a shingle similarity of at least ``threshold``. A
     document without copies is its own class. Null texts count as empty, and empty texts
     are copies of each other. A text of fewer than five words is one shingle. Repeated
-    rows fall into one class; other columns are ignored.
+    rows fall into one class; other columns are ignored. ``root`` tells classes apart whose
+    class_id is the same: null, or an id that stands on different texts.
     """
     sketched = saved(map_texts(docs.select("doc_id", "text", text_key().alias("key")),
                                lambda: lambda texts: [[band_keys(t) for t in texts]],
@@ -172,8 +173,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
              .join(roots.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("root", F.coalesce("root", "key")))
     classes = texts.join(texts.groupBy("root").agg(F.min("first_id").alias("class_id")), "root")
-    return sketched.select("doc_id", "key").join(classes.select("key", "class_id"), "key") \
-        .select("doc_id", "key", "class_id")
+    return sketched.select("doc_id", "key").join(classes.select("key", "class_id", "root"), "key") \
+        .select("doc_id", "key", "class_id", "root")
 
 
 def deduplicate(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -182,7 +183,7 @@ def deduplicate(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Of several rows with that id in one class, one stays.
     """
     kept = (near_duplicate_classes(docs, threshold).where("doc_id <=> class_id")
-            .groupBy("class_id").agg(F.min("key").alias("key")))
+            .groupBy("root").agg(F.min("key").alias("key"), F.min("class_id").alias("class_id")))
     keyed = docs.withColumn("__key", text_key())
     return (keyed.join(kept, (keyed["__key"] == kept["key"]) & keyed["doc_id"].eqNullSafe(kept["class_id"]))
             .dropDuplicates(["__key", "doc_id"]).select(*[keyed[c] for c in docs.columns]))

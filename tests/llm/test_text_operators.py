@@ -52,6 +52,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(root))
 
 
+def test_deduplicate_keeps_different_texts_with_null_or_equal_ids(spark):
+    rows = [(None, "one text"), (None, "another text"), (None, "another text"), (7, "a third text"), (7, "a fourth text"), (8, "a third text")]
+    kept = near_duplicates.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "another text"), (0, "one text"), (7, "a fourth text"), (7, "a third text")]
+
+
 def test_signature_agreement_estimates_weighted_similarity():
     values = near_duplicates.scramble(np.arange(1, 301, dtype=np.uint64))
     a = near_duplicates.signature(values[:200], np.ones(200), 4_000)
