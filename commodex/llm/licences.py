@@ -73,8 +73,10 @@ RULES = [
     ("proprietary", ["all-rights-reserved"]),
 ]
 NOTICES = {"copyright"}  # may stand between the sentences of a licence
-# A word, or its beginning, of every known sentence; texts without any need no splitting.
-ANCHOR = re.compile(rb"licen[sc]e|copyright|permi|rights|redistribut|warranty|endorse|provided|public domain", re.IGNORECASE)
+# A word, or its beginning, of every known sentence; texts without any need no splitting. Each
+# is a single word, since line breaks and comment signs can stand between two.
+ANCHOR = re.compile(rb"licen[sc]e|copyright|permi|rights|redistribut|warranty|endorse|provided|domain|commons|"
+                    rb"(?<![a-z0-9])cc(?![a-z0-9])", re.IGNORECASE)
 SENTENCE_END = re.compile(rb"[.!?:;]+(?=\s|$)|\n\s*\n")
 PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 

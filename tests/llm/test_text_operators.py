@@ -198,3 +198,50 @@ def test_licences_follow_ordered_rules(spark):
     texts = [mit, "Text.\nLicensed under the Apache License, Version 2.0.\nAll rights reserved.", "a licence to print", *ODD]
     found = {r.doc_id: r.licences for r in licences.scan_licences(frame(spark, texts)).collect()}
     assert found == {i: [] for i in range(2, len(texts))} | {0: ["MIT"], 1: ["Apache-2.0", "proprietary"]}
+
+
+LICENCE_SENTENCES = {
+    "all-rights-reserved": "All rights reserved",
+    "copyright": "Copyright (c) 2020 Someone",
+    "spdx-{v}": "SPDX-License-Identifier MIT",
+    "mit-named": "Released under the MIT licence",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                 "documentation files (the \"Software\"), to deal in the Software without restriction, and so on",
+    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial "
+                  "portions of the Software",
+    "software-as-is": "The software is provided \"as is\", without warranty of any kind, express or implied",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                 "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                          "provided that the following conditions are met",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                  "following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                  "following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-endorsement": "Neither the name of the holder may be used to endorse or promote products derived from this software at all",
+    "bsd-as-is": "This software is provided by the copyright holders and contributors \"as is\" and so on",
+    "bsd-named-{v}": "Distributed under the BSD 3-Clause License",
+    "apache-named-{v}": "Licensed under the Apache License, Version 2.0",
+    "apache-compliance": "you may not use this file except in compliance with the License",
+    "apache-copy": "You may obtain a copy of the License at",
+    "gpl-named-{v}": "Available under the GNU General Public License v3",
+    "lgpl-named-{v}": "Available under the GNU Lesser General Public License version 2.1",
+    "agpl-named-{v}": "Available under the GNU Affero General Public License v3",
+    "gpl-or-later-{v}": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "mpl-{v}": "This Source Code Form is subject to the terms of the Mozilla Public License, v 2.0",
+    "cc-{v}": "This dataset is released under CC BY 4.0",
+    "public-domain": "This is free and unencumbered software released into the public domain",
+}
+
+
+@pytest.mark.parametrize("name", licences.SENTENCES)
+def test_every_licence_sentence_is_recognised(name):
+    for text in (LICENCE_SENTENCES[name], LICENCE_SENTENCES[name].replace(" ", "\n")):
+        assert licences.ANCHOR.search(text.encode())
+        assert name in [found for found, _ in licences.sentence_ids(text.encode())]
+
+
+def test_creative_commons_notices_are_found():
+    texts = ["This dataset is released under CC BY 4.0.", "Made available under Creative Commons BY-SA 4.0."]
+    assert [licences.licences_of(licences.sentence_ids(t.encode())) for t in texts] == [["CC-BY-4.0"], ["CC-BY-SA-4.0"]]
