@@ -1,8 +1,8 @@
 """Toxic documents, learned from confirmed toxic ones and unlabelled text.
 
-The classifier is linear over the words of a text and their beginnings, each counted by the
-distinct words that have it. It minimises
-the non-negative positive-unlabelled risk: the loss on confirmed toxic documents, weighted
+The classifier is linear over the words of a text and their beginnings, each counted by its
+occurrences among the running words, so that a long text scores like a short one in which
+they are as dense. It minimises the non-negative positive-unlabelled risk: the loss on confirmed toxic documents, weighted
 with the share of toxic documents (the class prior), plus the loss of calling unlabelled
 documents clean, less what the toxic ones among them add to it. That difference can't be
 negative in truth, so where it falls below zero the training step turns back.
@@ -29,6 +29,7 @@ FEATURES = 1_024  # those that set toxic documents most apart from unlabelled on
 LEAST_SURPRISE = 10.0  # log-likelihood ratio that keeps chance out among a million hashed features
 BEGINNINGS = (3, 4, 5, 7)  # letters; insults take many endings
 CUTOFF = 0.3
+STRETCH = 500  # running words in which occurrences are counted
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -46,15 +47,18 @@ def features_of(word: bytes) -> list[int]:
 
 
 def document_features(text: bytes) -> tuple[int, list[int], list[int]]:
-    """The number of distinct words, their features, and how many of the words have each."""
-    words = set(words_of(text))
-    found = sorted(Counter(f for word in words for f in features_of(word)).items())
-    return len(words), [f for f, _ in found], [n for _, n in found]
+    """The number of running words, their features, and how many of the words have each."""
+    words, found = Counter(words_of(text)), Counter()
+    for word, n in words.items():
+        for f in features_of(word):
+            found[f] += n
+    found = sorted(found.items())
+    return words.total(), [f for f, _ in found], [n for _, n in found]
 
 
-def strength(words_with_feature, distinct_words):
-    """A feature's value: how many words have it, up to four, per 300 distinct words in long texts."""
-    return np.minimum(words_with_feature / np.maximum(1, distinct_words / 300), 4) / 4
+def strength(words_with_feature, running_words):
+    """A feature's value: how many words have it, up to four, per stretch in texts longer than one."""
+    return np.minimum(words_with_feature / np.maximum(1, running_words / STRETCH), 4) / 4
 
 
 def fit(toxic: np.ndarray, unlabelled: np.ndarray, chosen: list[int], prior: float, steps: int = 1_500,
@@ -101,7 +105,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column) -> Tox
     asked = toxic.withColumn("part", F.lit(1)).union(others.withColumn("part", F.lit(0)))
     texts = docs.select("doc_id", "text").join(F.broadcast(asked), "doc_id")  # at most 16,000 ids
     sample = saved(map_texts(texts, lambda: lambda batch: list(zip(*map(document_features, batch))),
-                             "distinct_words int, features array<int>, words array<int>", keep=["part"]), "toxicity_sample")
+                             "running_words int, features array<int>, words array<int>", keep=["part"]), "toxicity_sample")
     sizes = dict(sample.groupBy("part").count().collect())
     if len(sizes) < 2:
         return ToxicityModel({}, -10.0)
@@ -146,11 +150,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
                 toxic_features.clear()
             scores = []
             for text in texts:
-                words = set(words_of(text))
-                for word in words.difference(toxic_features):
+                words, found = Counter(words_of(text)), Counter()
+                for word in set(words).difference(toxic_features):
                     toxic_features[word] = tuple(f for f in features_of(word) if f in weights)
-                found = Counter(f for features in filter(None, map(toxic_features.__getitem__, words)) for f in features)
-                z = bias + sum(weights[f] * strength(n, len(words)) for f, n in sorted(found.items()))
+                for features, n in zip(map(toxic_features.__getitem__, words), words.values()):
+                    for f in features:
+                        found[f] += n
+                z = bias + sum(weights[f] * strength(n, words.total()) for f, n in sorted(found.items()))
                 scores.append(float(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
             return [scores]
         return score

@@ -190,6 +190,17 @@ def test_classifiers_separate_held_out_documents(spark):
     assert not by_id[0][400] and not by_id[0][401]  # empty and null texts
 
 
+def test_toxicity_does_not_fall_with_length():
+    # Made up for the test: every tenth word of both texts is an insult, out of two that exist.
+    def values(length):
+        running, features, occurrences = toxicity.document_features(
+            " ".join(f"zorg{i // 10 % 2}" if i % 10 == 0 else f"w{i}" for i in range(length)).encode())
+        found = dict(zip(features, occurrences))
+        return [toxicity.strength(found[f], running) for f in toxicity.features_of(b"zorg1")]
+
+    assert values(1_000) == pytest.approx(values(50_000))
+
+
 def test_licences_follow_ordered_rules(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
            "documentation files (the \"Software\"), to deal in the Software without restriction, and so on.\n\nThe above "
