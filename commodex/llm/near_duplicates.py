@@ -5,7 +5,9 @@ occurrences. Every shingle starts a Poisson process whose rate is its weight; ea
 arrival falls into a random register, and the earliest arrival wins it. Two texts
 agree in a register with a probability equal to their probability Jaccard
 similarity. Registers are cut into bands, texts that agree in a whole band become
-candidates, and candidates are verified on their exact shingle sets.
+candidates, and candidates are verified on their exact shingle sets. A text that repeats
+shingles has a second signature with all weights 1, which finds copies that differ in how
+often something repeats.
 """
 
 from __future__ import annotations
@@ -74,14 +76,20 @@ def signature(values: np.ndarray, weights: np.ndarray, registers: int) -> np.nda
 
 
 def band_keys(text: bytes, bands: int = BANDS, rows: int = BAND_REGISTERS) -> list[int]:
-    """One key per band of the text's signature; none for a text without words."""
+    """One key per band of the text's signatures; none for a text without words.
+
+    Where no shingle repeats, both signatures are the same and one is enough.
+    """
     values, weights = shingles_of(text)
     if not len(values):
         return []
-    keys = np.zeros(bands, U64)
-    for column in signature(values, weights, bands * rows).reshape(bands, rows).T:
-        keys = scramble(keys * STEP + column)
-    return (keys + np.arange(bands, dtype=U64)).view(np.int64).tolist()
+    found = {}
+    for own in [np.ones(len(values)), weights] if weights.max() > 1 else [weights]:
+        keys = np.zeros(bands, U64)
+        for column in signature(values, own, bands * rows).reshape(bands, rows).T:
+            keys = scramble(keys * STEP + column)
+        found.update(dict.fromkeys((keys + np.arange(bands, dtype=U64)).view(np.int64).tolist()))
+    return list(found)
 
 
 def text_key(text: str = "text"):

@@ -69,6 +69,13 @@ def test_signature_agreement_estimates_weighted_similarity():
     assert abs((heavy == values[0]).mean() - 0.5) < 0.04
 
 
+def test_copies_that_repeat_a_line_differently_share_a_band():
+    for seed in range(20):
+        text, line = " ".join(words(seed, 200)), " " + " ".join(words(seed + 100, 10))
+        once, often = (set(near_duplicates.band_keys((text + line * n).encode())) for n in (2, 50))
+        assert once & often
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     draw = random.Random(1)
     items = [(i, " ".join(f"W{draw.randrange(4)}" for _ in range(draw.choice([0, 3, 9, 10, 14])))) for i in range(12)]
