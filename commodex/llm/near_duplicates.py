@@ -8,6 +8,10 @@ similarity. Registers are cut into bands, texts that agree in a whole band becom
 candidates, and candidates are verified on their exact shingle sets. A text that repeats
 shingles has a second signature with all weights 1, which finds copies that differ in how
 often something repeats.
+
+Candidates are first compared with one text of their bucket. Where that leaves several
+classes among texts that candidates tie together, the texts are split by the shingles that
+set them apart from the majority, down to groups that are compared in full.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 # 20 bands of 4 registers miss a pair of similarity 0.8 once in 38,000 times.
 BANDS, BAND_REGISTERS = 20, 4
+FULL_GROUP = 24  # texts; groups up to this size are compared text by text
 
 U64 = np.uint64
 STEP = U64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -112,13 +117,17 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return banded.join(pivots, "band").where("key != pivot").select("key", "pivot").distinct()
 
 
+def texts_of(docs: DataFrame, sketches: DataFrame, asked: DataFrame) -> DataFrame:
+    """key and text of the distinct keys in ``asked``."""
+    owners = sketches.join(asked, "key").select("key", "doc_id")
+    return (docs.select("doc_id", text_key().alias("key"), "text").alias("d")
+            .join(owners.alias("o"), F.expr("d.key = o.key and d.doc_id <=> o.doc_id"))
+            .select("d.key", "d.text").dropDuplicates(["key"]))
+
+
 def verified_links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose exact shingle sets have at least the threshold's Jaccard similarity."""
-    asked = pairs.select("key").union(pairs.select("pivot")).distinct()
-    owners = sketches.join(asked, "key").select("key", "doc_id")
-    texts = (docs.select("doc_id", text_key().alias("key"), "text").alias("d")
-             .join(owners.alias("o"), F.expr("d.key = o.key and d.doc_id <=> o.doc_id"))
-             .select("d.key", "d.text").dropDuplicates(["key"]))
+    texts = texts_of(docs, sketches, pairs.select("key").union(pairs.select("pivot")).distinct())
     both = (pairs.join(texts, "key").withColumnRenamed("text", "text_a")
             .join(texts.select(F.col("key").alias("pivot"), F.col("text").alias("text_b")), "pivot"))
 
@@ -161,6 +170,72 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def mixed_groups(groups: DataFrame, roots: DataFrame, least: int = 2) -> DataFrame:
+    """The groups of at least ``least`` texts that hold several classes: group, key, root and texts (their number)."""
+    tagged = groups.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    sizes = (tagged.groupBy("group").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where((F.col("low") != F.col("high")) & (F.col("texts") >= least)))
+    return saved(tagged.join(sizes.select("group", "texts"), "group"), "groups")
+
+
+def split_groups(groups: DataFrame, shingled: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, and groups of at most half the size, that together miss no link of the groups.
+
+    The centre of a group is the set of shingles that most of its texts have. A text differs
+    from it in few shingles, those it has beyond the centre and those it lacks. Two texts are
+    linked if their sets differ in at most a share of their summed sizes. So linked texts
+    either differ from the centre so little that both are linked to the text nearest to it, or
+    have some of their differences in common. Those who share one of their rarest form a group.
+    """
+    share = (1 - threshold) / (1 + threshold)
+    held = saved(groups.join(shingled, "key").select("group", "key", "root", "texts", F.explode("shingles").alias("shingle")), "held")
+    counted = saved(held.groupBy("group", "shingle").agg(F.count("*").alias("often"), F.first("texts").alias("texts"))
+                    .select("group", "shingle", "often", F.expr("2 * often > texts").alias("common")), "counted")
+    centres = counted.where("common").groupBy("group").agg(F.collect_list("shingle").alias("centre"))
+    own = held.join(counted, ["group", "shingle"]).groupBy("group", "key", "root").agg(
+        F.count("*").alias("size"), F.expr("collect_list(shingle) filter (where common)").alias("shared"),
+        F.expr("collect_list(struct(often, shingle)) filter (where not common)").alias("rare"))
+    lacking = F.expr("array_sort(array_except(coalesce(centre, cast(array() as array<bigint>)), shared))")
+    differing = saved(own.join(centres, "group", "left").select(
+        "group", "key", "root", "size", F.concat(F.expr("array_sort(rare).shingle"), lacking).alias("differences"))
+        .withColumn("excess", F.size("differences") - F.col("size") * share), "differing")
+    nearest = differing.groupBy("group").agg(F.min(F.struct("excess", "key", "root")).alias("nearest"))
+    both = differing.join(nearest, "group")
+    # Linked texts that are not both linked to the nearest have so many differences in common.
+    least = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("nearest.excess")) / 2 - 1e-6)).cast("int")
+    rarest = F.slice("differences", F.lit(1), F.greatest(F.lit(0), F.size("differences") - least + 1))
+    parts = both.select("group", "key", F.explode(rarest).alias("shingle")).select(F.xxhash64("group", "shingle").alias("group"), "key")
+    return both.where("root != nearest.root").select("key", F.col("nearest.key").alias("pivot")), parts
+
+
+def all_links(docs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """(node, root) of the texts that are linked, over every link between texts that agree in a band."""
+    pairs = saved(candidate_pairs(sketches), "candidates")
+    links = saved(verified_links(docs, sketches, pairs, threshold), "verified")
+    roots, tied = connected(links), connected(pairs.toDF("a", "b"))
+    tied = tied.union(tied.select("root", "root").distinct())
+    # Of two texts that only each other's candidates are, nothing is left to compare.
+    groups = mixed_groups(tied.select(F.xxhash64("root").alias("group"), F.col("node").alias("key")), roots, 3)
+    while not groups.isEmpty():
+        small, large = groups.where(F.col("texts") <= FULL_GROUP), groups.where(F.col("texts") > FULL_GROUP)
+        others = small.select("group", F.col("key").alias("pivot"), F.col("root").alias("other"))
+        asked = small.join(others, "group").where("key < pivot and root != other").select("key", "pivot")
+        parts = None
+        if not large.isEmpty():
+            shingled = map_texts(texts_of(docs, sketches, large.select("key").distinct()),
+                                 lambda: lambda texts: [[shingles_of(t)[0].view(np.int64) for t in texts]],
+                                 "shingles array<bigint>", keep=["key"])
+            stars, parts = split_groups(large, shingled, threshold)
+            asked = asked.union(stars)
+        found = verified_links(docs, sketches, saved(asked.distinct(), "candidates"), threshold)
+        links = saved(links.union(found), "verified")
+        roots = connected(links)
+        if parts is None:
+            break
+        groups = mixed_groups(parts, roots)
+    return roots
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs``: doc_id, key (of its text), class_id and root.
 
@@ -175,8 +250,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
                                lambda: lambda texts: [[band_keys(t) for t in texts]],
                                "bands array<bigint>", keep=["doc_id", "key"]), "sketches")
     sketches = sketched.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    pairs = saved(candidate_pairs(sketches), "candidates")
-    roots = connected(verified_links(docs, sketches, pairs, threshold))
+    roots = all_links(docs, sketches, threshold)
     texts = (sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"))
              .join(roots.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("root", F.coalesce("root", "key")))

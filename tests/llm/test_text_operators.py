@@ -52,6 +52,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(root))
 
 
+def test_near_copies_among_pages_of_one_template_are_found(spark):
+    # Pages are alike to 0.79, each and its copy to 0.82.
+    template, texts = words(1, 1_000), []
+    for page in range(40):
+        own = [f"p{page}x{i}" for i in range(132)]
+        texts += [" ".join(template + own), " ".join(template + own[:24] + [f"c{page}x{i}" for i in range(108)])]
+    found = near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(80)}
+
+
 def test_deduplicate_keeps_different_texts_with_null_or_equal_ids(spark):
     rows = [(None, "one text"), (None, "another text"), (None, "another text"), (7, "a third text"), (7, "a fourth text"), (8, "a third text")]
     kept = near_duplicates.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
