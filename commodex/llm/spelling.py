@@ -3,7 +3,7 @@
 Frequent grams say little and have long lists of words, so a gram grows from two characters
 until it is rare or five long. One edit changes only the grams that cover it. A word's bound
 is the largest number of its grams that any one edit can change; all others also stand in a
-word one edit apart, as far from its start or from its end as before. Sorted from rare to
+word one edit apart, with the same characters before or after them. Sorted from rare to
 frequent, the first ``bound + 1`` grams of both words therefore share one, and only words
 that meet in the lists of these grams are compared.
 """
@@ -113,11 +113,16 @@ def most_affected(grams: list[tuple[int, str]], length: int) -> int:
 
 
 def list_keys(word: str, frequent: dict[str, int]) -> list[str]:
-    """The gram lists in which the word meets every word one edit apart."""
+    """The gram lists in which the word meets every word one edit apart.
+
+    Where an edit comes after a gram, all before the gram is unchanged as well, and the other
+    way round. So a gram has a list for everything that can stand before it, and for everything
+    that can follow it.
+    """
     grams = grams_of(word, frequent)
     bound = most_affected(grams, len(word))
     rarest = sorted(grams, key=lambda g: (frequent.get(g[1], 0), g[1], g[0]))[:bound + 1]
-    return [key for place, gram in rarest for key in (f"{place}<{gram}", f"{len(word) - place}>{gram}")]
+    return [key for place, gram in rarest for key in ("<" + word[:place + len(gram)], ">" + word[place:])]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ def near_words(words: DataFrame) -> DataFrame:
                                            pa.list_(pa.string()))], names=["word", "keys"])
 
     listed = saved(words.select("word").mapInArrow(keys, "word string, keys array<string>")
-                   .select("word", F.explode("keys").alias("key")), "gram_lists")
+                   .select("word", F.explode("keys").alias("key")).withColumn("key", F.xxhash64("key")), "gram_lists")
     pairs = (listed.alias("a").join(listed.alias("b"), "key")
              .where("a.word < b.word and abs(length(a.word) - length(b.word)) <= 1")
              .where(F.levenshtein("a.word", "b.word", 1) == 1)
