@@ -10,15 +10,16 @@ shingles has a second signature with all weights 1, which finds copies that diff
 often something repeats.
 
 Candidates are first compared with one text of their bucket. Where that leaves several
-classes among texts that candidates tie together, the texts are split by the shingles that
-set them apart from the majority, down to groups that are compared in full.
+classes in a bucket, its texts are compared in full; those of a large bucket are first split
+by the shingles that set them apart from the majority.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 # 20 bands of 4 registers miss a pair of similarity 0.8 once in 38,000 times.
 BANDS, BAND_REGISTERS = 20, 4
-FULL_GROUP = 24  # texts; groups up to this size are compared text by text
+FULL_GROUP = 256  # texts; groups up to this size are compared text by text
 
 U64 = np.uint64
 STEP = U64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -117,33 +118,22 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return banded.join(pivots, "band").where("key != pivot").select("key", "pivot").distinct()
 
 
-def texts_of(docs: DataFrame, sketches: DataFrame, asked: DataFrame) -> DataFrame:
-    """key and text of the distinct keys in ``asked``."""
+def shingle_sets(docs: DataFrame, sketches: DataFrame, asked: DataFrame) -> DataFrame:
+    """key and shingles of the distinct keys in ``asked``."""
     owners = sketches.join(asked, "key").select("key", "doc_id")
-    return (docs.select("doc_id", text_key().alias("key"), "text").alias("d")
-            .join(owners.alias("o"), F.expr("d.key = o.key and d.doc_id <=> o.doc_id"))
-            .select("d.key", "d.text").dropDuplicates(["key"]))
-
+    texts = (docs.select("doc_id", text_key().alias("key"), "text").alias("d")
+             .join(owners.alias("o"), F.expr("d.key = o.key and d.doc_id <=> o.doc_id")).select("d.key", "d.text"))
+    return map_texts(texts, lambda: lambda texts: [[shingles_of(t)[0].view(np.int64) for t in texts]],
+                     "shingles array<bigint>", keep=["key"]).dropDuplicates(["key"])
 
-def verified_links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose exact shingle sets have at least the threshold's Jaccard similarity."""
-    texts = texts_of(docs, sketches, pairs.select("key").union(pairs.select("pivot")).distinct())
-    both = (pairs.join(texts, "key").withColumnRenamed("text", "text_a")
-            .join(texts.select(F.col("key").alias("pivot"), F.col("text").alias("text_b")), "pivot"))
 
-    def similar(batches):
-        last, shingles = None, None
-        for batch in batches:
-            keep = []
-            for key, pivot, a, b in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                if pivot != last:
-                    last, shingles = pivot, shingles_of(b.encode())[0]
-                own = shingles_of(a.encode())[0]
-                common = len(np.intersect1d(own, shingles, assume_unique=True))
-                keep.append(common >= threshold * (len(own) + len(shingles) - common) - 1e-9)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return both.select("key", "pivot", "text_a", "text_b").mapInArrow(similar, "a binary, b binary")
+def verified_links(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose shingle sets have at least the threshold's Jaccard similarity."""
+    both = (pairs.join(shingled, "key").withColumnRenamed("shingles", "own")
+            .join(shingled.select(F.col("key").alias("pivot"), "shingles"), "pivot")
+            .withColumn("common", F.size(F.array_intersect("own", "shingles"))))
+    return both.where(F.expr(f"common >= {threshold} * (size(own) + size(shingles) - common) - 1e-9")).select(
+        F.col("key").alias("a"), F.col("pivot").alias("b"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -171,69 +161,121 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def mixed_groups(groups: DataFrame, roots: DataFrame, least: int = 2) -> DataFrame:
-    """The groups of at least ``least`` texts that hold several classes: group, key, root and texts (their number)."""
+    """The rows of groups of at least ``least`` texts in several classes, with root and texts (their number)."""
     tagged = groups.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     sizes = (tagged.groupBy("group").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
              .where((F.col("low") != F.col("high")) & (F.col("texts") >= least)))
-    return saved(tagged.join(sizes.select("group", "texts"), "group"), "groups")
+    return tagged.join(sizes.select("group", "texts"), "group")
+
 
+def links_within(members: DataFrame, threshold: float) -> DataFrame:
+    """All links between classes within groups that are small enough to compare every two texts.
 
-def split_groups(groups: DataFrame, shingled: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and groups of at most half the size, that together miss no link of the groups.
+    ``members`` has group, key, root, size (of the text's shingle set) and differences: the
+    shingles that tell the text from any one set, the same for the whole group.
+    """
+    share = (1 - threshold) / (1 + threshold)
+
+    def linked_pairs(held: list[np.ndarray], roots: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+        counts = np.array([len(d) for d in held])
+        _, places = np.unique(np.concatenate(held), return_inverse=True)
+        ends, owner = np.cumsum(counts), np.repeat(np.arange(len(held)), counts)
+        found = []
+        for i in range(len(held) - 1):
+            mine = np.zeros(len(places), bool)
+            mine[places[ends[i] - counts[i]:ends[i]]] = True
+            common = np.bincount(owner[mine[places]], minlength=len(held))
+            linked = counts + counts[i] - 2 * common <= share * (sizes + sizes[i]) + 1e-9
+            found += [(i, j) for j in np.flatnonzero(linked[i + 1:]) + i + 1 if roots[i] != roots[j]]
+        return found
+
+    def compare(batches):
+        waiting = None  # the last group of a batch may go on in the next
+        for batch in itertools.chain(batches, [None]):
+            rows = waiting if batch is None else batch if waiting is None else pd.concat([waiting, batch])
+            if rows is None or not len(rows):
+                continue
+            group, held = rows["group"].to_numpy(), rows["differences"].tolist()
+            keys, roots, sizes = (rows[c].to_numpy() for c in ("key", "root", "size"))
+            ends = [*np.flatnonzero(group[1:] != group[:-1]) + 1, *([len(rows)] if batch is None else [])]
+            pairs = [(keys[low + i], keys[low + j]) for low, high in zip([0, *ends], ends)
+                     for i, j in linked_pairs(held[low:high], roots[low:high], sizes[low:high])]
+            waiting = rows.iloc[ends[-1]:] if ends else rows
+            yield pd.DataFrame(pairs, columns=["a", "b"], dtype=object)
+
+    return (members.select("group", "key", "root", "size", "differences").repartition("group")
+            .sortWithinPartitions("group").mapInPandas(compare, "a binary, b binary"))
+
+
+def split_groups(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links, smaller groups and their texts' differences that together miss no link of the groups.
 
     The centre of a group is the set of shingles that most of its texts have. A text differs
     from it in few shingles, those it has beyond the centre and those it lacks. Two texts are
     linked if their sets differ in at most a share of their summed sizes. So linked texts
     either differ from the centre so little that both are linked to the text nearest to it, or
-    have some of their differences in common. Those who share one of their rarest form a group.
+    have some of their differences in common. Those who share one of their rarest form a group
+    of at most half the size, in which only their differences are compared.
     """
     share = (1 - threshold) / (1 + threshold)
-    held = saved(groups.join(shingled, "key").select("group", "key", "root", "texts", F.explode("shingles").alias("shingle")), "held")
+    held = members.select("group", "key", "texts", F.explode("differences").alias("shingle"))
     counted = saved(held.groupBy("group", "shingle").agg(F.count("*").alias("often"), F.first("texts").alias("texts"))
-                    .select("group", "shingle", "often", F.expr("2 * often > texts").alias("common")), "counted")
+                    .where("often > 1").select("group", "shingle", "often", F.expr("2 * often > texts").alias("common")), "counted")
     centres = counted.where("common").groupBy("group").agg(F.collect_list("shingle").alias("centre"))
-    own = held.join(counted, ["group", "shingle"]).groupBy("group", "key", "root").agg(
-        F.count("*").alias("size"), F.expr("collect_list(shingle) filter (where common)").alias("shared"),
-        F.expr("collect_list(struct(often, shingle)) filter (where not common)").alias("rare"))
-    lacking = F.expr("array_sort(array_except(coalesce(centre, cast(array() as array<bigint>)), shared))")
-    differing = saved(own.join(centres, "group", "left").select(
-        "group", "key", "root", "size", F.concat(F.expr("array_sort(rare).shingle"), lacking).alias("differences"))
-        .withColumn("excess", F.size("differences") - F.col("size") * share), "differing")
-    nearest = differing.groupBy("group").agg(F.min(F.struct("excess", "key", "root")).alias("nearest"))
+    shared = (held.join(counted.where("not common"), ["group", "shingle"]).groupBy("group", "key")
+              .agg(F.expr("transform(array_sort(collect_list(struct(often, shingle))), s -> s.shingle)").alias("rare")))
+    joined = (members.join(centres, "group", "left").join(shared, ["group", "key"], "left")
+              .withColumn("centre", F.expr("coalesce(centre, cast(array() as array<bigint>))"))
+              .withColumn("rare", F.expr("coalesce(rare, cast(array() as array<bigint>))"))
+              .withColumn("lacking", F.expr("array_sort(array_except(centre, differences))"))
+              .withColumn("own", F.expr("array_except(differences, centre)")))
+    # Differences that no other text has come first of all: they are the rarest.
+    differing = saved(joined.select("group", "key", "root", "size", F.concat("rare", "lacking").alias("shared"),
+                                    F.concat("own", "lacking").alias("differences"))
+                      .withColumn("excess", F.size("differences") - F.col("size") * share), "differing")
+    nearest = differing.groupBy("group").agg(F.min(F.struct("excess", "key", "root", "size", "differences")).alias("nearest"))
     both = differing.join(nearest, "group")
+    apart = F.expr("size(array_except(differences, nearest.differences)) + size(array_except(nearest.differences, differences))")
+    links = both.where("root != nearest.root").where(apart <= (F.col("size") + F.col("nearest.size")) * share + 1e-9)
     # Linked texts that are not both linked to the nearest have so many differences in common.
     least = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("nearest.excess")) / 2 - 1e-6)).cast("int")
-    rarest = F.slice("differences", F.lit(1), F.greatest(F.lit(0), F.size("differences") - least + 1))
-    parts = both.select("group", "key", F.explode(rarest).alias("shingle")).select(F.xxhash64("group", "shingle").alias("group"), "key")
-    return both.where("root != nearest.root").select("key", F.col("nearest.key").alias("pivot")), parts
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - least + 1))
+    parts = both.select(F.col("group").alias("parent"), "key", F.explode(rarest).alias("shingle")).select(
+        F.xxhash64("parent", "shingle").alias("group"), "parent", "key")
+    return (links.select(F.col("key").alias("a"), F.col("nearest.key").alias("b")), parts,
+            differing.select(F.col("group").alias("parent"), "key", "size", "differences"))
 
 
 def all_links(docs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """(node, root) of the texts that are linked, over every link between texts that agree in a band."""
     pairs = saved(candidate_pairs(sketches), "candidates")
-    links = saved(verified_links(docs, sketches, pairs, threshold), "verified")
-    roots, tied = connected(links), connected(pairs.toDF("a", "b"))
+    shingled = saved(shingle_sets(docs, sketches, pairs.select("key").union(pairs.select("pivot")).distinct()), "shingles")
+    links = saved(verified_links(pairs, shingled, threshold), "verified")
+    roots = connected(links)
+
+    # In a bucket of two, the pivot was compared with all others.
+    buckets = sketches.select("key", F.explode("bands").alias("group"))
+    buckets = saved(mixed_groups(buckets, roots, 3), "buckets")
+    sets = shingled.select("key", F.size("shingles").alias("size"), F.col("shingles").alias("differences"))
+    found = links_within(buckets.where(F.col("texts") <= FULL_GROUP).join(sets, "key"), threshold)
+    links = saved(links.union(found), "verified")
+    roots = connected(links)
+
+    # Large buckets of different bands often hold the same texts; those that overlap make one group.
+    large = buckets.where(F.col("texts") > FULL_GROUP).select("group", "key")
+    tied = connected(large.join(large.groupBy("group").agg(F.min("key").alias("first")), "group").select(
+        F.col("key").alias("a"), F.col("first").alias("b")))
     tied = tied.union(tied.select("root", "root").distinct())
-    # Of two texts that only each other's candidates are, nothing is left to compare.
-    groups = mixed_groups(tied.select(F.xxhash64("root").alias("group"), F.col("node").alias("key")), roots, 3)
-    while not groups.isEmpty():
-        small, large = groups.where(F.col("texts") <= FULL_GROUP), groups.where(F.col("texts") > FULL_GROUP)
-        others = small.select("group", F.col("key").alias("pivot"), F.col("root").alias("other"))
-        asked = small.join(others, "group").where("key < pivot and root != other").select("key", "pivot")
-        parts = None
-        if not large.isEmpty():
-            shingled = map_texts(texts_of(docs, sketches, large.select("key").distinct()),
-                                 lambda: lambda texts: [[shingles_of(t)[0].view(np.int64) for t in texts]],
-                                 "shingles array<bigint>", keep=["key"])
-            stars, parts = split_groups(large, shingled, threshold)
-            asked = asked.union(stars)
-        found = verified_links(docs, sketches, saved(asked.distinct(), "candidates"), threshold)
-        links = saved(links.union(found), "verified")
+    parts = tied.select(F.xxhash64("root").alias("group"), F.lit(0).alias("parent"), F.col("node").alias("key"))
+    held = sets.withColumn("parent", F.lit(0))
+    while True:
+        members = saved(mixed_groups(parts, roots).join(held, ["parent", "key"]).drop("parent"), "groups")
+        if members.isEmpty():
+            return roots
+        found = links_within(members.where(F.col("texts") <= FULL_GROUP), threshold)
+        near, parts, held = split_groups(members.where(F.col("texts") > FULL_GROUP), threshold)
+        links = saved(links.union(found).union(near), "verified")
         roots = connected(links)
-        if parts is None:
-            break
-        groups = mixed_groups(parts, roots)
-    return roots
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
