@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commodex.llm.texts import map_texts, read_table, words_of
+from commodex.llm.texts import map_texts, own_columns, read_table, words_of
 
 WINDOW_WORDS = 10
 # Item words of one automaton (about 100 MB in a worker); more items make more automata.
@@ -169,7 +169,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     texts; documents that consist of them by more than ``max_coverage`` are dropped. All
     other documents stay as they are. ``n_chars``, if there is one, follows the text.
     """
-    marked = benchmark_hits(docs, items, window)
+    renamed, own = own_columns(docs)
+    marked = benchmark_hits(renamed, items, window)
     kept = marked.where(F.size("hit_words") <= max_coverage * F.col("n_words"))
 
     @F.udf("string")
@@ -181,8 +182,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     cleaned = kept.withColumn("text", F.when(touched, changed).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(touched, length).otherwise(F.col("n_chars")))
-    return cleaned.select(*docs.columns)
+        cleaned = cleaned.withColumn("own_n_chars", F.when(touched, length).otherwise(F.col("own_n_chars")))
+    return cleaned.select(*own)
 
 
 def run_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, learnable: Column) -> Tree
     texts = docs.select("doc_id", "text").join(F.broadcast(asked), "doc_id")  # at most 20,000 ids
     rows = map_texts(texts, lambda: lambda batch: [[statistics(t) for t in batch]],
                      "statistics array<double>", keep=["doc_id", "label"]).toPandas().sort_values("doc_id")
-    x = np.array(rows["statistics"].tolist()).reshape(len(rows), -1)
+    x = np.array(rows["statistics"].tolist()).reshape(len(rows), len(statistics(b"")))
     return fit(x, rows["label"].to_numpy(float))
 
 

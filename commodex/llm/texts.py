@@ -35,6 +35,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def own_columns(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``text`` renamed, and the columns that undo it.
+
+    Between the two, columns can be added without replacing any of the same name.
+    """
+    names = {c: "text" if c == "text" else f"own_{c}" for c in docs.columns}
+    return docs.toDF(*names.values()), [F.col(new).alias(old) for old, new in names.items()]
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """crc32 of the id's decimal text, modulo ``folds``; a null id counts as empty text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
