@@ -29,7 +29,7 @@ from commodex.llm.texts import map_texts, read_table
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LOOSE_BLANK = regex.compile(r" (?!\S)")
 # Words, and texts between blanks, whose ids a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 NO_MERGE = 1 << 60
 TREE_LEAVES = 1 << 17  # of the words that are merged at once
 LONG_WORD = 64  # bytes; longer words are merged one by one

@@ -30,7 +30,7 @@ LEAST_SURPRISE = 10.0  # log-likelihood ratio that keeps chance out among a mill
 BEGINNINGS = (3, 4, 5, 7)  # letters; insults take many endings
 CUTOFF = 0.3
 STRETCH = 500  # running words in which occurrences are counted
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 @dataclass
