@@ -76,15 +76,18 @@ def sarima_forecast(y: np.ndarray, horizon: int = HORIZON) -> tuple[np.ndarray,
     return np.array(ext[n:]), "sarima"
 
 
+def forecast_months(last, horizon: int) -> list:
+    """The ``horizon`` months after ``last``."""
+    return [(pd.Timestamp(last) + pd.DateOffset(months=step)).date() for step in range(1, horizon + 1)]
+
+
 def _forecast_rows(pdf: pd.DataFrame, out) -> pd.DataFrame:
     if out is None:
         return pd.DataFrame(columns=["commodity_id", "month", "step", "forecast", "method"])
     values, method = out
-    last = pd.Timestamp(pdf["month"].iloc[-1])
-    steps = np.arange(1, len(values) + 1)
-    months = [(last + pd.DateOffset(months=int(h))).date() for h in steps]
-    return pd.DataFrame({"commodity_id": pdf["commodity_id"].iloc[0], "month": months,
-                         "step": steps.astype("int32"), "forecast": values, "method": method})
+    return pd.DataFrame({"commodity_id": pdf["commodity_id"].iloc[0],
+                         "month": forecast_months(pdf["month"].iloc[-1], len(values)),
+                         "step": np.arange(1, len(values) + 1, dtype="int32"), "forecast": values, "method": method})
 
 
 def price_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -136,25 +139,25 @@ def _seasonal_difference(a: np.ndarray) -> np.ndarray:
     return a[SEASON + 1:] - a[SEASON:-1] - a[1:-SEASON] + a[:-SEASON - 1]
 
 
-def fit_regression_with_seasonal_errors(y: np.ndarray, x: np.ndarray, iterations: int = 100):
+def fit_regression_with_seasonal_errors(y: np.ndarray, x: np.ndarray):
     """``(beta, phi, w, z)`` for w = z @ beta + u, u_t = phi * u_(t-1) + e_t.
 
     ``w`` and ``z`` are the regular-and-seasonal differences of ``y`` and ``x``.
     The conditional sum of squares is minimised by alternating least squares:
-    beta by regression on the phi-filtered differences, phi from the residuals.
+    beta by regression on the phi-filtered differences, phi from the residuals. Each round
+    lowers it; the fit ends once a round no longer does.
     """
     w, z = _seasonal_difference(y), _seasonal_difference(x)
-    phi, beta = 0.0, np.zeros(x.shape[1])
-    for _ in range(iterations):
+    phi, squares = 0.0, np.inf
+    while True:
         beta = np.linalg.lstsq(z[1:] - phi * z[:-1], w[1:] - phi * w[:-1], rcond=None)[0]
         u = w - z @ beta
         den = float(u[:-1] @ u[:-1])
-        new_phi = float(u[1:] @ u[:-1]) / den if den != 0 else 0.0
-        if abs(new_phi - phi) < 1e-12:
-            phi = new_phi
-            break
-        phi = new_phi
-    return beta, phi, w, z
+        phi = float(u[1:] @ u[:-1]) / den if den != 0 else 0.0
+        left = float(((u[1:] - phi * u[:-1]) ** 2).sum())
+        if not left < squares * (1 - 1e-13):
+            return beta, phi, w, z
+        squares = left
 
 
 def sarimax_forecast(y: np.ndarray, x: np.ndarray, x_future: np.ndarray | None = None,

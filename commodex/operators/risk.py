@@ -65,6 +65,8 @@ def two_means(points: DataFrame) -> DataFrame:
 def risk_clusters(features: DataFrame) -> DataFrame:
     """``commodity_id, risk``: 'high' for the group with the higher mean volatility.
 
+    Where both means are equal, the group with the higher mean absolute return is 'high'.
+
     Fewer than two commodities give every row 'low'. The features are written
     to the checkpoint folder first, so each iteration reads a small table
     instead of recomputing the price history.
@@ -74,7 +76,7 @@ def risk_clusters(features: DataFrame) -> DataFrame:
     if usable.limit(2).count() < 2:
         return usable.select("commodity_id", F.lit("low").alias("risk"))
     clustered = two_means(standardise(usable))
-    means = {r["cluster"]: r["v"] for r in clustered.groupBy("cluster").agg(F.avg("volatility").alias("v")).collect()}
+    means = {r["cluster"]: tuple(r)[1:] for r in clustered.groupBy("cluster").agg(*[F.avg(c) for c in FEATURES]).collect()}
     high = max(means, key=lambda k: means[k]) if len(means) == 2 else None
     risk = F.when(F.col("cluster") == F.lit(high), "high").otherwise("low") if high is not None else F.lit("low")
     return clustered.select("commodity_id", risk.alias("risk"))

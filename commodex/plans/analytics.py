@@ -13,6 +13,7 @@ from commodex.operators import risk as R
 from commodex.operators import timeseries as TS
 from commodex.operators.contracts import continuous_prices
 from commodex.operators.html_tables import inflation_series
+from commodex.operators.model_search import forecast_model_search
 from commodex.plans.indicators import policy_rate_series
 from commodex.plans.prices import MERGED_DAILY_SQL
 from commodex.sources.landed import Landing
@@ -68,6 +69,11 @@ def run_price_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FC.price_forecast(FC.filled_monthly_series(run_monthly_bars(spark, root)))
 
 
+def run_forecast_model_search(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve-month forecast of every commodity by the model that forecast its past years best."""
+    return forecast_model_search(FC.filled_monthly_series(run_monthly_bars(spark, root)))
+
+
 def run_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the seasonal and seasonal-naive forecasts on the last year held out."""
     return FC.forecast_backtest(FC.filled_monthly_series(run_monthly_bars(spark, root)))

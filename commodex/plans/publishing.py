@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
 from commodex import schemas
 from commodex.operators import bars as B
@@ -25,6 +25,7 @@ from commodex.session import work_dir
 from commodex.sinks.csv import csv_sink, read_csv
 from commodex.sinks.snapshots import SnapshotTable
 from commodex.sinks.tables import ParquetTarget, TableTarget, table_replace_sink, typed
+from commodex.sinks.versions import VersionedTable
 from commodex.sources.landed import Landing
 
 PRICE_TABLE = "yf_rate"
@@ -153,15 +154,16 @@ def upsert_bars(table: SnapshotTable, incoming: DataFrame, version: int) -> None
 def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str, runs_per_commit: int = 1_000) -> DataFrame:
     """Merge every landed run not merged yet into the long-lived daily table.
 
-    Beside the table stands how many rows of each run were merged: a run with more rows
-    than that is merged again, which changes nothing for its earlier rows. Runs are
-    committed in groups, oldest first, so a restart repeats one group at most. Rows wait
-    in the landing until their run is known. Returns the table as it now is.
+    Beside the table stands how many rows of known instruments each run had when it was
+    merged: a run with more of them is merged again, which changes nothing for its earlier
+    rows. Runs are committed in groups, oldest first, so a restart repeats one group at most.
+    Rows wait in the landing until their run and their instrument are known. Returns the
+    table as it now is.
     """
     land = Landing(spark, landing)
     table = merged_table(f"{target_root}/table")
     merged_runs = SnapshotTable(f"{target_root}/runs", MERGED_RUNS)
-    landed = land.bars().groupBy(F.col("fetch_id").alias("run_id")).agg(F.count("*").alias("landed"))
+    landed = B.known_ticker_semi_join(land.bars(), land.dim()).groupBy(F.col("fetch_id").alias("run_id")).agg(F.count("*").alias("landed"))
     runs = land.runs().groupBy("run_id").agg(F.min("started_at").alias("started_at"))
     done = merged_runs.read(spark)
     pending = (landed.join(runs, "run_id").join(done.withColumnRenamed("landed", "merged"), "run_id", "left")
@@ -170,7 +172,8 @@ def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str, runs_
     backlog = [(r["run_id"], r["landed"]) for r in pending.orderBy("started_at", "run_id").collect()]
     for start in range(0, len(backlog), runs_per_commit):
         group = spark.createDataFrame(backlog[start:start + runs_per_commit], MERGED_RUNS)
-        bars = land.bars().join(group.select(F.col("run_id").alias("fetch_id")), "fetch_id", "left_semi")
+        ids = [run_id for run_id, _ in backlog[start:start + runs_per_commit]]
+        bars = land.bars().where(F.col("fetch_id").between(min(ids), max(ids))).join(group.select(F.col("run_id").alias("fetch_id")), "fetch_id", "left_semi")
         incoming = B.latest_versions(B.known_bars_with_runs(bars, land.dim(), land.runs(), "inner"),
                                      ["commodity_id", "date"])
         version = (table.latest_version(spark) or 0) + 1
@@ -222,6 +225,19 @@ def run_commodity_prices(spark: SparkSession, root: str) -> DataFrame:
     return table_replace_sink(commodity_prices(land.bars(), land.dim(), land.runs()), PRICE_TABLE, target)
 
 
+def run_price_table_versions(spark: SparkSession, root: str, loads: int = 5, keep: int = 3) -> DataFrame:
+    """Replays the price table's loads of the last trading days; the versions that remain, by ``as_of``."""
+    land = Landing(spark, root)
+    table = VersionedTable(spark, work_dir(spark, "price_versions"), keep)
+    days = (B.known_ticker_semi_join(land.bars(), land.dim()).select(B.trading_day(F.col("Date")).alias("day")).distinct()
+            .orderBy(F.desc("day")).limit(loads).collect())
+    for day in sorted(row.day for row in days):
+        table.load(commodity_prices(land.bars(), land.dim(), land.runs(), as_of=day), day.isoformat())
+    if not days:
+        return spark.createDataFrame([], StructType([StructField("as_of", DateType()), *schemas.PRICE_TABLE.fields]))
+    return table.read_all().withColumn("version", F.to_date("version")).withColumnRenamed("version", "as_of")
+
+
 def run_policy_rate_series(spark: SparkSession, root: str) -> DataFrame:
     """Build the policy-rate table and replace the published ``bi_rate``; returns it read back."""
     target = ParquetTarget(work_dir(spark, "published"))

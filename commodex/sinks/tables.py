@@ -7,6 +7,7 @@ the frame; writing five rows and then three leaves three.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,9 @@ class ParquetTarget(TableTarget):
 class JdbcTarget(TableTarget):
     """Tables in a JDBC database.
 
-    ``mode('overwrite')`` without ``truncate`` drops and recreates the table
-    from the frame's schema. Writes run in parallel from the partitions,
-    ``batchsize`` rows per round trip.
+    A replace fills a new table beside the old one, in parallel from the partitions, and then
+    swaps their names in one transaction. A build or write that fails leaves the old rows; the
+    next replace takes the unfinished table's place.
     """
 
     url: str
@@ -64,8 +65,47 @@ class JdbcTarget(TableTarget):
     batchsize: int = 10_000
 
     def replace(self, df: DataFrame, table: str) -> None:
-        (df.write.mode("overwrite").option("truncate", "false").option("batchsize", self.batchsize)
-         .jdbc(self.url, table, properties=dict(self.properties)))
+        new, old = f"{table}_new", f"{table}_old"
+        df.write.mode("overwrite").option("batchsize", self.batchsize).jdbc(self.url, new, properties=dict(self.properties))
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        with self._transaction(df.sparkSession) as connection:
+            tables = self._tables(connection)
+            swap = [rename.format(new, table)]
+            if table.lower() in tables:
+                swap = [rename.format(table, old), *swap, f"DROP TABLE {old}"]
+            for command in swap:
+                statement = connection.createStatement()
+                statement.execute(command)
+                statement.close()
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession):
+        """A connection whose changes take effect together, or not at all."""
+        jvm, properties = spark._jvm, spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, str(value))
+        if driver := self.properties.get("driver"):
+            loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+            connection = loader.loadClass(driver).newInstance().connect(self.url, properties)
+        else:
+            connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    @staticmethod
+    def _tables(connection) -> set[str]:
+        """Lower-case names of the tables in the connection's schema."""
+        found, rows = set(), connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
+        while rows.next():
+            found.add(rows.getString("TABLE_NAME").lower())
+        return found
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.option("pushDownPredicate", "false").jdbc(self.url, table, properties=dict(self.properties))

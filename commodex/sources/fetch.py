@@ -14,11 +14,17 @@ import json
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+from commodex.session import work_dir
 
 FETCH_SCHEMA = "location string, status int, body string"
 
@@ -37,22 +43,63 @@ def urllib_fetcher(location: str, timeout: float) -> tuple[int, str]:
         return 0, str(getattr(err, "reason", err))
 
 
-def payload_fetch(locations: DataFrame, fetcher: Fetcher = urllib_fetcher, timeout: float = 30.0,
-                  threads: int = 8, partitions: int | None = None) -> DataFrame:
-    """One ``location, status, body`` row per input location, fetched on executors."""
-    locs = locations.select("location")
-    if partitions:
-        locs = locs.repartition(partitions)
+def responses(locations: DataFrame, fetcher: Fetcher = urllib_fetcher, timeout: float = 30.0, threads: int = 8) -> DataFrame:
+    """``locations`` with status, body and requested_at (UTC) of one request each.
+
+    A fetcher that raises counts as status 0 with the error's text, so no location stops the others.
+    """
+    schema = StructType(locations.schema.fields + StructType.fromDDL("status int, body string, requested_at timestamp_ntz").fields)
+
+    def ask(location: str) -> tuple[int, str, datetime]:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        try:
+            return *fetcher(location, timeout), now
+        except Exception as err:
+            return 0, str(err), now
 
     def fetch_batches(batches):
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
-                results = list(pool.map(lambda loc: fetcher(loc, timeout), pdf["location"]))
-                yield pd.DataFrame({"location": pdf["location"],
-                                    "status": pd.Series([r[0] for r in results], dtype="int32"),
-                                    "body": [r[1] for r in results]})
+                for start in range(0, len(pdf), 8 * threads):  # so many bodies are in memory at once
+                    part = pdf.iloc[start:start + 8 * threads].reset_index(drop=True)
+                    got = pd.DataFrame(list(pool.map(ask, part["location"])), columns=["status", "body", "requested_at"])
+                    yield pd.concat([part, got.astype({"status": "int32"})], axis=1)
+
+    return locations.mapInPandas(fetch_batches, schema)
+
 
-    return locs.mapInPandas(fetch_batches, FETCH_SCHEMA)
+def payload_fetch(locations: DataFrame, fetcher: Fetcher = urllib_fetcher, timeout: float = 30.0,
+                  threads: int = 8, partitions: int | None = None) -> DataFrame:
+    """One ``location, status, body`` row per input location, fetched on executors."""
+    asked = locations.select("location")
+    return responses(asked.repartition(partitions) if partitions else asked, fetcher, timeout, threads).select(
+        "location", "status", "body")
+
+
+def fetch_and_land(locations: DataFrame, table: str, fetcher: Fetcher = urllib_fetcher, timeout: float = 30.0,
+                   threads: int = 8) -> None:
+    """Requests every location once and appends the responses to the landed table at ``table``.
+
+    A landed row has a new ``doc_id``, the columns of ``locations`` but ``location``, and
+    requested_at, status and body; errors land like other responses. Responses are first
+    written to the session's shared folder: a repeated task asks again, but only one of its
+    answers lands. Ids go on from the table's largest; one run at a time may append to a table.
+    """
+    spark, staged = locations.sparkSession, work_dir(locations.sparkSession, "responses")
+    answered = responses(locations, fetcher, timeout, threads).drop("location")
+    answered.write.parquet(staged)
+    rows = spark.read.schema(answered.schema).parquet(staged).select("*", F.col("_metadata.file_path").alias("_file"),
+                                                                      F.col("_metadata.row_index").alias("_row"))
+    try:
+        last = spark.read.schema("doc_id long").parquet(table).agg(F.max("doc_id")).first()[0] or 0
+    except AnalysisException:  # the first responses of this table
+        last = 0
+    # One row per file.
+    files = rows.groupBy("_file").agg(F.count("*").alias("rows")).withColumn(
+        "before", F.sum("rows").over(Window.orderBy("_file")) - F.col("rows"))
+    carried = [c for c in answered.columns if c not in ("requested_at", "status", "body")]
+    (rows.join(files, "_file").select((F.col("before") + F.col("_row") + last + 1).alias("doc_id"), *carried,
+                                      "requested_at", "status", "body").write.mode("append").parquet(table))
 
 
 class PayloadDataSource(DataSource):

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from commodex import schemas
 
 
-
 def empty_values() -> Column:
     """An empty value map."""
     return F.create_map().cast("map<string,string>")
@@ -31,8 +30,8 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 
-# A number that is a member's value; a quoted text never has an unescaped quote before the colon.
-BARE_NUMBER = r'(?<!\\)"\s*:\s*(-?[0-9][0-9.eE+-]*)(?=\s*[,}\]])'
+# A number, after whatever strings and other characters stand between it and the number before.
+NEXT_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parsed_indicator_body(body: Column) -> Column:
@@ -40,7 +39,7 @@ def parsed_indicator_body(body: Column) -> Column:
 
     Numbers are quoted first, so that a value keeps its digits as written (``8.50``, ``1e3``).
     """
-    return F.from_json(F.regexp_replace(body, BARE_NUMBER, '":"$1"'), schemas.INDICATOR_BODY)
+    return F.from_json(F.regexp_replace(body, NEXT_NUMBER, '$1"$2"'), schemas.INDICATOR_BODY)
 
 
 def with_parsed_body(docs: DataFrame) -> DataFrame:

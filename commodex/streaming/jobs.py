@@ -59,18 +59,36 @@ def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True)
     return query
 
 
+def waiting_bars(target: str) -> SnapshotTable:
+    """Bars whose fetch run or instrument has not landed yet, in a bucket per month of landing.
+
+    A batch rewrites only the months from which bars are taken up or to which it adds some.
+    """
+    return SnapshotTable(f"{target}/waiting", schemas.FUTURES_BARS, F.date_format("fetched_at", "yyyy-MM"))
+
+
+def _marked(bars: DataFrame, land: Landing) -> DataFrame:
+    """``bars`` with ``ready``: whether both their fetch run and their instrument have landed."""
+    runs = land.runs().select(F.col("run_id").alias("fetch_id"), F.lit(True).alias("run")).distinct()
+    tickers = land.dim().select("ticker", F.lit(True).alias("instrument")).distinct()
+    return (bars.join(runs, "fetch_id", "left").join(tickers, "ticker", "left")
+            .select(*schemas.FUTURES_BARS.names, F.expr("run is not null and instrument is not null").alias("ready")))
+
+
 def _with_waiting(batch: DataFrame, land: Landing, waiting: SnapshotTable, version: int) -> DataFrame:
-    """The bars of a batch, and of earlier ones, whose fetch run has landed; the others wait on."""
+    """The bars of a batch, and of earlier ones, whose run and instrument have landed; the others wait on."""
     spark = batch.sparkSession
-    bars = waiting.read(spark, before=version).unionByName(batch.select(*schemas.FUTURES_BARS.names))
-    runs = land.runs().select(F.col("run_id").alias("fetch_id")).distinct()
-    waiting.commit(bars.join(runs, "fetch_id", "left_anti"), version, buckets=whole_table(spark))
-    return bars.join(runs, "fetch_id", "left_semi")
+    new = _marked(batch.select(*schemas.FUTURES_BARS.names), land)
+    held = _marked(waiting.read(spark, before=version), land)
+    touched = waiting.bucket_of(new.where("not ready").union(held.where("ready"))).select("_bucket").distinct()
+    rest = _marked(waiting.read(spark, before=version, buckets=touched), land).union(new).where("not ready")
+    waiting.commit(rest, version, buckets=touched)
+    return held.union(new).where("ready").drop("ready")
 
 
 def _stream_bars(land: Landing, waiting: SnapshotTable, handle, checkpoint: str, max_files: int | None,
                  available_now: bool):
-    """Runs ``handle(bars, version)`` on every batch, and first on bars whose run landed since the last one.
+    """Runs ``handle(bars, version)`` on every batch, and first on bars that can be taken up since the last one.
 
     Batches take odd versions. The even one after a batch is for bars that waited; doing it
     again starts from the same waiting bars, so it can be repeated.
@@ -78,8 +96,7 @@ def _stream_bars(land: Landing, waiting: SnapshotTable, handle, checkpoint: str,
     spark, latest = land.spark, waiting.latest_version(land.spark)
     if latest is not None:
         version = latest + latest % 2
-        runs = land.runs().select(F.col("run_id").alias("fetch_id"))
-        if waiting.read(spark, before=version).join(runs, "fetch_id", "left_semi").limit(1).count():
+        if not _marked(waiting.read(spark, before=version), land).where("ready").isEmpty():
             handle(spark.createDataFrame([], schemas.FUTURES_BARS), version)
     return _run(land.stream("futures_bars", max_files), lambda batch, i: handle(batch, 2 * i + 1), checkpoint, available_now)
 
@@ -93,7 +110,7 @@ def streaming_bar_upsert(spark: SparkSession, landing: str, target: str, checkpo
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the merged daily price table at ``target`` current from streamed landed bars."""
     land = Landing(spark, landing)
-    table, waiting = merged_table(target), SnapshotTable(f"{target}/waiting", schemas.FUTURES_BARS)
+    table, waiting = merged_table(target), waiting_bars(target)
 
     def handle(batch: DataFrame, version: int) -> None:
         upsert_bars(table, _batch_winners(_with_waiting(batch, land, waiting, version), land), version)
@@ -112,7 +129,7 @@ def streaming_ytd_volume(spark: SparkSession, landing: str, target: str, checkpo
     land = Landing(spark, landing)
     daily = merged_table(f"{target}/daily")
     ytd = SnapshotTable(f"{target}/ytd", YTD_VOLUME, F.year("month"))
-    waiting = SnapshotTable(f"{target}/waiting", schemas.FUTURES_BARS)
+    waiting = waiting_bars(target)
 
     def handle(batch: DataFrame, version: int) -> None:
         incoming = _batch_winners(_with_waiting(batch, land, waiting, version), land).persist()

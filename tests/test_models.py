@@ -26,6 +26,13 @@ def test_risk_clusters_recover_planted_classes(spark):
     assert got == {1: "low", 2: "low", 3: "low", 4: "low", 5: "high", 6: "high", 7: "high"}
 
 
+def test_risk_clusters_of_equal_volatility(spark):
+    # Made-up features: both groups are equally volatile, one has larger daily moves.
+    rows = [(i, 100, 0.2, 0.1 if i < 4 else 0.4) for i in range(1, 7)]
+    got = dict(spark_rows(R.risk_clusters(features(spark, rows))))
+    assert got == {1: "low", 2: "low", 3: "low", 4: "high", 5: "high", 6: "high"}
+
+
 def test_risk_clusters_single_commodity_is_low(spark):
     got = spark_rows(R.risk_clusters(features(spark, [(1, 50, 0.2, 0.1), (2, 1, None, 0.1)])))
     assert got == [(1, "low")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import tempfile
 import uuid
 
@@ -11,11 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from commodex import schemas
+from commodex.operators.bars import daily_bars
 from commodex.plans import publishing as PUB
+from commodex.plans.prices import commodity_prices
 from commodex.sinks.csv import csv_sink, read_csv
 from commodex.sinks.snapshots import SnapshotTable
-from commodex.sources.landed import Landing
 from commodex.sinks.tables import JdbcTarget, ParquetTarget, table_replace_sink
+from commodex.sinks.versions import VersionedTable
+from commodex.sources.landed import Landing
 from conftest import spark_rows
 
 
@@ -67,6 +71,83 @@ def test_jdbc_table_replace_on_embedded_database(spark):
     assert same(spark_rows(back), rows)
 
 
+def test_failed_database_loads_leave_the_old_rows(spark):
+    url = f"jdbc:derby:memory:commodex_{uuid.uuid4().hex[:8]};create=true"
+    target = JdbcTarget(url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    rows = prices(spark, 5).withColumn("open", F.lit(2.0)).withColumn("close", F.lit(2.0))  # this database has no NaN
+    target.replace(rows.limit(4), "yf_rate")
+    failing = rows.withColumn("close", F.raise_error(F.lit("made up for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up"):
+        target.replace(failing, "yf_rate")
+    assert target.read(spark, "yf_rate").count() == 4
+    with pytest.raises(Exception):
+        with target._transaction(spark) as connection:
+            connection.createStatement().execute("DROP TABLE yf_rate")
+            raise RuntimeError("made up for the test")
+    assert target.read(spark, "yf_rate").count() == 4
+    target.replace(rows.limit(2), "yf_rate")
+    assert target.read(spark, "yf_rate").count() == 2
+
+
+def test_versions_of_a_table(spark):
+    root = scratch()
+    table = VersionedTable(spark, root, keep=2)
+    for rows, label in [(1, "mon"), (2, "tue"), (3, "tue"), (4, "wed")]:
+        table.load(prices(spark, rows), label)
+    failing = prices(spark, 5).withColumn("close", F.raise_error(F.lit("made up for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up"):
+        table.load(failing, "thu")
+    assert list(table.versions()) == ["tue", "wed"]
+    assert (table.read().count(), table.read("tue").count(), table.read_all().count()) == (4, 3, 7)
+    folders = {f for f in os.listdir(f"{root}/data") if os.path.exists(f"{root}/data/{f}/_SUCCESS")}
+    assert folders == {f.split("/")[1] for f in table.versions().values()} and table.leftovers() == []
+    later = VersionedTable(spark, root, keep=2)
+    later.load(prices(spark, 6), "fri")
+    assert list(later.versions()) == ["wed", "fri"] and later.read().count() == 6
+    assert len(later.leftovers()) == 3 and os.path.exists(later.leftovers()[-1])  # another run wrote them
+
+
+def test_price_table_versions_equal_their_loads(spark, odd):
+    land = Landing(spark, odd)
+    rows = PUB.run_price_table_versions(spark, odd)
+    days = sorted(r.as_of for r in rows.select("as_of").distinct().collect())
+    assert 0 < len(days) <= 3
+    for day in days:
+        expected = commodity_prices(land.bars(), land.dim(), land.runs(), as_of=day)
+        assert same(spark_rows(rows.where(F.col("as_of") == day).drop("as_of")), spark_rows(expected))
+
+
+def test_bars_of_instruments_that_are_added_late(spark, sf01):
+    land, folder, root = Landing(spark, sf01), scratch(), scratch()
+    for table in ("fetch_runs", "futures_bars"):
+        spark.read.parquet(f"{sf01}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    early = F.col("commodity_id") % 2 == 0
+    land.dim().where(early).write.parquet(f"{folder}/commodity_dim.parquet")
+    PUB.bars_merge_upsert(spark, folder, root)
+    land.dim().where(~early).write.mode("append").parquet(f"{folder}/commodity_dim.parquet")
+    merged = PUB.bars_merge_upsert(spark, folder, root)
+    assert same(spark_rows(merged), spark_rows(daily_bars(land.bars(), land.dim(), land.runs())))
+
+
+def test_a_merge_that_stopped_midway(spark, sf01, monkeypatch):
+    root, commit, groups = scratch(), PUB.upsert_bars, []
+
+    def stops(table, incoming, version):
+        groups.append(version)
+        if len(groups) == 3:
+            raise OSError("made up for the test")
+        commit(table, incoming, version)
+
+    land = Landing(spark, sf01)
+    step = land.runs().count() // 4 + 1
+    monkeypatch.setattr(PUB, "upsert_bars", stops)
+    with pytest.raises(OSError):
+        PUB.bars_merge_upsert(spark, sf01, root, runs_per_commit=step)
+    merged = PUB.bars_merge_upsert(spark, sf01, root, runs_per_commit=step)
+    assert 4 <= len(groups) <= 5  # two groups were not merged again
+    assert same(spark_rows(merged), spark_rows(daily_bars(land.bars(), land.dim(), land.runs())))
+
+
 def test_publish_tables_continues_after_a_failure_then_raises(spark):
     target = ParquetTarget(scratch())
 

@@ -98,6 +98,22 @@ def test_bar_upsert_equals_batch_merge(spark, sf01, streamed):
     assert merged_table(f"{streamed}/bars/target").latest_version(spark) >= 3
 
 
+def test_bars_wait_for_their_run_and_instrument(spark, sf01):
+    land, folder, work = Landing(spark, sf01), scratch(), scratch()
+    early = {"commodity_dim": F.col("commodity_id") % 2 == 0, "fetch_runs": F.col("run_id") % 3 > 0}
+    land.bars().write.parquet(f"{folder}/futures_bars.parquet")
+    for table, rule in early.items():
+        land.read(table).where(rule).write.parquet(f"{folder}/{table}.parquet")
+    for table in [None, *early]:
+        if table:
+            land.read(table).where(~early[table]).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        S.streaming_bar_upsert(spark, folder, f"{work}/target", f"{work}/checkpoint")
+    merged = merged_table(f"{work}/target").read(spark).select(*schemas.MERGED_BARS.names)
+    assert rows_equal(spark_rows(merged), spark_rows(B.daily_bars(land.bars(), land.dim(), land.runs())))
+    left = S.waiting_bars(f"{work}/target").read(spark)
+    assert left.count() == land.bars().join(land.dim(), "ticker", "left_anti").count()
+
+
 def test_ytd_volume_equals_batch(spark, sf01, streamed):
     land = Landing(spark, sf01)
     batch = demand_price_ytd(B.daily_bars(land.bars(), land.dim(), land.runs())) \
