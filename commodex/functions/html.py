@@ -30,7 +30,7 @@ def html_unescape(texts: pd.Series) -> pd.Series:
     return texts.map(unescape_once)
 
 
-class _TableCollector(HTMLParser):
+class TableCollector(HTMLParser):
     """Collects every ``<tr>`` with its class tokens and the text of its ``<td>`` cells.
 
     A cell's text is each text piece inside it (nested tags included) stripped
@@ -85,7 +85,7 @@ def table_rows(markup: str | None) -> list[tuple[list[str], list[str]]]:
     """``(classes, cell texts)`` of every ``<tr>`` in ``markup``, in document order."""
     if not markup:
         return []
-    collector = _TableCollector()
+    collector = TableCollector()
     collector.feed(markup)
     collector.close()
     return [(classes, ["".join(pieces) for pieces in cells]) for classes, cells in collector.rows]

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from commodex import schemas
 from commodex.functions import html as H
 from commodex.functions.html import table_rows, unescape_once
+from commodex.functions.html_grid import grids_of_documents
 from commodex.functions import months as M
 from commodex.functions.numbers import blank_fill, numeric_cast
 from commodex.sources.payloads import embedded_table, is_json_object, static_table_scan
@@ -221,10 +222,16 @@ def cell_text(unescaped: DataFrame) -> DataFrame:
     return unescaped.where(F.col("text") != "").mapInPandas(H.cells_of_documents, schemas.HTML_CELL)
 
 
+def merged_cell_tables(unescaped: DataFrame) -> DataFrame:
+    """One row per ``<tr>`` with merged cells repeated wherever they reach: ``doc_id, row_idx, cells``."""
+    return unescaped.where(F.col("text") != "").mapInPandas(grids_of_documents, "doc_id long, row_idx int, cells array<string>")
+
+
 __all__ = [
     "HEADER_CLASS", "LEADING_ROWS", "parse_documents", "header_of", "kept_rows", "html_table_rows",
     "header_row_select", "skip_leading_rows", "row_arity_filter", "document_grid", "unpivot_grid",
     "rows_to_wide", "table_precheck_reason", "gated_table_docs", "newest_accepted_tables",
     "inflation_cells", "inflation_series", "inflation_warehouse", "html_unescape", "cell_text",
+    "merged_cell_tables",
     "static_table_scan",
 ]

@@ -13,9 +13,12 @@ from commodex.operators import risk as R
 from commodex.operators import timeseries as TS
 from commodex.operators.contracts import continuous_prices
 from commodex.operators.html_tables import inflation_series
+from commodex.operators.levels import price_levels
 from commodex.operators.model_search import forecast_model_search
+from commodex.operators.risk_history import monthly_summaries, risk_history
 from commodex.plans.indicators import policy_rate_series
 from commodex.plans.prices import MERGED_DAILY_SQL
+from commodex.session import work_dir
 from commodex.sources.landed import Landing
 
 # The rupiah-dollar pair of the macro panel.
@@ -86,6 +89,18 @@ def run_price_forecast_with_macro(spark: SparkSession, root: str) -> DataFrame:
     return FC.price_forecast_with_regressors(FC.regressor_series(aligned, regressors), regressors)
 
 
+def run_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    """When each commodity's price moved to a new level, and by how much."""
+    return price_levels(daily(spark, root))
+
+
+def run_risk_history(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Risk and demand over the trailing year at every month, from stored monthly summaries."""
+    path = work_dir(spark, "monthly_summaries")
+    monthly_summaries(daily(spark, root)).write.parquet(path)
+    return risk_history(spark.read.parquet(path), months)
+
+
 def run_fx_daily_mid(spark: SparkSession, root: str) -> DataFrame:
     """Daily mid rate per currency pair from distinct valid quotes."""
     return FX.fx_daily_mid(Landing(spark, root).quotes())

@@ -142,3 +142,8 @@ def run_numeric_cast(spark: SparkSession, root: str) -> DataFrame:
     indicator = obs.select(F.lit("indicator").alias("source"), "doc_id", F.lit(0).alias("row_idx"),
                            F.col("time_period").alias("item"), numeric_cast(F.col("value")).alias("number"))
     return table.unionByName(indicator)
+
+
+def run_merged_cell_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed HTML table as a full grid, so that rows with merged cells keep their width."""
+    return T.merged_cell_tables(T.html_unescape(_scan(spark, root)))
