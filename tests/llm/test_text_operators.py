@@ -240,7 +240,25 @@ def test_licences_follow_ordered_rules(spark):
 LICENCE_SENTENCES = {
     "all-rights-reserved": "All rights reserved",
     "copyright": "Copyright (c) 2020 Someone",
-    "spdx-{v}": "SPDX-License-Identifier MIT",
+    "isc-as-is": "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE",
+    "isc-named": "Available under the ISC license",
+    "epl-{v}": "This program is made available under the terms of the Eclipse Public License v. 2.0",
+    "boost-{v}": "Distributed under the Boost Software License, Version 1.0",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                   "and accompanying documentation covered by this license (the \"Software\") to use it",
+    "zlib-as-is": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+                  "to alter it and redistribute it freely, subject to the following restrictions",
+    "zlib-named": "Released under the zlib license",
+    "cc0": "To the extent possible under law this is dedicated under CC0 1.0",
+    "gpl-{v}-named": "Covered by version 2 of the GNU General Public License",
+    "lgpl-{v}-named": "Covered by version 2.1 of the GNU Lesser General Public License",
+    "agpl-{v}-named": "Covered by version 3 of the GNU Affero General Public License",
+    "lgpl-or-later-{v}": "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                         "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any "
+                         "later version",
+    "agpl-or-later-{v}": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                         "either version 3 of the License, or (at your option) any later version",
     "mit-named": "Released under the MIT licence",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                  "documentation files (the \"Software\"), to deal in the Software without restriction, and so on",
@@ -256,7 +274,7 @@ LICENCE_SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                   "following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-endorsement": "Neither the name of the holder may be used to endorse or promote products derived from this software at all",
-    "bsd-as-is": "This software is provided by the copyright holders and contributors \"as is\" and so on",
+    "bsd-as-is": "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties are disclaimed",
     "bsd-named-{v}": "Distributed under the BSD 3-Clause License",
     "apache-named-{v}": "Licensed under the Apache License, Version 2.0",
     "apache-compliance": "you may not use this file except in compliance with the License",
@@ -266,7 +284,7 @@ LICENCE_SENTENCES = {
     "agpl-named-{v}": "Available under the GNU Affero General Public License v3",
     "gpl-or-later-{v}": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                         "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "mpl-{v}": "This Source Code Form is subject to the terms of the Mozilla Public License, v 2.0",
+    "mpl-{v}": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-{v}": "This dataset is released under CC BY 4.0",
     "public-domain": "This is free and unencumbered software released into the public domain",
 }
@@ -279,6 +297,41 @@ def test_every_licence_sentence_is_recognised(name):
         assert name in [found for found, _ in licences.sentence_ids(text.encode())]
 
 
+NOTICES_AS_WRITTEN = {
+    "// SPDX-License-Identifier: MIT\npackage main": ["MIT"],
+    "/* SPDX-License-Identifier: (GPL-2.0-or-later OR Apache-2.0) */ int x;": ["GPL-2.0-or-later", "Apache-2.0"],
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+    "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License "
+    "as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.":
+        ["GPL-2.0-or-later"],
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+    "Text under Creative Commons Attribution-NonCommercial-ShareAlike 3.0.": ["CC-BY-NC-SA-3.0"],
+    "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+    "provided that the above\ncopyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED "
+    "\"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH\nREGARD TO THIS SOFTWARE.": ["ISC"],
+    "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the "
+    "License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0": ["Apache-2.0"],
+    "                                 Apache License\n                           Version 2.0, January 2004": ["Apache-2.0"],
+    "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": ["GPL-3.0-only"],
+    "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999": ["LGPL-2.1-only"],
+    "Mozilla Public License Version 2.0\n==================================": ["MPL-2.0"],
+    "Boost Software License - Version 1.0 - August 17th, 2003": ["BSL-1.0"],
+    "Eclipse Public License - v 2.0": ["EPL-2.0"],
+    "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable for "
+    "any damages\narising from the use of this software.\n\nPermission is granted to anyone to use this software for any "
+    "purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following "
+    "restrictions:": ["Zlib"],
+    "The licence of a pub is under the mayor's control. Version 2.0 is permitted.": [],
+}
+
+
+@pytest.mark.parametrize("text", NOTICES_AS_WRITTEN)
+def test_notices_as_people_write_them(text):
+    assert licences.licences_of(licences.sentence_ids(text.encode())) == NOTICES_AS_WRITTEN[text]
+
+
 def test_creative_commons_notices_are_found():
     texts = ["This dataset is released under CC BY 4.0.", "Made available under Creative Commons BY-SA 4.0."]
     assert [licences.licences_of(licences.sentence_ids(t.encode())) for t in texts] == [["CC-BY-4.0"], ["CC-BY-SA-4.0"]]
