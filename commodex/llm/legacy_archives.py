@@ -62,38 +62,44 @@ def arc_records(stream) -> Iterator[dict]:
         yield dict(zip(names, values)) | {"offset": start, "body": body}
 
 
+ARC_SCHEMA = ("path string, record_id string, url string, ip string, date string, mime string, http_headers string, "
+              "payload binary, payload_bytes bigint, payload_digest string")
+ARC_COLUMNS = [part.split()[0] for part in ARC_SCHEMA.split(", ")]
+
+
+def read_records(path: str) -> Iterator[tuple]:
+    """The records of the ARC file at ``path``, as rows of ``ARC_SCHEMA``."""
+    with open_file(path) as stream:
+        for r in arc_records(unpacked(stream)):
+            headers, blank, payload = r["body"].partition(b"\r\n\r\n")
+            if not (blank and headers.startswith(b"HTTP/")):
+                headers, payload = b"", r["body"]
+            yield (path, f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{r['offset']}')}", r["URL"], r["IP-address"],
+                   r["Archive-date"], r["Content-type"], headers.decode("utf-8", "replace"), payload, len(payload),
+                   hashlib.sha1(payload).hexdigest())
+
+
 def read_arc(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """One row per record of the ARC files in column ``path``.
 
     ``http_headers`` and ``payload`` part the body of an HTTP response; another body is all
     payload. Without ``payloads`` that column is null, for passes that only need digests.
     """
-    schema = ("record_id string, url string, ip string, date string, mime string, http_headers string, "
-              "payload binary, payload_bytes bigint, payload_digest string")
-    types = [pa.string()] * 6 + [pa.binary(), pa.int64(), pa.string()]
-    names = [part.split()[0] for part in schema.split(", ")]
+    types, payload = [pa.string()] * 7 + [pa.binary(), pa.int64(), pa.string()], ARC_COLUMNS.index("payload")
 
     def read(batches):
-        for batch in batches:
-            for path in batch.column(0).to_pylist():
-                rows, held = [], 0
-                with open_file(path) as stream:
-                    for r in arc_records(unpacked(stream)):
-                        headers, blank, payload = r["body"].partition(b"\r\n\r\n")
-                        if not (blank and headers.startswith(b"HTTP/")):
-                            headers, payload = b"", r["body"]
-                        rows.append((f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{r['offset']}')}", r["URL"],
-                                     r["IP-address"], r["Archive-date"], r["Content-type"],
-                                     headers.decode("utf-8", "replace"), payload if payloads else None, len(payload),
-                                     hashlib.sha1(payload).hexdigest()))
-                        held += len(r["body"])
-                        if held > 4_000_000:
-                            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                            rows, held = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+            rows, held = [], 0
+            for row in read_records(path):
+                rows.append(row if payloads else (*row[:payload], None, *row[payload + 1:]))
+                held += len(row[payload]) if payloads else 500
+                if held > 4_000_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ARC_COLUMNS)
+                    rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ARC_COLUMNS)
 
-    return paths.select("path").mapInArrow(read, schema)
+    return paths.select("path").mapInArrow(read, ARC_SCHEMA)
 
 
 def warc_record(record: dict) -> bytes:
@@ -128,26 +134,30 @@ def convert(paths: DataFrame, folder: str, preference: Column) -> DataFrame:
     record id) is stored, and the others become revisits of it.
     """
     light = saved(read_arc(paths, payloads=False).withColumn("preference", preference)
-                  .select("record_id", "payload_digest", "payload_bytes", "preference"), "arc_records")
+                  .select("path", "record_id", "payload_digest", "payload_bytes", "preference"), "arc_records")
     stored = (light.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).groupBy("payload_digest")
               .agg(F.max(F.struct("preference", "record_id")).alias("best"), F.count("*").alias("records"))
               .where("records > 1").select("payload_digest", F.col("best.record_id").alias("refers_to")))
-    revisits = light.join(stored, "payload_digest").where("record_id != refers_to").select("record_id", "refers_to")
+    # Payloads stay where they are: each file's writer gets the list of its revisits.
+    revisits = (light.join(stored, "payload_digest").where("record_id != refers_to").groupBy("path")
+                .agg(F.collect_list(F.struct("record_id", "refers_to")).alias("revisits")))
+    files = paths.select("path").join(revisits, "path", "left").repartition(paths.rdd.getNumPartitions())
 
     def write(batches):
         members, held = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                for record in batch.slice(start, 64).to_pylist():
-                    members.append(gzip.compress(warc_record(record), 1))
-                    held += len(members[-1])
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            refers_to = {r["record_id"]: r["refers_to"] for r in file["revisits"] or []}
+            for row in read_records(file["path"]):
+                record = dict(zip(ARC_COLUMNS, row))
+                members.append(gzip.compress(warc_record(record | {"refers_to": refers_to.get(record["record_id"])}), 1))
+                held += len(members[-1])
                 if held >= FILE_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array([write_file(folder, "records.warc.gz", b"".join(members))])], ["path"])
                     members, held = [], 0
         if members:
             yield pa.RecordBatch.from_arrays([pa.array([write_file(folder, "records.warc.gz", b"".join(members))])], ["path"])
 
-    return saved(read_arc(paths).join(revisits, "record_id", "left").mapInArrow(write, "path string"), "warc_files")
+    return saved(files.mapInArrow(write, "path string"), "warc_files")
 
 
 def read_warc(paths: DataFrame) -> DataFrame:
