@@ -29,7 +29,7 @@ THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 # 20 bands of 4 registers miss a pair of similarity 0.8 once in 38,000 times.
 BANDS, BAND_REGISTERS = 20, 4
-FULL_GROUP = 256  # texts; groups up to this size are compared text by text
+FULL_GROUP = 512  # texts; groups up to this size are compared text by text
 
 U64 = np.uint64
 STEP = U64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -146,12 +146,11 @@ def connected(links: DataFrame) -> DataFrame:
     def smallest(edges: DataFrame) -> DataFrame:
         return edges.join(edges.groupBy("a").agg(F.min("b").alias("low")), "a")
 
-    edges, before = saved(links.select("a", "b").where("a != b").distinct(), "links"), None
+    edges, before = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
+                          "links"), None
     while True:
-        both_ways = edges.union(edges.select("b", "a")).distinct()
-        larger = smallest(both_ways).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        downward = larger.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        lowest = smallest(downward.distinct())
+        larger = smallest(edges.union(edges.select("b", "a"))).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        lowest = smallest(larger.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
         rewired = lowest.select("a", "low").union(lowest.select("b", "low")).toDF("a", "b")
         edges = saved(rewired.where("a != b").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -160,6 +159,12 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def joined_roots(roots: DataFrame, found: DataFrame) -> DataFrame:
+    """``roots`` after the links ``found`` between its classes, or texts of none, were added."""
+    found = saved(found, "verified")
+    return roots if found.isEmpty() else connected(roots.toDF("a", "b").union(found))
+
+
 def mixed_groups(groups: DataFrame, roots: DataFrame, least: int = 2) -> DataFrame:
     """The rows of groups of at least ``least`` texts in several classes, with root and texts (their number)."""
     tagged = groups.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -250,16 +255,13 @@ def all_links(docs: DataFrame, sketches: DataFrame, threshold: float) -> DataFra
     """(node, root) of the texts that are linked, over every link between texts that agree in a band."""
     pairs = saved(candidate_pairs(sketches), "candidates")
     shingled = saved(shingle_sets(docs, sketches, pairs.select("key").union(pairs.select("pivot")).distinct()), "shingles")
-    links = saved(verified_links(pairs, shingled, threshold), "verified")
-    roots = connected(links)
+    roots = connected(verified_links(pairs, shingled, threshold))
 
     # In a bucket of two, the pivot was compared with all others.
     buckets = sketches.select("key", F.explode("bands").alias("group"))
     buckets = saved(mixed_groups(buckets, roots, 3), "buckets")
     sets = shingled.select("key", F.size("shingles").alias("size"), F.col("shingles").alias("differences"))
-    found = links_within(buckets.where(F.col("texts") <= FULL_GROUP).join(sets, "key"), threshold)
-    links = saved(links.union(found), "verified")
-    roots = connected(links)
+    roots = joined_roots(roots, links_within(buckets.where(F.col("texts") <= FULL_GROUP).join(sets, "key"), threshold))
 
     # Large buckets of different bands often hold the same texts; those that overlap make one group.
     large = buckets.where(F.col("texts") > FULL_GROUP).select("group", "key")
@@ -274,8 +276,7 @@ def all_links(docs: DataFrame, sketches: DataFrame, threshold: float) -> DataFra
             return roots
         found = links_within(members.where(F.col("texts") <= FULL_GROUP), threshold)
         near, parts, held = split_groups(members.where(F.col("texts") > FULL_GROUP), threshold)
-        links = saved(links.union(found).union(near), "verified")
-        roots = connected(links)
+        roots = joined_roots(roots, found.union(near))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
