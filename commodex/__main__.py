@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from commodex.plans import analytics, dashboard, indicators, prices, publishing, tables
+from commodex.plans import analytics, backtests, dashboard, indicators, prices, publishing, tables
 from commodex.sinks.tables import JdbcTarget, ParquetTarget, TableTarget
 from commodex.streaming import jobs as streaming
 
@@ -29,7 +29,7 @@ STREAMS = {
     "policy": streaming.latest_snapshot_refresh,
 }
 
-JOB_MODULES = [prices, indicators, tables, analytics, publishing, dashboard]
+JOB_MODULES = [prices, indicators, tables, analytics, publishing, dashboard, backtests]
 
 
 def table_target(target: str, properties_file: str | None = None) -> TableTarget:

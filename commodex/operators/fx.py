@@ -79,3 +79,17 @@ def fx_monthly(quotes: DataFrame) -> DataFrame:
     prev_month = F.lag("month").over(order)
     change = F.when(prev_month == F.add_months("month", -1), F.col("mean_mid") / prev_mean - 1)
     return monthly.select("pair", "month", "mean_mid", "month_end", change.alias("change"))
+
+
+def monthly_mean_as_known(quotes: DataFrame) -> DataFrame:
+    """month, known_from, mean_mid: one pair's monthly mean of the quotes known so far.
+
+    ``quotes`` has a ``known_from`` (a month start) for each quote; a quote sent again counts
+    from its first. Each month has a row whenever further quotes of it became known.
+    """
+    distinct = (quotes.where(valid_quote()).groupBy(F.trunc("quoted_at", "month").alias("month"), *QUOTE_IDENTITY)
+                .agg(F.min("known_from").alias("known_from")))
+    added = distinct.groupBy("month", "known_from").agg(
+        F.sum((F.col("bid") + F.col("ask")) / 2).alias("s"), F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("month").orderBy("known_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.select("month", "known_from", (F.sum("s").over(so_far) / F.sum("n").over(so_far)).alias("mean_mid"))

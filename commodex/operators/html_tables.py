@@ -162,14 +162,14 @@ def gated_table_docs(docs: DataFrame, css_class: str = HEADER_CLASS) -> DataFram
             .drop("rows", "_pre"))
 
 
-def newest_accepted_tables(docs: DataFrame, table_id: int | None = None) -> DataFrame:
-    """Newest accepted document per ``table_id`` (latest requested_at, then greatest doc_id)."""
+def newest_accepted_tables(docs: DataFrame, table_id: int | None = None, series: list[str] | None = None) -> DataFrame:
+    """Newest accepted document per ``series`` (default: table_id): latest requested_at, then greatest doc_id."""
     if table_id is not None:
         docs = docs.where(F.col("table_id") == table_id)
     gated = gated_table_docs(docs).where(F.col("reason").isNull())
     # The parsed document rides along in max_by: each partition keeps only its
     # newest document per table before the shuffle, and nothing is parsed twice.
-    newest = gated.groupBy("table_id").agg(
+    newest = gated.groupBy(*(series or ["table_id"])).agg(
         F.max_by(F.struct(*gated.columns), F.struct("requested_at", "doc_id")).alias("d"))
     return newest.select("d.*")
 

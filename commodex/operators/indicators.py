@@ -114,24 +114,25 @@ def policy_rate_rows(scanned: DataFrame, legacy_suffix: bool = False) -> DataFra
     )
 
 
-def decode_observations(docs: DataFrame) -> DataFrame:
-    """Monthly observations of accepted documents: ``var_id, domain, month, value, doc_id``.
+def decode_observations(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Monthly observations of accepted documents: ``var_id, domain, month, value, doc_id``, and ``keep``.
 
     Annual figures are dropped, and so are entries whose year label is not a
     four-digit year or whose month label is not an Indonesian month name.
     """
-    scanned = indicator_json_scan(docs, keep=["var_id", "domain"])
+    keep = keep or []
+    scanned = indicator_json_scan(docs, keep=["var_id", "domain", *keep])
     key = F.col("time_period")
-    exploded = scanned.select("doc_id", "var_id", "domain", "tahun", "turtahun",
+    exploded = scanned.select("doc_id", "var_id", "domain", *keep, "tahun", "turtahun",
                               F.explode("datacontent").alias("time_period", "value"))
     labelled = exploded.where(~P.is_annual(key)).select(
-        "var_id", "domain", "doc_id", "value",
+        "var_id", "domain", "doc_id", *keep, "value",
         P.code_label(F.col("tahun"), P.year_code(key)).alias("year_label"),
         P.code_label(F.col("turtahun"), P.month_code(key)).alias("month_label"),
     )
     month = M.indonesian_period_month(F.col("year_label"), F.col("month_label"))
     return (labelled.select("var_id", "domain", month.alias("month"),
-                            numeric_cast(F.col("value")).alias("value"), "doc_id")
+                            numeric_cast(F.col("value")).alias("value"), "doc_id", *keep)
             .where(F.col("month").isNotNull()))
 
 
