@@ -78,13 +78,14 @@ def unit(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def search(vectors: np.ndarray, queries: np.ndarray, reach: np.ndarray, wanted: int):
+def search(vectors: np.ndarray, queries: np.ndarray, reach: np.ndarray, wanted: int, limit: float, leaf_vectors: int):
     """Per query the places and cosines of the ``wanted`` nearest vectors found.
 
-    ``reach`` holds the squared distance within which each query still looks for neighbours.
+    ``reach`` holds the squared distance within which each query still looks for neighbours,
+    ``limit`` how many times that a projected distance may be.
     """
-    project, limit = directions(vectors.shape[1]), chi_square_limit()
-    tree = KdTree(vectors @ project, max(0, math.ceil(math.log2(len(vectors) / LEAF_VECTORS))))
+    project = directions(vectors.shape[1])
+    tree = KdTree(vectors @ project, max(0, math.ceil(math.log2(len(vectors) / leaf_vectors))))
     for query, point, bound in zip(queries, queries @ project, reach):
         places, cosines, away = np.zeros(0, np.int64), np.zeros(0), tree.squared_distances(point)
         for leaf in np.argsort(away, kind="stable"):
@@ -109,7 +110,8 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (length[0] if length else 0)).dropDuplicates()
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, confidence: float = CONFIDENCE,
+            cell_vectors: int = CELL_VECTORS, leaf_vectors: int = LEAF_VECTORS, query_block: int = QUERY_BLOCK) -> DataFrame:
     """For each query row the ``k`` nearest other rows found: query_id, rank, vec_id, score.
 
     ``score`` is the cosine in double precision; ties go to the smaller vec_id. Rows with a
@@ -123,8 +125,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     total = rows.count()
     sample = unit([r[0] for r in rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()] or [[1.0]])
-    tree = KdTree(sample @ directions(sample.shape[1]), max(0, math.ceil(math.log2(max(1, total) / CELL_VECTORS))))
-    shared, limit = rows.sparkSession.sparkContext.broadcast(tree), chi_square_limit()
+    tree = KdTree(sample @ directions(sample.shape[1]), max(0, math.ceil(math.log2(max(1, total) / cell_vectors))))
+    shared, limit = rows.sparkSession.sparkContext.broadcast(tree), chi_square_limit(confidence)
 
     @F.pandas_udf("int")
     def cell_of(embedding: pd.Series) -> pd.Series:
@@ -140,21 +142,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     placed = saved(distinct.withColumn("cell", cell_of("embedding")), "placed_vectors")
     # A cell that holds far more than its share is dealt out to several tasks.
-    parts = {r[0]: 1 + r[1] // (2 * CELL_VECTORS) for r in placed.groupBy("cell").count().collect()}
-    part_count = F.create_map(*(F.lit(x) for pair in (parts or {0: 1}).items() for x in pair))
-    blocks = 1 + total // QUERY_BLOCK
-    stored = (placed.withColumn("part", F.pmod(F.xxhash64("embedding"), part_count[F.col("cell")]))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    parts = (1 + F.floor(F.count("*") / (2 * cell_vectors))).alias("parts")
+    sizes = saved(placed.groupBy("cell").agg(parts), "cells")
 
     def look(queries: DataFrame) -> DataFrame:
-        """Searches the cell of each row of query_id, embedding, bound and cell."""
-        asked = (queries.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), part_count[F.col("cell")] - 1)))
-                 .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")))
+        """Searches the cell of each row of query_id, embedding, bound and cell.
+
+        Only a cell that more than ``query_block`` queries ask is copied, once for each such number.
+        """
+        queries = saved(queries, "cell_queries")
+        blocks = (1 + F.floor(F.count("*") / query_block)).alias("blocks")
+        plan = saved(queries.groupBy("cell").agg(blocks).join(sizes, "cell"), "cell_plan")
+        stored = (placed.join(plan, "cell").withColumn("part", F.pmod(F.xxhash64("embedding"), "parts"))
+                  .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).drop("parts", "blocks"))
+        asked = (queries.join(plan, "cell").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+                 .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks")).drop("parts", "blocks"))
 
         def find(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
             found = []
             if len(own) and len(asking):
-                results = search(unit(own["embedding"]), unit(asking["embedding"]), asking["bound"].to_numpy(), k + 1)
+                results = search(unit(own["embedding"]), unit(asking["embedding"]), asking["bound"].to_numpy(), k + 1,
+                                 limit, leaf_vectors)
                 for query_id, (places, cosines, bound) in zip(asking["query_id"], results):
                     found += [(query_id, own["ids"].iat[p], c, bound) for p, c in zip(places, cosines)]
             return pd.DataFrame(found, columns=["query_id", "ids", "score", "bound"])

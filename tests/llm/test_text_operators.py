@@ -175,6 +175,22 @@ def test_nearest_vectors_reach_the_brute_force_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_across_many_cells(spark):
+    """Clusters over many small cells and leaves, a crowd in one of them, and more queries than a block takes."""
+    draw = np.random.default_rng(5)
+    x = draw.standard_normal((60, 24))[draw.integers(0, 60, 3_000)] + 0.3 * draw.standard_normal((3_000, 24))
+    x[:1_000] = x[0] + 0.05 * draw.standard_normal((1_000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 10 == 0, cell_vectors=150, leaf_vectors=20, query_block=30).toPandas()
+    unit = neighbours.unit(x)
+    cosines = unit[::10] @ unit.T
+    cosines[np.arange(300), np.arange(0, 3_000, 10)] = -2
+    fifth = np.sort(cosines, axis=1)[:, -5]
+    assert len(found) == 1_500 and not found.duplicated(["query_id", "vec_id"]).any()
+    assert np.allclose(found["score"], cosines[found["query_id"] // 10, found["vec_id"]], atol=1e-12)
+    assert (found["score"] >= fifth[found["query_id"] // 10] - 1e-12).mean() >= 0.9
+
+
 def test_language_model_counts_and_learns(spark):
     texts = ODD + [" ".join(words(s, 80, 60)) for s in range(60)]
     rows = language_model.score_documents(frame(spark, texts), F.col("doc_id") % 5 != 1).collect()
