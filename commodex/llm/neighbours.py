@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from commodex.llm.texts import read_table, saved
 
 DIRECTIONS = 8
-CONFIDENCE = 0.95  # that no nearer vector is left when a search stops
+CONFIDENCE = 0.5  # that no nearer vector is left when a search stops; measured recall is higher, as most stop late
 CELL_VECTORS = 20_000  # about, in one task
 SAMPLE = 20_000  # vectors that the tree's upper part is fitted to, however many there are
 LEAF_VECTORS = 1_000  # that are compared at once
