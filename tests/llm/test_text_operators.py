@@ -205,12 +205,17 @@ def test_language_model_counts_and_learns(spark):
 def test_language_model_learns_from_every_document(spark):
     texts = [" ".join(f"d{i}x{k}" for k in range(5)) for i in range(30)]
     counts = {w.encode(): 1 for t in texts for w in t.split()}
-    weights = language_model.train_classes(frame(spark, texts), {}, counts)
+    weights = language_model.train_classes(frame(spark, texts), {}, counts, 14)
     for text in texts:
-        after_words = language_model.Reader({}, counts).read([text.encode()])[4][1:, 0]
+        after_words = language_model.Reader({}, counts, 14).read([text.encode()])[4][1:, 0]
         assert weights[after_words].any(axis=1).all()
 
 
+def test_language_model_grows_with_the_vocabulary():
+    sizes = [language_model.bucket_bits(n) for n in (0, 10 ** 4, 10 ** 6, 10 ** 8)]
+    assert sizes == [10, 10, 13, 17]
+
+
 def test_classifiers_separate_held_out_documents(spark):
     # Made up for the test: toxic texts hold words that begin with "zorg", poor ones are in capitals.
     texts, labels = [], []
