@@ -77,3 +77,17 @@ def test_every_commodity_has_a_forecast(spark, odd):
     plain = spark_rows(analytics.run_price_forecast(spark, odd))
     assert sorted((r[0], r[1], r[2]) for r in rows) == sorted((r[0], r[2], r[1]) for r in plain)
     assert all(r[5] is None or r[5] <= r[6] for r in rows)
+
+
+def test_a_fit_that_creeps_comes_to_an_end():
+    """Made-up months in which hundreds of steps each lower the sum of squares a little."""
+    w = np.random.default_rng(2054).standard_normal(23)
+    found = M.fit_order(w, 0, 1, 1, 0)
+    assert np.all(np.abs(found) < 1)
+
+
+def test_series_fitted_side_by_side_do_not_change_each_other():
+    series = [made_up_series(n, -0.6, -0.5, seed=n) for n in (20, 55, 38, 77, 96)]
+    for together, y in zip(M.search_models(series), series):
+        alone = M.search_model(y)
+        assert together[0].tolist() == alone[0].tolist() and together[1:] == alone[1:]
