@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from commodex.operators import fx as FX
 from commodex.operators import macro as MA
 from commodex.operators.bars import daily_bars
 from commodex.operators.html_tables import inflation_series
+from commodex.operators import leading
 from commodex.operators.leading import leading_indicators
 from commodex.operators.timeseries import monthly_bars
 from commodex.plans import backtests
@@ -120,3 +122,22 @@ def test_leading_series_equal_every_pair_compared(spark):
     assert_same_rows([(r.commodity_id, r.rank, r.var_id, r.domain, r.lag, r.months, abs(r.correlation)) for r in found], expected, columns)
     top = next(r for r in found if r.commodity_id == 9 and r.rank == 1)
     assert (top.var_id, top.domain, top.lag, top.title) == (2, "b", 5, "second") and top.correlation > 0.9
+
+
+def test_few_pairs_are_computed_one_by_one(monkeypatch):
+    """On made-up moves, the best series are those of all pairs, though most pairs are passed over."""
+    draw, months = np.random.default_rng(5), np.arange(60)
+    returns = pd.DataFrame({"commodity_id": np.repeat([1, 2, 3], 60), "month": np.tile(months, 3), "ret": draw.normal(size=180)})
+    changes = pd.DataFrame({"var_id": np.repeat(np.arange(100), 60), "domain": "a", "month": np.tile(months, 100),
+                            "change": np.where(draw.random(6000) < 0.9, draw.normal(size=6000), 0).round(6)})
+    compared, plain = [], leading.correlations
+    monkeypatch.setattr(leading, "correlations", lambda x, y: compared.append(len(x)) or plain(x, y))
+    found = leading.best_lags(returns, changes, 5)
+    assert sum(compared) < 3 * 100 * 12 / 20
+    for commodity, own in returns.groupby("commodity_id")["ret"]:
+        best = []
+        for series, line in changes.groupby("var_id")["change"]:
+            values = [round(np.corrcoef(own.to_numpy()[lag:], line.to_numpy()[:-lag])[0, 1], 6) for lag in range(1, 13)]
+            lag = int(np.abs(values).argmax())
+            best.append((-abs(values[lag]), series, lag + 1))
+        assert [tuple(r) for r in found[found["commodity_id"] == commodity][["var_id", "lag"]].to_numpy()] == [b[1:] for b in sorted(best)[:5]]
