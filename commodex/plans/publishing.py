@@ -151,12 +151,19 @@ def upsert_bars(table: SnapshotTable, incoming: DataFrame, version: int) -> None
             incoming.unpersist()
 
 
-def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str, runs_per_commit: int = 1_000) -> DataFrame:
+def commit_size(backlog: int) -> int:
+    """Runs merged by one commit, for three commits of any long backlog."""
+    return max(1_000, -(-backlog // 3))
+
+
+def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str, runs_per_commit: int | None = None) -> DataFrame:
     """Merge every landed run not merged yet into the long-lived daily table.
 
     Beside the table stands how many rows of known instruments each run had when it was
     merged: a run with more of them is merged again, which changes nothing for its earlier
     rows. Runs are committed in groups, oldest first, so a restart repeats one group at most.
+    A group has ``runs_per_commit`` runs, or else a third of the backlog and at least 1,000:
+    each commit rewrites the years it touches, so their number must not grow with the backlog.
     Rows wait in the landing until their run and their instrument are known. Returns the
     table as it now is.
     """
@@ -170,6 +177,7 @@ def bars_merge_upsert(spark: SparkSession, landing: str, target_root: str, runs_
                .where("merged is null or merged != landed"))
     # One row per fetch run, so the list is short.
     backlog = [(r["run_id"], r["landed"]) for r in pending.orderBy("started_at", "run_id").collect()]
+    runs_per_commit = runs_per_commit or commit_size(len(backlog))
     for start in range(0, len(backlog), runs_per_commit):
         group = spark.createDataFrame(backlog[start:start + runs_per_commit], MERGED_RUNS)
         ids = [run_id for run_id, _ in backlog[start:start + runs_per_commit]]
