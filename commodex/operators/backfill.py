@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commodex.operators.bars import trading_day
 
 MONDAY = "1970-01-05"
+TICKERS = 200  # whose days share a task
 
 
 def backfill_plan(dim: DataFrame, bars: DataFrame, windows: DataFrame) -> DataFrame:
@@ -16,13 +17,15 @@ def backfill_plan(dim: DataFrame, bars: DataFrame, windows: DataFrame) -> DataFr
     ``cause`` tells days that a request covered (``not_returned``) from those that none did
     (``not_requested``). A range ends where a bar landed or the cause changes; weekends do not
     end it. Tickers count as written. Every input is reduced to one row per commodity and day
-    before the windows, so repeated bars and requests add nothing.
+    before the windows, so repeated bars and requests add nothing. The days of some tickers
+    share a task, so that more tickers make more tasks, not larger ones.
     """
     last_day = windows.agg(F.max("to_day")).first()[0]
     spans = dim.select("commodity_id", "ticker", "listed_on",
                        F.coalesce("delisted_on", F.lit(last_day).cast("date")).alias("ends_on")).distinct()
+    tasks = max(dim.sparkSession.sparkContext.defaultParallelism, dim.count() // TICKERS)
     days = F.explode(F.sequence("listed_on", "ends_on"))
-    span_days = (spans.where("listed_on <= ends_on").select("commodity_id", "ticker", days.alias("day"))
+    span_days = (spans.where("listed_on <= ends_on").repartition(tasks, "commodity_id", "ticker").select("commodity_id", "ticker", days.alias("day"))
                  .where(F.weekday("day") < 5))
     tickers, no, no_day = spans.select("commodity_id", "ticker").distinct(), F.lit(False), F.lit(None).cast("date")
     landed = bars.select("ticker", trading_day(F.col("Date")).alias("day")).distinct().join(tickers, "ticker")
@@ -31,6 +34,8 @@ def backfill_plan(dim: DataFrame, bars: DataFrame, windows: DataFrame) -> DataFr
     keys = ["commodity_id", "ticker", "day"]
     events = (span_days.select(*keys, F.lit(True).alias("due"), no.alias("landed"), no_day.alias("asked_to"))
               .union(landed.select(*keys, no, F.lit(True), no_day)).union(asked.select(*keys, no, no, "asked_to")))
+    # Grouping by day and both windows keep this distribution.
+    events = events.repartition(tasks, "commodity_id", "ticker")
     daily = events.groupBy(*keys).agg(F.max("due").alias("due"), F.max("landed").alias("landed"), F.max("asked_to").alias("asked_to"))
     # A day was asked for if a request that starts on or before it reaches it.
     order = Window.partitionBy("commodity_id", "ticker").orderBy("day")

@@ -1,8 +1,23 @@
 """Work that must not pile up in one task, one file or one commit as tables grow."""
 
+import datetime as dt
+
+from commodex.operators import backfill
 from commodex.plans import publishing as PUB
 
 
 def test_commits_do_not_grow_with_the_backlog():
     assert all(-(-runs // PUB.commit_size(runs)) <= 3 for runs in (1, 900, 9_000, 54_000))
     assert PUB.commit_size(900) == 1_000
+
+
+def test_days_of_more_tickers_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(backfill, "TICKERS", 2)
+    day = dt.date(2024, 1, 1)
+    dim = spark.createDataFrame([(i, f"T{i}", day, None) for i in range(200)],
+                                "commodity_id long, ticker string, listed_on date, delisted_on date")
+    bars = spark.createDataFrame([("T1", dt.datetime(2024, 1, 2, 5))], "ticker string, Date timestamp_ntz")
+    windows = spark.createDataFrame([("T1", None, dt.date(2024, 1, 3))], "ticker string, from_day date, to_day date")
+    plan = backfill.backfill_plan(dim, bars, windows)
+    assert plan.rdd.getNumPartitions() == 100
+    assert plan.count() == 201 and plan.where("cause = 'not_returned'").count() == 2
