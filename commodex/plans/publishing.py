@@ -213,9 +213,13 @@ def quality_split(bars: DataFrame, dim: DataFrame, root: str) -> tuple[DataFrame
 
 
 def write_indicator_warehouse(docs: DataFrame, path: str) -> DataFrame:
-    """Write the indicator observation table partitioned by variable; read it back."""
+    """Write the indicator observation table partitioned by variable; read it back.
+
+    A variable's rows are brought together first: otherwise every task would write a file for
+    each variable it holds a region of.
+    """
     spark = docs.sparkSession
-    I.indicator_warehouse(docs).write.mode("overwrite").partitionBy("var_id").parquet(path)
+    I.indicator_warehouse(docs).hint("rebalance", "var_id").write.mode("overwrite").partitionBy("var_id").parquet(path)
     return typed(spark.read.parquet(path), schemas.INDICATOR_OBSERVATIONS)
 
 

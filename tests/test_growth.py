@@ -4,6 +4,7 @@ import datetime as dt
 
 from commodex.operators import backfill
 from commodex.plans import publishing as PUB
+from commodex.sources.landed import Landing
 
 
 def test_commits_do_not_grow_with_the_backlog():
@@ -21,3 +22,14 @@ def test_days_of_more_tickers_make_more_tasks(spark, monkeypatch):
     plan = backfill.backfill_plan(dim, bars, windows)
     assert plan.rdd.getNumPartitions() == 100
     assert plan.count() == 201 and plan.where("cause = 'not_returned'").count() == 2
+
+
+def test_a_variable_is_written_as_one_file(spark, sf01, tmp_path):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # it would hide the files of small tables
+    spark.conf.set(merging, "false")
+    try:
+        PUB.write_indicator_warehouse(Landing(spark, sf01).indicator_docs(), str(tmp_path / "warehouse"))
+    finally:
+        spark.conf.unset(merging)
+    folders = list((tmp_path / "warehouse").glob("var_id=*"))
+    assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
