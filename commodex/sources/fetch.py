@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from typing import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,13 +59,15 @@ def responses(locations: DataFrame, fetcher: Fetcher = urllib_fetcher, timeout:
 
     def fetch_batches(batches):
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                for start in range(0, len(pdf), 8 * threads):  # so many bodies are in memory at once
-                    part = pdf.iloc[start:start + 8 * threads].reset_index(drop=True)
-                    got = pd.DataFrame(list(pool.map(ask, part["location"])), columns=["status", "body", "requested_at"])
-                    yield pd.concat([part, got.astype({"status": "int32"})], axis=1)
-
-    return locations.mapInPandas(fetch_batches, schema)
+            for batch in batches:
+                for start in range(0, batch.num_rows, 8 * threads):  # so many locations and bodies are Python objects at once
+                    part = batch.slice(start, 8 * threads)
+                    status, body, asked_at = zip(*pool.map(ask, part.column("location").to_pylist()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(status, pa.int32()), pa.array(body, pa.string()), pa.array(asked_at, pa.timestamp("us"))],
+                        names=schema.names)
+
+    return locations.mapInArrow(fetch_batches, schema)
 
 
 def payload_fetch(locations: DataFrame, fetcher: Fetcher = urllib_fetcher, timeout: float = 30.0,

@@ -4,6 +4,7 @@ import datetime as dt
 
 from commodex.operators import backfill
 from commodex.plans import publishing as PUB
+from commodex.sources.fetch import responses
 from commodex.sources.landed import Landing
 
 
@@ -33,3 +34,9 @@ def test_a_variable_is_written_as_one_file(spark, sf01, tmp_path):
         spark.conf.unset(merging)
     folders = list((tmp_path / "warehouse").glob("var_id=*"))
     assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
+def test_columns_beside_a_location_stay_as_they_are(spark):
+    asked = spark.createDataFrame([("a", 2 ** 60 + 1), ("b", None)], "location string, series long").coalesce(1)
+    found = responses(asked, lambda location, timeout: (200, location * 2)).collect()
+    assert sorted((r.location, r.series, r.status, r.body) for r in found) == [("a", 2 ** 60 + 1, 200, "aa"), ("b", None, 200, "bb")]
