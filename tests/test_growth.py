@@ -1,11 +1,11 @@
 """Work that must not pile up in one task, one file or one commit as tables grow."""
 
 import datetime as dt
+import json
 
 from commodex.operators import backfill
 from commodex.plans import publishing as PUB
 from commodex.sources.fetch import responses
-from commodex.sources.landed import Landing
 
 
 def test_commits_do_not_grow_with_the_backlog():
@@ -25,15 +25,18 @@ def test_days_of_more_tickers_make_more_tasks(spark, monkeypatch):
     assert plan.count() == 201 and plan.where("cause = 'not_returned'").count() == 2
 
 
-def test_a_variable_is_written_as_one_file(spark, sf01, tmp_path):
+def test_a_variable_is_written_as_one_file(spark, tmp_path):
+    body = json.dumps({"datacontent": {"000001241": 5.5}, "tahun": [{"val": "124", "label": "2024"}],
+                       "turtahun": [{"val": "1", "label": "Januari"}]})  # made up for this test
+    docs = spark.createDataFrame([(20 * var + area, var, f"{area:04}", dt.datetime(2024, 2, 1), 200, body) for var in (1, 2) for area in range(20)],
+                                 "doc_id long, var_id long, domain string, requested_at timestamp_ntz, status int, body string")
     merging = "spark.sql.adaptive.coalescePartitions.enabled"  # it would hide the files of small tables
     spark.conf.set(merging, "false")
     try:
-        PUB.write_indicator_warehouse(Landing(spark, sf01).indicator_docs(), str(tmp_path / "warehouse"))
+        PUB.write_indicator_warehouse(docs, str(tmp_path / "warehouse"))
     finally:
         spark.conf.unset(merging)
-    folders = list((tmp_path / "warehouse").glob("var_id=*"))
-    assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+    assert [len(list((tmp_path / "warehouse" / f"var_id={var}").glob("*.parquet"))) for var in (1, 2)] == [1, 1]
 
 
 def test_columns_beside_a_location_stay_as_they_are(spark):
