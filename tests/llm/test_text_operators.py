@@ -211,6 +211,26 @@ def test_language_model_learns_from_every_document(spark):
         assert weights[after_words].any(axis=1).all()
 
 
+def test_language_model_tells_words_of_one_class_apart_by_their_history(spark):
+    # Both last words end alike and are equally frequent; only the word before tells which follows.
+    pairs = ["sun shining", "moon glowing"]
+    texts = [" ".join(random.Random(i).choices(pairs, k=2_000)) for i in range(60)] + [pairs[0], "sun glowing", pairs[1], "moon shining"]
+    rows = language_model.score_documents(frame(spark, texts), F.col("doc_id") < 60).where("doc_id >= 60")
+    right, wrong, other_right, other_wrong = (r.score for r in rows.orderBy("doc_id").collect())
+    assert right > wrong + 0.3 and other_right > other_wrong + 0.3
+
+
+def test_language_model_bins_hold_the_smoothed_counts_of_their_words(spark):
+    counts = {w.encode(): n + 1 for n, w in enumerate(["sing", "ring", "sad", "mad", "x", "odd"])} | {language_model.END: 9}
+    reader = language_model.Reader({b"ng": 2, b"ad": 3}, dict(list(counts.items())[:3]), 10)
+    _, _, _, classes, _, _, bins, _ = reader.read([b" ".join(list(counts)[:-1])])
+    expected = np.full((language_model.CLASSES, language_model.CLASSES), 0.5)
+    np.add.at(expected, (classes, bins), np.array(list(counts.values())) + 0.5)
+    vocabulary = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
+    assert (language_model.bin_masses(vocabulary, reader) == expected).all()
+    assert classes.tolist() == [2, 2, 3, 3, 1, 1, 0] and bins[0] != bins[1]
+
+
 def test_language_model_grows_with_the_vocabulary():
     sizes = [language_model.bucket_bits(n) for n in (0, 10 ** 4, 10 ** 6, 10 ** 8)]
     assert sizes == [10, 10, 13, 17]
