@@ -25,11 +25,8 @@ from pyspark.sql import functions as F
 
 from commodex.llm.texts import map_texts, read_table
 
-# The split pattern of byte-level BPE vocabularies.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-LOOSE_BLANK = regex.compile(r" (?!\S)")
-# Words, and texts between blanks, whose ids a Python worker remembers.
-REMEMBERED = 200_000
+BLANK, SPACE, LETTER, NUMBER, OTHER = range(5)  # kinds of characters; the first is " " alone
+REMEMBERED = 400_000  # words whose ids a Python worker remembers
 NO_MERGE = 1 << 60
 TREE_LEAVES = 1 << 17  # of the words that are merged at once
 LONG_WORD = 64  # bytes; longer words are merged one by one
@@ -42,6 +39,41 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printing} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def character_kinds() -> np.ndarray:
+    """The kind of each code point."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    everything = "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, everything):
+            kinds[run.start():run.end()] = kind
+    kinds[ord(" ")] = BLANK
+    return kinds
+
+
+def word_starts(codes: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Marks the characters that begin a word, in texts that follow each other and end at ``ends``.
+
+    Words are those of byte-level BPE vocabularies, the matches of
+    ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
+    """
+    kind, size = kinds[codes], len(codes)
+    seen = kind > SPACE
+    first = np.zeros(size + 3, bool)  # of a text; the end counts as one
+    first[ends], first[size:] = True, True
+    starts = first.copy()
+    # A run of one kind is a word, with a blank before it. White space gives its last character to what follows.
+    starts[1:size] |= np.where(seen[1:], (kind[1:] != kind[:-1]) & (kind[:-1] != BLANK),
+                               seen[:-1] | np.append(seen[2:] & ~first[2:size], False)[:max(size - 1, 0)])
+    marks = np.flatnonzero((codes == ord("'")) & starts[:size])
+    after = np.append(codes, [0, 0, 0])
+    one, two = after[marks + 1], after[marks + 2]
+    short = np.isin(one, [ord(c) for c in "stmd"]) & ~first[marks + 1]
+    long = np.isin(one << 8 | two, [ord(a) << 8 | ord(b) for a, b in ("re", "ve", "ll")]) & ~first[marks + 1] & ~first[marks + 2]
+    for found, length in ((marks[short], 1), (marks[long], 2)):
+        starts[found + 1], starts[found + 1 + length] = False, True
+    return starts[:size]
+
+
 class Vocabulary:
     """Ids, merges and special tokens of one tokenizer file."""
 
@@ -76,9 +108,9 @@ class Vocabulary:
         place = np.searchsorted(self.pairs, keys)
         return np.where(self.pairs[place] == keys, self.ranks[place], NO_MERGE) + position
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, encoded: list[bytes]) -> list[bytes]:
         """The packed 32-bit ids of each word."""
-        encoded, packed = [w.encode() for w in words], [b""] * len(words)
+        packed = [b""] * len(encoded)
         by_width = {}
         for place, word in enumerate(encoded):
             if len(word) > LONG_WORD:
@@ -172,41 +204,50 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts to packed 32-bit ids, given what encodes a list of words."""
+    """Encodes texts to packed 32-bit ids, given what encodes a list of words in UTF-8."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int]):
-        self.encode_words, self.words, self.after_blank = encode_words, {}, {}
-        self.special = {name: np.int32(i).tobytes() for name, i in special.items()}
+    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], special: dict[str, int],
+                 remembered: int = REMEMBERED):
+        self.encode_words, self.words, self.remembered = encode_words, {}, remembered
+        self.special = {name.encode(): np.int32(i).tobytes() for name, i in special.items()}
         names = "|".join(regex.escape(name) for name in sorted(special, key=len, reverse=True))
         self.split = regex.compile(f"({names})").split if special else lambda text: [text]
-
-    def runs(self, text: str) -> list[tuple[dict[str, bytes], list[str]]]:
-        """Consecutive parts of a text, each with the memory that holds their ids."""
-        found = []
-        for i, part in enumerate(self.split(text)):
-            if i % 2:
-                found.append((self.special, [part]))
-            elif LOOSE_BLANK.search(part):
-                found.append((self.words, WORD.findall(part)))
-            else:  # a word ends before every blank that a visible character follows
-                first, *others = part.split(" ")
-                found += [(self.words, WORD.findall(first)), (self.after_blank, others)]
-        return found
+        self.kinds = character_kinds()
+
+    def cut(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in a row, and the number of words before each text and after the last."""
+        parts = [self.split(text) for text in texts]  # special tokens are at odd places
+        joined, ends = "".join(texts), np.cumsum([0, *map(len, chain.from_iterable(parts))])
+        firsts = ends[np.cumsum([0, *map(len, parts)])]
+        begins = word_starts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), ends, self.kinds)
+        if len(ends) > len(firsts):
+            places = np.concatenate([np.arange(len(runs)) % 2 for runs in parts])
+            for token in np.flatnonzero(places):
+                begins[ends[token] + 1:ends[token + 1]] = False
+        begins, content = np.flatnonzero(begins), joined.encode()
+        before = np.searchsorted(begins, firsts)
+        if len(content) > len(joined):  # from characters to bytes
+            begins = np.append(np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 != 0x80), len(content))[begins]
+        buffers = [None, pa.py_buffer(np.append(begins, len(content))), pa.py_buffer(content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(begins), buffers).dictionary_encode(), before
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Words not seen before are encoded together."""
-        for memory in (self.words, self.after_blank):
-            if len(memory) > REMEMBERED:
-                memory.clear()
-        split = [self.runs(text) for text in texts]
-        words, rests = (set().union(*(parts for runs in split for memory, parts in runs if memory is own))
-                        for own in (self.words, self.after_blank))
-        new = {rest: WORD.findall(" " + rest) for rest in rests.difference(self.after_blank)}
-        unseen = list(words.union(*new.values()).difference(self.words))
-        self.words.update(zip(unseen, self.encode_words(unseen)))
-        for rest, own in new.items():
-            self.after_blank[rest] = b"".join(map(self.words.__getitem__, own))
-        return [b"".join(chain.from_iterable(map(memory.__getitem__, parts) for memory, parts in runs)) for runs in split]
+        if len(self.words) > self.remembered:
+            self.words.clear()
+        self.words.update(self.special)
+        words, before = self.cut(texts)
+        distinct = words.dictionary.to_pylist()
+        known = list(map(self.words.get, distinct))
+        unseen = [word for word, ids in zip(distinct, known) if ids is None]
+        new = self.encode_words(unseen)
+        self.words.update(zip(unseen, new))
+        new = iter(new)
+        packed = pa.array([next(new) if ids is None else ids for ids in known], pa.large_binary()).take(words.indices)
+        # Its buffers are the places of all words' ids, and the ids in a row.
+        places, ids = np.frombuffer(packed.buffers()[1], np.int64), memoryview(packed.buffers()[2] or b"")
+        ends = places[before].tolist()
+        return [bytes(ids[first:end]) for first, end in zip(ends, ends[1:])]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:

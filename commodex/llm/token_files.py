@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,23 @@ from commodex.session import work_dir
 END_ID = 0
 MAGIC = b"WVLT1\0\0\0"
 FILE_TOKENS = 8_000_000  # about; a file ends with the document that reaches it
+TEXT_BYTES = 8_000_000  # about, of texts that are encoded together
+REMEMBERED = 1_000_000  # words whose ids a Python worker remembers
+BLOCK = 1 << 17  # ids that are moved at once, few enough for a processor's cache
 RANK_BYTES = 64  # a rank is stored for every 64 bytes of a plane
 
 
+def moves(ones: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """Places in a plane, block by block, and where the order behind it has them: zeros first, then ones."""
+    ends = [0, len(ones) - np.count_nonzero(ones)]
+    for start in range(0, len(ones), BLOCK):
+        part = ones[start:start + BLOCK]
+        for kind, wanted in enumerate((~part, part)):
+            places = np.flatnonzero(wanted) + start
+            yield places, slice(ends[kind], ends[kind] + len(places))
+            ends[kind] += len(places)
+
+
 class WaveletMatrix:
     """A sequence of ids in succinct bit-planes."""
 
@@ -42,11 +58,15 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, order = [], ids.astype(np.uint32)
-        for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            ones = (order >> np.uint32(bit)) & np.uint32(1) != 0
+        bits = max(1, int(ids.max(initial=0)).bit_length())
+        planes, order = [], ids.astype(np.min_scalar_type((1 << bits) - 1))
+        for bit in reversed(range(bits)):
+            ones = order & order.dtype.type(1 << bit) != 0
             planes.append(np.packbits(ones))
-            order = np.concatenate([order[~ones], order[ones]])
+            moved = np.empty_like(order)
+            for places, target in moves(ones):
+                moved[target] = order.take(places)
+            order = moved
         return cls(len(ids), planes)
 
     def _ones_before(self, plane: int, at: int) -> int:
@@ -100,13 +120,15 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.size).view(bool)
             before = np.empty_like(values)
-            before[~ones], before[ones] = values[:zeros], values[zeros:] | np.uint32(1 << bit)
+            values[zeros:] |= values.dtype.type(1 << bit)
+            for places, source in moves(ones):
+                before[places] = values[source]
             values = before
-        return values
+        return values.astype(np.uint32)
 
     def to_bytes(self) -> bytes:
         packed = [zstandard.compress(p.tobytes(), 1) for p in self.planes]
@@ -142,10 +164,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             model, letters = library.model, {b: c for c, b in byte_letters().items()}
 
             def encode_words(words):
-                written = (w.encode().decode("latin-1").translate(letters) for w in words)
-                return [np.array([t.id for t in model.tokenize(w)], np.int32).tobytes() for w in written]
-
-            kept["encoder"] = Encoder(encode_words, special)
+                written, ends = b"".join(words).decode("latin-1").translate(letters), [0, *accumulate(map(len, words))]
+                ids, places = [], [0]
+                for start, end in zip(ends, ends[1:]):
+                    ids += [t.id for t in model.tokenize(written[start:end])]
+                    places.append(4 * len(ids))
+                packed = np.array(ids, np.int32).tobytes()
+                return [packed[start:end] for start, end in zip(places, places[1:])]
+
+            kept["encoder"] = Encoder(encode_words, special, REMEMBERED)
         shard, end, file_no = TaskContext.get().partitionId(), np.int32(end_id).tobytes(), 0
         doc_ids, packed, tokens = [], [], 0
 
@@ -160,8 +187,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 names=["doc_id", "shard", "file_no", "file", "first", "n_tokens"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            step = 1 + batch.num_rows * TEXT_BYTES // (batch.nbytes + 1)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 encoded = kept["encoder"].encode([text or "" for text in part.column(1).to_pylist()])
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoded):
                     doc_ids.append(doc_id)

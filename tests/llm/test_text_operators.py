@@ -4,9 +4,11 @@ import hashlib
 import io
 import random
 import tempfile
+import zlib
 
 import numpy as np
 import pytest
+import regex
 from commodex.llm import (bpe, decontamination, language_model, legacy_archives, licences, near_duplicates, neighbours,
                           quality, toxicity)
 from commodex.llm.shared_files import write_file
@@ -128,6 +130,28 @@ def test_bpe_and_token_files_equal_the_library(spark):
     read = read_token_files(write_token_files(docs, content, tempfile.mkdtemp(prefix="run-", dir="/tmp"))).orderBy("doc_id").collect()
     assert [r.n_tokens for r in read] == [len(ids) + 1 for ids in expected]
     assert [r.start for r in read] == [sum(len(ids) + 1 for ids in expected[:i]) for i in range(len(texts))]
+    assert [r.ids_crc32 for r in read] == [zlib.crc32(np.array([*ids, 0], "<u4").tobytes()) for ids in expected]
+
+
+def test_bpe_words_follow_the_split_pattern():
+    pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    draw, special = random.Random(2), "<|end|>"
+    encoder = bpe.Encoder(lambda encoded: [b"(%s)" % word for word in encoded], {special: 7})
+    signs = [*"    \n\t", *"'" * 3, *"strevlmdSé日1٣!😀\u3000\x85", special]
+    for _ in range(500):
+        texts = ["".join(draw.choices(signs, k=draw.choice([0, 1, 2, 3, 30]))) for _ in range(draw.randrange(8))]
+        expected = [np.int32(7).tobytes().join("".join(f"({word})" for word in pattern.findall(part)).encode()
+                                               for part in text.split(special)) for text in texts]
+        assert encoder.encode(texts) == expected
+
+
+def test_bpe_looks_at_a_repeated_word_once():
+    asked = []
+    encoder = bpe.Encoder(lambda encoded: asked.extend(encoded) or encoded, {})
+    # Blanks at the end of a line, and different marks after a word, make no new words of it.
+    assert encoder.encode(["one two \none two, two.", "two! one"]) == [b"one two \none two, two.", b"two! one"]
+    encoder.encode(["one two"])
+    assert sorted(asked) == sorted({b"one", b" two", b" ", b"\n", b",", b".", b"two", b"!", b" one"})
 
 
 @pytest.mark.parametrize("size", [0, 1, 700])
